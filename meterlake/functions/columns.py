@@ -68,13 +68,13 @@ def file_name_year(name: Column | str) -> Column:
 def file_name_month(name: Column | str) -> Column:
     """(year, month) date label 'YYYY-MM' right after the last '_', as a struct.
 
-    Both fields are null unless the name carries four digits, '-', two digits
-    there and the month is 1 to 12.
+    Both fields are null unless the name carries four digits, '-' and two
+    digits there.
     """
     tail = F.substring_index(col_or_name(name), "_", -1)
     year = F.regexp_extract(tail, r"^([0-9]{4})-([0-9]{2})", 1)
     month = F.regexp_extract(tail, r"^([0-9]{4})-([0-9]{2})", 2)
-    ok = (year != F.lit("")) & month.cast("int").between(1, 12)
+    ok = year != F.lit("")
     return F.struct(
         F.when(ok, year.cast("int")).alias("file_year"),
         F.when(ok, month.cast("int")).alias("file_month"),

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import cleaning
+from meterlake.operators import audit, cleaning, money, quality, reports, sketches, zones
 from meterlake.plans.lake import TripLake
-from meterlake.sources import evolving
+from meterlake.sources import evolving, inventory
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,241 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     lake = TripLake(spark, folder)
     columns = {name: lake.table(name).columns for name in ("trip_records", "trip_records_legacy")}
     return evolving.column_name_report(spark, columns)
+
+
+# --- cleaning run summaries and audits ---------------------------------------
+
+
+def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of a cleaning run: files, rows after each stage, loss."""
+    return cleaning.cleaning_funnel(TripLake(spark, folder).classified)
+
+
+def rejected_trips_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the cleaning job drops, each with the first rule it fails."""
+    return cleaning.quarantine(TripLake(spark, folder).classified)
+
+
+def rejection_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.rejection_reasons_by_file(rejected_trips_quarantine(spark, folder))
+
+
+def late_arriving_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.late_arriving_trips(TripLake(spark, folder).rows_read)
+
+
+def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_trip_report(TripLake(spark, folder).rows_read)
+
+
+def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.passenger_count_distribution(TripLake(spark, folder).rows_read)
+
+
+def file_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    lake = TripLake(spark, folder)
+    return audit.file_volume_profile(lake.discovered, lake.rows_read, lake.processed)
+
+
+def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.dedupe_trips(TripLake(spark, folder).processed)
+
+
+# --- dashboard reports --------------------------------------------------------
+
+
+def key_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.key_metrics(TripLake(spark, folder).staged)
+
+
+def available_years(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.available_years(TripLake(spark, folder).monthly)
+
+
+def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hour_profile(TripLake(spark, folder).hourly)
+
+
+def day_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.day_type_profile(TripLake(spark, folder).hourly)
+
+
+def yearly_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.yearly_comparison(TripLake(spark, folder).monthly)
+
+
+def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_series(TripLake(spark, folder).monthly)
+
+
+def daily_for_year(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Daily rows of one year; by default the latest year of the monthly mart."""
+    lake = TripLake(spark, folder)
+    return reports.daily_for_year(lake.daily, year, lake.monthly)
+
+
+def monthly_explorer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_explorer(TripLake(spark, folder).monthly)
+
+
+def busiest_day_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.busiest_day_per_month(TripLake(spark, folder).daily)
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.month_over_month_growth(TripLake(spark, folder).monthly)
+
+
+def rolling_7day_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rolling_7day_trips(TripLake(spark, folder).processed)
+
+
+# --- data tests -----------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(TripLake(spark, folder).staged)
+
+
+def check_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_range(TripLake(spark, folder).staged)
+
+
+def check_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_values(TripLake(spark, folder).staged)
+
+
+def run_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine staging tests in one pass; an error-level failure fails the query."""
+    report = quality.run_checks(TripLake(spark, folder).staged)
+    rows = report.collect()
+    quality.enforce(rows)
+    return spark.createDataFrame(rows, report.schema)
+
+
+def _marts(lake: TripLake) -> dict[str, DataFrame]:
+    return {"daily_trip_summary": lake.daily, "hourly_trip_patterns": lake.hourly, "monthly_summary": lake.monthly}
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_key(_marts(TripLake(spark, folder)))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_row_counts(_marts(TripLake(spark, folder)))
+
+
+def trip_totals_agree(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip totals of the funnel, staging, the three marts and the headline, reconciled."""
+    lake = TripLake(spark, folder)
+    return quality.trip_totals_agree(
+        cleaning.cleaning_funnel(lake.classified), lake.staged, _marts(lake), reports.key_metrics(lake.staged)
+    )
+
+
+# --- zones, money and sketches ------------------------------------------------
+
+
+def trips_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
+    lake = TripLake(spark, folder)
+    return zones.trips_by_pickup_zone(lake.processed, lake.table("zone_lookup"))
+
+
+def unknown_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    lake = TripLake(spark, folder)
+    return zones.unknown_zone_trips(lake.processed, lake.table("zone_lookup"))
+
+
+def borough_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    lake = TripLake(spark, folder)
+    return zones.borough_daily_demand(lake.processed, lake.table("zone_lookup"))
+
+
+def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_hourly_load(TripLake(spark, folder).processed)
+
+
+def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_pair_flows(TripLake(spark, folder).processed)
+
+
+def top_zone_pairs_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.top_zone_pairs_per_month(TripLake(spark, folder).processed)
+
+
+def airport_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    lake = TripLake(spark, folder)
+    return zones.airport_trip_share(lake.processed, lake.table("zone_lookup"))
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_flow_rank(TripLake(spark, folder).processed)
+
+
+def revenue_by_payment_month(spark: SparkSession, folder: str) -> DataFrame:
+    return money.revenue_by_payment_month(TripLake(spark, folder).processed)
+
+
+def tip_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return money.tip_rate_by_hour(TripLake(spark, folder).processed)
+
+
+def fare_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return money.fare_reconciliation(TripLake(spark, folder).processed)
+
+
+def vendor_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    return money.vendor_monthly_share(TripLake(spark, folder).processed)
+
+
+def fare_regression_model(spark: SparkSession, folder: str) -> DataFrame:
+    return money.fare_regression_model(TripLake(spark, folder).processed)
+
+
+def duration_percentiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.duration_percentiles_daily(TripLake(spark, folder).processed)
+
+
+def approx_duration_quantiles_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_duration_quantiles_monthly(TripLake(spark, folder).processed)
+
+
+def approx_distinct_zone_pairs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_zone_pairs_daily(TripLake(spark, folder).processed)
+
+
+def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_pickup_zones(TripLake(spark, folder).processed)
+
+
+def approx_trip_sample_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_trip_sample_stats(TripLake(spark, folder).processed)
+
+
+def sample_trips(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.sample_trips(TripLake(spark, folder).processed, fraction, seed)
+
+
+# --- serving and lake listings ------------------------------------------------
+
+
+def conform_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart coerced to its serving types (overflow fails)."""
+    from meterlake.config import DAILY_SERVING
+    from meterlake.sinks.serving import conform_serving as coerce
+
+    return coerce(TripLake(spark, folder).daily, DAILY_SERVING)
+
+
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Discovered source files whose base name is not yet in the lake."""
+    lake = TripLake(spark, folder)
+    return inventory.pending_files(lake.discovered, inventory.landed_names(lake.table("landed_files")))
+
+
+def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.lake_inventory(TripLake(spark, folder).table("landed_files"))
+
+
+def lake_inventory_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.lake_inventory_totals(TripLake(spark, folder).table("landed_files"))
