@@ -592,3 +592,45 @@ LAKE_INVENTORY_TOTALS_SQL = (
     "SELECT CAST(COUNT(*) AS BIGINT) AS object_count, "
     "COALESCE(CAST(SUM(size_bytes) AS DOUBLE) / 1048576, 0.0) AS total_size_mib FROM landed_files"
 )
+
+CLEAN_TRIPS_JOB_SQL = PROCESSED_TRIPS_SQL
+
+SCAN_PARTITIONED_TRIPS_SQL = PROCESSED_TRIPS_SQL
+
+BUILD_MARTS_JOB_SQL = TABLE_ROW_COUNTS_SQL
+
+EXPORT_MARTS_CSV_SQL = TABLE_ROW_COUNTS_SQL
+
+PUBLISH_SERVING_TABLES_SQL = TABLE_ROW_COUNTS_SQL
+
+LOAD_CSV_TYPED_SQL = CONFORM_SERVING_SQL
+
+CLEAN_TRIPS_LOCAL_JOB_SQL = """
+WITH t AS (
+    SELECT VendorID AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+           RatecodeID AS ratecodeid, store_and_fwd_flag, PULocationID AS pulocationid, DOLocationID AS dolocationid,
+           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+           congestion_surcharge, airport_fee, source_file,
+           (epoch(date_trunc('second', tpep_dropoff_datetime))
+            - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0 AS trip_duration_minutes
+    FROM trip_records
+)
+SELECT *, CASE WHEN trip_duration_minutes > 0 THEN trip_distance / (trip_duration_minutes / 60.0) ELSE 0 END
+           AS avg_speed_mph,
+       CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
+FROM t
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND trip_distance IS NOT NULL
+  AND trip_distance > 0 AND trip_duration_minutes > 0 AND trip_duration_minutes < 1440 AND trip_distance < 100
+  AND passenger_count IS NOT NULL AND passenger_count > 0 AND passenger_count <= 8
+"""
+
+INGEST_NEW_FILES_SQL = _q(
+    """
+, landed AS (SELECT DISTINCT regexp_extract(object_key, '[^/]*$') AS name FROM landed_files),
+pending AS (SELECT file_name FROM discovered WHERE file_name NOT IN (SELECT name FROM landed)),
+ok AS (SELECT file_name FROM pending WHERE file_name IN (SELECT source_file FROM conformed))
+SELECT CAST((SELECT COUNT(*) FROM ok) AS BIGINT) AS succeeded,
+       CAST((SELECT COUNT(*) FROM pending) - (SELECT COUNT(*) FROM ok) AS BIGINT) AS failed,
+       CAST((SELECT COUNT(*) FROM discovered) - (SELECT COUNT(*) FROM pending) AS BIGINT) AS skipped
+"""
+)

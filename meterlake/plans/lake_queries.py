@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import audit, cleaning, money, quality, reports, sketches, zones
+from meterlake.plans import jobs
 from meterlake.plans.lake import TripLake
-from meterlake.sources import evolving, inventory
+from meterlake.session import scratch_dir
+from meterlake.sources import evolving, inventory, lake_files, tables
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,3 +323,90 @@ def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_inventory_totals(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.lake_inventory_totals(TripLake(spark, folder).table("landed_files"))
+
+
+# --- jobs: each writes into a fresh folder under the session's checkpoint root ----
+
+
+def _run_clean_job(spark: SparkSession, folder: str) -> tuple[TripLake, str]:
+    lake = TripLake(spark, folder)
+    out = scratch_dir(spark, "processed")
+    jobs.clean_trips_job(spark, lake.listing, tables.trip_layouts(spark, folder), out, lake.as_of_year)
+    return lake, out
+
+
+def clean_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled cleaning job and return the processed trips it wrote."""
+    _, out = _run_clean_job(spark, folder)
+    return lake_files.scan_partitioned(spark, out)
+
+
+def scan_partitioned_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed folder read back, year and month taken from its directory names."""
+    _, out = _run_clean_job(spark, folder)
+    return lake_files.scan_partitioned(spark, out)
+
+
+def verify_processed_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and Parquet data files of the processed folder; fails when there is no file."""
+    _, out = _run_clean_job(spark, folder)
+    return lake_files.verify_output(spark, out)
+
+
+def clean_trips_local_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the local cleaning job over the current-layout trips and return what it wrote."""
+    out = scratch_dir(spark, "processed-local")
+    jobs.clean_trips_local_job(spark, tables.read_table(spark, folder, "trip_records"), out)
+    return lake_files.scan_partitioned(spark, out)
+
+
+def build_marts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, then build staging, the data tests and the three marts; mart row counts."""
+    _, out = _run_clean_job(spark, folder)
+    report = jobs.build_marts_job(spark, out, scratch_dir(spark, "marts"))
+    return report.row_counts
+
+
+def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the three marts as CSV with a header; data lines per export."""
+    lake = TripLake(spark, folder)
+    return jobs.export_marts_csv(spark, _marts(lake), scratch_dir(spark, "exports"))
+
+
+def load_csv_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the daily mart as CSV and load it back by position into serving types."""
+    from meterlake.config import DAILY_SERVING
+
+    lake = TripLake(spark, folder)
+    root = scratch_dir(spark, "exports")
+    jobs.export_marts_csv(spark, {"daily_trip_summary": lake.daily}, root)
+    return lake_files.load_csv_typed(spark, f"{root}/daily_trip_summary", DAILY_SERVING)
+
+
+def publish_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the typed serving tables with the marts; loaded rows per table."""
+    lake = TripLake(spark, folder)
+    return jobs.publish_serving_tables(spark, _marts(lake), scratch_dir(spark, "serving"))
+
+
+def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land source files not yet in the lake; succeeded, failed and skipped counts."""
+    lake = TripLake(spark, folder)
+    return jobs.ingest_new_files(
+        spark, lake.listing, lake.table("landed_files"), tables.trip_layouts(spark, folder), scratch_dir(spark, "lake")
+    )
+
+
+def daily_scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Wait for raw files, clean, verify and summarize one daily run."""
+    lake = TripLake(spark, folder)
+    return jobs.daily_scheduled_run(
+        spark,
+        lambda: lake.listing,
+        lambda: tables.trip_layouts(spark, folder),
+        scratch_dir(spark, "processed"),
+        lake.as_of_year,
+        wait_timeout_s=60.0,
+        poll_s=5.0,
+        retry_delay_s=5.0,
+    )

@@ -21,6 +21,7 @@ SESSION_DEFAULTS: dict[str, str] = {
     # Processed Parquet is read back with its own year/month directories.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
