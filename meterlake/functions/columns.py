@@ -89,3 +89,42 @@ def year_start(year: int) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, null when the denominator is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+# Exact decimal type for sums that are rounded afterwards.  Six decimals keep
+# every intermediate of ratio_half_away inside Spark's 38-digit decimals
+# without any automatic loss of scale.
+EXACT_DECIMAL = "decimal(20,6)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum as an exact decimal: the same result in any order of addition."""
+    return F.sum(col_or_name(c).cast(EXACT_DECIMAL))
+
+
+def ratio_half_away(total: Column, count: Column, places: int = 2) -> Column:
+    """``total / count`` rounded half away from zero to ``places``, computed exactly.
+
+    ``total`` must be an exact decimal (see :func:`exact_sum`) and ``count`` a
+    whole number.  The rounding is an exact integer division, so a mean that
+    sits exactly on a tie (29.89 over 14 trips is 2.135) always rounds away
+    from zero, whatever the order in which partial sums were merged.  Null
+    when ``count`` is 0.
+    """
+    k = 10**places
+    n = count.cast("decimal(20,0)")
+    a = F.abs(total) * F.lit(2 * k).cast(f"decimal({len(str(2 * k))},0)") + n
+    b = n * F.lit(2).cast("decimal(1,0)")
+    q = ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.when(count > 0, F.signum(total) * q.cast("double") / F.lit(float(k)))
+
+
+def mean_half_away(c: Column | str, places: int = 2) -> Column:
+    """Aggregate: exact mean of the non-null values, rounded half away from zero."""
+    column = col_or_name(c)
+    return ratio_half_away(exact_sum(column), F.count(column), places)
+
+
+def sum_half_away(c: Column | str, places: int = 2) -> Column:
+    """Aggregate: exact sum rounded half away from zero, as a double."""
+    return F.round(exact_sum(c), places).cast("double")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.config import DROPOFF, PICKUP, RULES, STAGING_COLUMNS, CleaningRules
-from meterlake.functions import duration_minutes, round_half_away, year_start
+from meterlake.functions import duration_minutes, ratio_half_away, year_start
 
 DURATION = "trip_duration_minutes"
 SPEED = "avg_speed_mph"
@@ -168,10 +168,8 @@ def funnel_metrics(reason: Column) -> list[Column]:
 
 def funnel_row(files_processed: Column, initial: Column, after_required: Column, after_quality: Column, written: Column) -> list[Column]:
     """The cleaning funnel's output columns from its counts."""
-    loss = F.when(
-        initial > 0,
-        round_half_away((initial - after_quality).cast("double") / initial.cast("double") * F.lit(100.0), 2),
-    )
+    lost = ((initial - after_quality) * F.lit(100)).cast("decimal(24,0)")
+    loss = ratio_half_away(lost, initial, 2)
     return [
         files_processed.cast("bigint").alias("files_processed"),
         initial.cast("bigint").alias("initial_rows"),

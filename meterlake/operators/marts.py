@@ -7,7 +7,9 @@ carries at most tasks x groups rows however large the input, and a hot day or
 hour cannot overload one reducer.
 
 ``avg2`` is the mean rounded half away from zero to two places; nulls are
-skipped by means, minimums and maximums.
+skipped by means, minimums and maximums.  Means and totals are summed as
+exact decimals, so a mean lying exactly on a rounding tie rounds the same
+way however the partial sums were merged.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.config import MART_RULES, PICKUP, MartRules
-from meterlake.functions import day_of_week_sunday0, day_type, round_half_away
+from meterlake.functions import day_of_week_sunday0, day_type, exact_sum, mean_half_away, ratio_half_away, sum_half_away
 
 
 def avg2(name: str) -> Column:
-    return round_half_away(F.avg(F.col(name)), 2)
+    return mean_half_away(name, 2)
 
 
 def daily_trip_summary(staged: DataFrame, rules: MartRules = MART_RULES) -> DataFrame:
@@ -82,8 +84,8 @@ def monthly_summary(staged: DataFrame) -> DataFrame:
             avg2("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
             avg2("avg_speed_mph").alias("avg_speed_mph"),
-            round_half_away(F.sum("trip_distance"), 2).alias("total_miles_traveled"),
-            round_half_away(F.sum("trip_duration_minutes") / F.lit(60.0), 2).alias("total_hours"),
+            sum_half_away("trip_distance", 2).alias("total_miles_traveled"),
+            ratio_half_away(exact_sum("trip_duration_minutes"), F.lit(60), 2).alias("total_hours"),
         )
         .orderBy("year", "month")
     )

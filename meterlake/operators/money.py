@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP, SOURCE_FILE
-from meterlake.functions import round_half_away, safe_ratio
+from meterlake.functions import safe_ratio, sum_half_away
 
 # Charge components that make up a trip's total, in the order they are added.
 CHARGE_COMPONENTS: tuple[str, ...] = (
@@ -33,10 +33,10 @@ def revenue_by_payment_month(processed: DataFrame) -> DataFrame:
         processed.groupBy("year", "month", "payment_type")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            round_half_away(F.sum("fare_amount"), 2).alias("fare"),
-            round_half_away(F.sum("tip_amount"), 2).alias("tips"),
-            round_half_away(F.sum("tolls_amount"), 2).alias("tolls"),
-            round_half_away(F.sum("total_amount"), 2).alias("total"),
+            sum_half_away("fare_amount").alias("fare"),
+            sum_half_away("tip_amount").alias("tips"),
+            sum_half_away("tolls_amount").alias("tolls"),
+            sum_half_away("total_amount").alias("total"),
         )
         .orderBy("year", "month", F.col("payment_type").asc_nulls_last())
     )

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
-from meterlake.functions import round_half_away
+from meterlake.functions import mean_half_away, round_half_away, sum_half_away
 
 
 def key_metrics(staged: DataFrame) -> DataFrame:
     """Headline row: trips, rounded mean distance and duration, first and last pickup."""
     return staged.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        round_half_away(F.avg("trip_distance"), 2).alias("avg_distance"),
-        round_half_away(F.avg("trip_duration_minutes"), 2).alias("avg_duration"),
+        mean_half_away("trip_distance").alias("avg_distance"),
+        mean_half_away("trip_duration_minutes").alias("avg_duration"),
         F.min(PICKUP).alias("earliest_trip"),
         F.max(PICKUP).alias("latest_trip"),
     )
@@ -38,8 +38,8 @@ def hour_profile(hourly: DataFrame) -> DataFrame:
         hourly.groupBy("pickup_hour")
         .agg(
             F.sum("trip_count").cast("bigint").alias("total_trips"),
-            round_half_away(F.avg("avg_distance"), 2).alias("avg_distance"),
-            round_half_away(F.avg("avg_duration_minutes"), 2).alias("avg_duration"),
+            mean_half_away("avg_distance").alias("avg_distance"),
+            mean_half_away("avg_duration_minutes").alias("avg_duration"),
         )
         .orderBy("pickup_hour")
     )
@@ -60,9 +60,9 @@ def yearly_comparison(monthly: DataFrame) -> DataFrame:
         monthly.groupBy("year")
         .agg(
             F.sum("total_trips").cast("bigint").alias("total_trips"),
-            round_half_away(F.sum("total_miles_traveled"), 0).alias("total_miles"),
-            round_half_away(F.avg("avg_distance"), 2).alias("avg_distance"),
-            round_half_away(F.avg("avg_duration_minutes"), 2).alias("avg_duration"),
+            sum_half_away("total_miles_traveled", 0).alias("total_miles"),
+            mean_half_away("avg_distance").alias("avg_distance"),
+            mean_half_away("avg_duration_minutes").alias("avg_duration"),
         )
         .orderBy("year")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
-from meterlake.functions import broadcast_if_small, round_half_away, safe_ratio
+from meterlake.functions import broadcast_if_small, mean_half_away, safe_ratio, sum_half_away
 
 ZONE_ROWS_LIMIT = 100_000  # the zone dimension is broadcast only below this size
 AIRPORT_SERVICE_ZONE = "Airports"
@@ -27,8 +27,8 @@ def trips_by_pickup_zone(processed: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, rounded mean distance and revenue per pickup zone, named from the zone table."""
     per_zone = processed.groupBy(F.col("pulocationid").alias("location_id")).agg(
         F.count(F.lit(1)).alias("trips"),
-        round_half_away(F.avg("trip_distance"), 2).alias("avg_distance"),
-        round_half_away(F.sum("total_amount"), 2).alias("revenue"),
+        mean_half_away("trip_distance").alias("avg_distance"),
+        sum_half_away("total_amount").alias("revenue"),
     )
     names = _zones(zones.select(F.col("location_id").alias("_id"), "borough", "zone"))
     joined = per_zone.join(names, per_zone["location_id"] == names["_id"], "left")
@@ -85,8 +85,8 @@ def zone_pair_flows(processed: DataFrame) -> DataFrame:
         processed.groupBy("pulocationid", "dolocationid")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            round_half_away(F.avg("trip_duration_minutes"), 2).alias("avg_duration"),
-            round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
+            mean_half_away("trip_duration_minutes").alias("avg_duration"),
+            mean_half_away("fare_amount").alias("avg_fare"),
         )
         .orderBy("pulocationid", "dolocationid")
     )

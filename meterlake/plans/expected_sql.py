@@ -12,9 +12,29 @@ is what :func:`meterlake.functions.round_half_away` does in Spark.
 
 from __future__ import annotations
 
+
+def mean2(expr: str, places: int = 2) -> str:
+    """Exact mean of ``expr`` rounded half away from zero (decimal sum, integer division)."""
+    return ratio_sql(f"SUM(({expr})::DECIMAL(20, 6))", f"COUNT({expr})", places)
+
+
+def ratio_sql(total: str, count: str, places: int = 2) -> str:
+    """``total / count`` rounded half away from zero, exactly; ``total`` a decimal of scale <= 6."""
+    k = 10**places
+    return (
+        f"(CASE WHEN ({count}) > 0 THEN sign({total}) * ((CAST(abs({total}) * 1000000 AS HUGEINT) * {2 * k}"
+        f" + ({count}) * 1000000) // (2 * ({count}) * 1000000)) / {k} END)"
+    )
+
+
+def sum2(expr: str, places: int = 2) -> str:
+    """Exact sum of ``expr`` rounded half away from zero, as a double."""
+    return f"CAST(ROUND(SUM(({expr})::DECIMAL(20, 6)), {places}) AS DOUBLE)"
+
+
 # Conformed raw rows of both layouts, the discovered files, the year window,
 # the classified rows and the processed trips, as one chain of CTEs.
-PROCESSED_TRIPS_CTE = """
+PROCESSED_TRIPS_CTE = f"""
 WITH discovered AS (
     SELECT file_path, file_name, size_bytes, modified_at
     FROM raw_files
@@ -94,10 +114,10 @@ staged AS (
 daily AS (
     SELECT CAST(date_trunc('day', tpep_pickup_datetime) AS DATE) AS trip_date,
            CAST(COUNT(*) AS BIGINT) AS total_trips,
-           ROUND(AVG(trip_distance), 2) AS avg_distance,
-           ROUND(AVG(trip_duration_minutes), 2) AS avg_duration_minutes,
-           ROUND(AVG(passenger_count), 2) AS avg_passengers,
-           ROUND(AVG(avg_speed_mph), 2) AS avg_speed,
+           {mean2("trip_distance")} AS avg_distance,
+           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean2("passenger_count")} AS avg_passengers,
+           {mean2("avg_speed_mph")} AS avg_speed,
            CAST(COUNT(*) FILTER (WHERE avg_speed_mph > 30) AS BIGINT) AS high_speed_trips,
            CAST(COUNT(*) FILTER (WHERE trip_distance > 10) AS BIGINT) AS long_distance_trips,
            MIN(trip_distance) AS min_distance,
@@ -112,21 +132,21 @@ hourly AS (
            CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS day_of_week,
            CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
            CAST(COUNT(*) AS BIGINT) AS trip_count,
-           ROUND(AVG(trip_distance), 2) AS avg_distance,
-           ROUND(AVG(trip_duration_minutes), 2) AS avg_duration_minutes,
-           ROUND(AVG(passenger_count), 2) AS avg_passengers
+           {mean2("trip_distance")} AS avg_distance,
+           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean2("passenger_count")} AS avg_passengers
     FROM staged
     GROUP BY 1, 2, 3
 ),
 monthly AS (
     SELECT year, month,
            CAST(COUNT(*) AS BIGINT) AS total_trips,
-           ROUND(AVG(trip_distance), 2) AS avg_distance,
-           ROUND(AVG(trip_duration_minutes), 2) AS avg_duration_minutes,
-           ROUND(AVG(passenger_count), 2) AS avg_passengers,
-           ROUND(AVG(avg_speed_mph), 2) AS avg_speed_mph,
-           ROUND(SUM(trip_distance), 2) AS total_miles_traveled,
-           ROUND(SUM(trip_duration_minutes) / 60.0, 2) AS total_hours
+           {mean2("trip_distance")} AS avg_distance,
+           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean2("passenger_count")} AS avg_passengers,
+           {mean2("avg_speed_mph")} AS avg_speed_mph,
+           {sum2("trip_distance")} AS total_miles_traveled,
+           {ratio_sql("SUM(trip_duration_minutes::DECIMAL(20, 6))", "60")} AS total_hours
     FROM staged
     GROUP BY 1, 2
 )
@@ -175,7 +195,7 @@ HOURLY_TRIP_PATTERNS_SQL = _q("SELECT * FROM hourly ORDER BY pickup_hour, day_of
 MONTHLY_SUMMARY_SQL = _q("SELECT * FROM monthly ORDER BY year, month")
 
 CLEANING_FUNNEL_SQL = _q(
-    """
+    f"""
 SELECT CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files_processed,
        CAST(COUNT(*) AS BIGINT) AS initial_rows,
        CAST(COUNT(*) FILTER (WHERE reason IS NULL OR reason NOT IN ('missing_field', 'nonpositive_distance')) AS BIGINT)
@@ -185,9 +205,7 @@ SELECT CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files_processed,
        CAST(COUNT(*) FILTER (WHERE reason IN ('missing_field', 'nonpositive_distance')) AS BIGINT) AS removed_required,
        CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL AND reason NOT IN ('missing_field', 'nonpositive_distance'))
            AS BIGINT) AS removed_quality,
-       CASE WHEN COUNT(*) > 0 THEN
-           ROUND(CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) * 100.0, 2)
-       END AS loss_pct
+       {ratio_sql("CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) * 100 AS DECIMAL(24, 0))", "COUNT(*)")} AS loss_pct
 FROM classified
 """
 )
@@ -247,16 +265,16 @@ ORDER BY d.file_name
 DEDUPE_TRIPS_SQL = _q("SELECT DISTINCT * FROM processed")
 
 KEY_METRICS_SQL = _q(
-    "SELECT CAST(COUNT(*) AS BIGINT) AS total_trips, ROUND(AVG(trip_distance), 2) AS avg_distance, "
-    "ROUND(AVG(trip_duration_minutes), 2) AS avg_duration, MIN(tpep_pickup_datetime) AS earliest_trip, "
+    f"SELECT CAST(COUNT(*) AS BIGINT) AS total_trips, {mean2("trip_distance")} AS avg_distance, "
+    f"{mean2("trip_duration_minutes")} AS avg_duration, MIN(tpep_pickup_datetime) AS earliest_trip, "
     "MAX(tpep_pickup_datetime) AS latest_trip FROM staged"
 )
 
 AVAILABLE_YEARS_SQL = _q("SELECT DISTINCT year FROM monthly ORDER BY year")
 
 HOUR_PROFILE_SQL = _q(
-    "SELECT pickup_hour, CAST(SUM(trip_count) AS BIGINT) AS total_trips, ROUND(AVG(avg_distance), 2) AS avg_distance, "
-    "ROUND(AVG(avg_duration_minutes), 2) AS avg_duration FROM hourly GROUP BY 1 ORDER BY 1"
+    f"SELECT pickup_hour, CAST(SUM(trip_count) AS BIGINT) AS total_trips, {mean2("avg_distance")} AS avg_distance, "
+    f"{mean2("avg_duration_minutes")} AS avg_duration FROM hourly GROUP BY 1 ORDER BY 1"
 )
 
 DAY_TYPE_PROFILE_SQL = _q(
@@ -264,8 +282,8 @@ DAY_TYPE_PROFILE_SQL = _q(
 )
 
 YEARLY_COMPARISON_SQL = _q(
-    "SELECT year, CAST(SUM(total_trips) AS BIGINT) AS total_trips, ROUND(SUM(total_miles_traveled), 0) AS total_miles, "
-    "ROUND(AVG(avg_distance), 2) AS avg_distance, ROUND(AVG(avg_duration_minutes), 2) AS avg_duration "
+    f"SELECT year, CAST(SUM(total_trips) AS BIGINT) AS total_trips, {sum2("total_miles_traveled", 0)} AS total_miles, "
+    f"{mean2("avg_distance")} AS avg_distance, {mean2("avg_duration_minutes")} AS avg_duration "
     "FROM monthly GROUP BY 1 ORDER BY 1"
 )
 
@@ -444,9 +462,9 @@ FROM daily ORDER BY trip_date DESC
 )
 
 TRIPS_BY_PICKUP_ZONE_SQL = _q(
-    """
-, z AS (SELECT pulocationid AS location_id, COUNT(*) AS trips, ROUND(AVG(trip_distance), 2) AS avg_distance,
-               ROUND(SUM(total_amount), 2) AS revenue FROM processed GROUP BY 1)
+    f"""
+, z AS (SELECT pulocationid AS location_id, COUNT(*) AS trips, {mean2("trip_distance")} AS avg_distance,
+               {sum2("total_amount")} AS revenue FROM processed GROUP BY 1)
 SELECT z.location_id, l.borough, l.zone, CAST(z.trips AS BIGINT) AS trips, z.avg_distance, z.revenue
 FROM z LEFT JOIN zone_lookup l ON l.location_id = z.location_id
 ORDER BY z.location_id
@@ -484,7 +502,7 @@ FROM h ORDER BY pulocationid, pickup_hour
 
 ZONE_PAIR_FLOWS_SQL = _q(
     "SELECT pulocationid, dolocationid, CAST(COUNT(*) AS BIGINT) AS trips, "
-    "ROUND(AVG(trip_duration_minutes), 2) AS avg_duration, ROUND(AVG(fare_amount), 2) AS avg_fare "
+    f"{mean2("trip_duration_minutes")} AS avg_duration, {mean2("fare_amount")} AS avg_fare "
     "FROM processed GROUP BY 1, 2 ORDER BY 1, 2"
 )
 
@@ -511,8 +529,8 @@ FROM processed GROUP BY 1, 2 ORDER BY 1, 2
 )
 
 REVENUE_BY_PAYMENT_MONTH_SQL = _q(
-    "SELECT year, month, payment_type, CAST(COUNT(*) AS BIGINT) AS trips, ROUND(SUM(fare_amount), 2) AS fare, "
-    "ROUND(SUM(tip_amount), 2) AS tips, ROUND(SUM(tolls_amount), 2) AS tolls, ROUND(SUM(total_amount), 2) AS total "
+    f"SELECT year, month, payment_type, CAST(COUNT(*) AS BIGINT) AS trips, {sum2("fare_amount")} AS fare, "
+    f"{sum2("tip_amount")} AS tips, {sum2("tolls_amount")} AS tolls, {sum2("total_amount")} AS total "
     "FROM processed GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"
 )
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
+from decimal import ROUND_HALF_UP, Decimal
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import TypeVar
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.config import MART_NAMES, PICKUP, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
-from meterlake.functions import broadcast_if_small, day_of_week_sunday0, day_type, round_half_away
+from meterlake.functions import broadcast_if_small, day_of_week_sunday0, day_type, exact_sum, ratio_half_away
 from meterlake.operators import cleaning, quality
 from meterlake.sinks import files as sinks
 from meterlake.sinks import serving
@@ -51,9 +52,11 @@ class CleaningReport:
 
     @property
     def loss_pct(self) -> float | None:
+        """Percent of read rows not written, rounded half away from zero (exact)."""
         if self.initial_rows == 0:
             return None
-        return round((self.initial_rows - self.after_quality) / self.initial_rows * 100.0, 2)
+        lost = Decimal((self.initial_rows - self.after_quality) * 100) / Decimal(self.initial_rows)
+        return float(lost.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
     def funnel(self, spark: SparkSession) -> DataFrame:
         row = (
@@ -199,18 +202,21 @@ def mart_groups(staged: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n"),
-        F.avg(dist).alias("m_distance"),
-        F.avg(dur).alias("m_duration"),
-        F.avg("passenger_count").alias("m_passengers"),
-        F.avg(speed).alias("m_speed"),
+        exact_sum(dist).alias("s_distance"),
+        exact_sum(dur).alias("s_duration"),
+        exact_sum("passenger_count").alias("s_passengers"),
+        exact_sum(speed).alias("s_speed"),
+        F.count(dist).alias("c_distance"),
+        F.count(dur).alias("c_duration"),
+        F.count("passenger_count").alias("c_passengers"),
+        F.count(speed).alias("c_speed"),
         F.count_if(speed > 30).alias("high_speed_trips"),
         F.count_if(dist > 10).alias("long_distance_trips"),
         F.min(dist).alias("min_distance"),
         F.max(dist).alias("max_distance"),
         F.min(dur).alias("min_duration"),
         F.max(dur).alias("max_duration"),
-        F.sum(dist).alias("sum_distance"),
-        F.sum(dur).alias("sum_duration"),
+
         *checks,
     )
 
@@ -224,15 +230,15 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
     """Split the grouping-sets result into the three marts (same columns and order as the marts)."""
 
     def r2(name: str):
-        return round_half_away(F.col(name), 2)
+        return ratio_half_away(F.col(f"s_{name}"), F.col(f"c_{name}"), 2)
 
     daily = groups.where(F.col("_gid") == _gid({"trip_date"})).select(
         "trip_date",
         F.col("n").alias("total_trips"),
-        r2("m_distance").alias("avg_distance"),
-        r2("m_duration").alias("avg_duration_minutes"),
-        r2("m_passengers").alias("avg_passengers"),
-        r2("m_speed").alias("avg_speed"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
+        r2("speed").alias("avg_speed"),
         "high_speed_trips",
         "long_distance_trips",
         "min_distance",
@@ -245,20 +251,20 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
         "day_of_week",
         day_type("day_of_week").alias("day_type"),
         F.col("n").alias("trip_count"),
-        r2("m_distance").alias("avg_distance"),
-        r2("m_duration").alias("avg_duration_minutes"),
-        r2("m_passengers").alias("avg_passengers"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
     ).orderBy("pickup_hour", "day_of_week")
     monthly = groups.where(F.col("_gid") == _gid({"year", "month"})).select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("n").alias("total_trips"),
-        r2("m_distance").alias("avg_distance"),
-        r2("m_duration").alias("avg_duration_minutes"),
-        r2("m_passengers").alias("avg_passengers"),
-        r2("m_speed").alias("avg_speed_mph"),
-        r2("sum_distance").alias("total_miles_traveled"),
-        round_half_away(F.col("sum_duration") / F.lit(60.0), 2).alias("total_hours"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
+        r2("speed").alias("avg_speed_mph"),
+        F.round(F.col("s_distance"), 2).cast("double").alias("total_miles_traveled"),
+        ratio_half_away(F.col("s_duration"), F.lit(60), 2).alias("total_hours"),
     ).orderBy("year", "month")
     return {"daily_trip_summary": daily, "hourly_trip_patterns": hourly, "monthly_summary": monthly}
 

@@ -140,33 +140,35 @@ FOOTER_SCHEMA = T.StructType(
 )
 
 
-def _open_input(path: str):
-    import pyarrow.fs as pafs
+def _footer_reader():
+    """Per-task footer reader; self-contained so executors need only pyarrow."""
 
-    if "://" in path or path.startswith("file:"):
-        fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path[5:])
-        return fs.open_input_file(inner)
-    return pafs.LocalFileSystem().open_input_file(path)
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
 
+        def open_input(path: str):
+            if "://" in path or path.startswith("file:"):
+                uri = path if "://" in path else "file://" + path[5:]
+                fs, inner = pafs.FileSystem.from_uri(uri)
+                return fs.open_input_file(inner)
+            return pafs.LocalFileSystem().open_input_file(path)
 
-def read_footer(path: str) -> tuple[str | None, int | None, str | None]:
-    """(layout fingerprint, row count, error) of one Parquet file's footer."""
-    import pyarrow.parquet as pq
+        def footer(path: str):
+            try:
+                with open_input(path) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+                    schema = meta.schema.to_arrow_schema()
+                    return "|".join(f"{f.name}:{f.type}" for f in schema), int(meta.num_rows), None
+            except Exception as exc:  # an unreadable file is reported, not raised
+                return None, None, f"{type(exc).__name__}: {exc}"[:500]
 
-    try:
-        with _open_input(path) as handle:
-            meta = pq.ParquetFile(handle).metadata
-            schema = meta.schema.to_arrow_schema()
-            layout = "|".join(f"{f.name}:{f.type}" for f in schema)
-            return layout, int(meta.num_rows), None
-    except Exception as exc:  # an unreadable file is reported, not raised
-        return None, None, f"{type(exc).__name__}: {exc}"[:500]
+        for batch in batches:
+            out = [(p, *footer(p)) for p in batch["file_path"]]
+            yield pd.DataFrame(out, columns=["file_path", "layout", "rows", "error"])
 
-
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = [(p, *read_footer(p)) for p in batch["file_path"]]
-        yield pd.DataFrame(out, columns=["file_path", "layout", "rows", "error"])
+    return read
 
 
 def footer_layouts(files: DataFrame, path_column: str = "file_path") -> DataFrame:
@@ -177,7 +179,7 @@ def footer_layouts(files: DataFrame, path_column: str = "file_path") -> DataFram
     """
     paths = files.select(F.col(path_column).alias("file_path"))
     n = max(1, paths.sparkSession.sparkContext.defaultParallelism)
-    return paths.repartition(n).mapInPandas(_footers, FOOTER_SCHEMA)
+    return paths.repartition(n).mapInPandas(_footer_reader(), FOOTER_SCHEMA)
 
 
 def read_layout_groups(spark: SparkSession, footers: DataFrame) -> tuple[list[DataFrame], DataFrame]:
