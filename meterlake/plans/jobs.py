@@ -360,6 +360,7 @@ def ingest_new_files(
     layouts: Sequence[DataFrame],
     lake_root: str,
     raw_folder: str = "incoming",
+    conformed: bool = False,
 ) -> DataFrame:
     """Land source files whose base name is not yet in the lake.
 
@@ -368,14 +369,16 @@ def ingest_new_files(
     again replaces its rows instead of doubling them; landed names are then
     appended to ``<lake_root>/_landed``, so a rerun skips them.  A pending
     file without any readable row counts as failed and stays pending.
-    Returns one row: succeeded, failed, skipped.
+    Returns one row: succeeded, failed, skipped.  ``layouts`` are raw
+    layouts, or already conformed ones when ``conformed`` is set.
     """
     root = lake_root.rstrip("/")
     ledger = f"{root}/_landed"
     candidates = discovery.discover_files(listing, raw_folder)
     landed = landed_name_set(spark, lake_listing, ledger)
     pending = inventory.pending_files(candidates, landed)
-    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), pending)
+    trips = evolving.scan_evolving_conformed(layouts) if conformed else evolving.scan_evolving(layouts)
+    rows = evolving.restrict_to_files(trips, pending)
     named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct()
     succeeded = pending.join(named, pending["file_name"] == named["_name"], "left_semi").select("file_name").checkpoint()
     n_candidates = candidates.count()
@@ -493,3 +496,39 @@ def daily_scheduled_run(
         "daily run: files_processed=%d rows_written=%d processed_files=%d status=%s", *summary
     )
     return spark.createDataFrame([summary], "files_processed bigint, rows_written bigint, processed_files bigint, status string")
+
+
+def clean_raw_folder_job(
+    spark: SparkSession,
+    source_root: str,
+    output: str,
+    as_of_year: int,
+    raw_folder: str = "incoming",
+    quarantine_output: str | None = None,
+    allow_empty: bool = False,
+    rules: CleaningRules = RULES,
+) -> CleaningReport:
+    """The scheduled cleaning job over a real folder of raw Parquet files.
+
+    Lists ``<source_root>/<raw_folder>`` (direct children ending in
+    '.parquet'), fixes the year window from all discovered names (unreadable
+    files included), reads the files grouped by footer layout, skips and
+    reports files whose footer cannot be read (failing when none can), and
+    cleans and writes like :func:`clean_trips_job`.
+    """
+    from meterlake.sources import raw_folder as raw
+
+    discovered = discovery.discover_files(raw.list_source(spark, source_root), raw_folder)
+    discovery.require_files(discovered)
+    window = discovery.resolve_year_window(discovered, as_of_year)
+    layouts, unreadable = raw.read_raw_files(spark, source_root, discovered)
+    skipped = sorted(r["file_path"].rsplit("/", 1)[-1] for r in unreadable.collect())
+    for name in skipped:
+        log.warning("skipping unreadable raw file %s", name)
+    if not layouts:
+        raise NoReadableFiles("none of the discovered raw files could be read")
+    rows = evolving.scan_evolving_conformed(layouts)
+    report = _clean_and_write(rows, window, output, quarantine_output, allow_empty, rules)
+    report.files_processed = discovered.count() - len(skipped)
+    report.skipped_files = skipped
+    return report

@@ -116,6 +116,11 @@ def scan_evolving(layouts: Iterable[DataFrame]) -> DataFrame:
     return union_layouts([conform_layout(df) for df in layouts])
 
 
+def scan_evolving_conformed(conformed: Sequence[DataFrame]) -> DataFrame:
+    """Union layouts that are already conformed (for example by :func:`read_layout_groups`)."""
+    return union_layouts(list(conformed))
+
+
 def restrict_to_files(trips: DataFrame, files: DataFrame, name_column: str = "file_name") -> DataFrame:
     """Keep trips whose ``source_file`` names one of ``files`` (a left semi join).
 
