@@ -17,9 +17,10 @@ from meterlake.functions.columns import (
     sum_half_away,
     year_start,
 )
-from meterlake.functions.joins import broadcast_if_small
+from meterlake.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 __all__ = [
+    "DEFAULT_BROADCAST_ROWS",
     "EXACT_DECIMAL",
     "exact_sum",
     "mean_half_away",

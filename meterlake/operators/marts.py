@@ -98,3 +98,113 @@ def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
         "hourly_trip_patterns": hourly_trip_patterns(staged),
         "monthly_summary": monthly_summary(staged),
     }
+
+
+# --- all three marts and the data-test counts from one scan -------------------
+
+
+def mart_groups(staged: DataFrame) -> DataFrame:
+    """Daily, hourly, monthly groups and the data-test counts in one aggregate.
+
+    Spark expands each staged row once per grouping set and aggregates them
+    together, so the staging columns are scanned once for everything.
+    """
+    keyed = staged.select(
+        "*",
+        F.to_date(PICKUP).alias("trip_date"),
+        F.hour(PICKUP).cast("int").alias("pickup_hour"),
+        day_of_week_sunday0(PICKUP).alias("day_of_week"),
+    )
+    dist, dur, speed = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("avg_speed_mph")
+    from meterlake.operators import quality
+
+    checks = [chk.failures().alias(f"check_{i}") for i, chk in enumerate(quality.STAGING_SUITE)]
+    return keyed.groupingSets(
+        [["trip_date"], ["pickup_hour", "day_of_week"], ["year", "month"], []],
+        "trip_date",
+        "pickup_hour",
+        "day_of_week",
+        "year",
+        "month",
+    ).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("n"),
+        exact_sum(dist).alias("s_distance"),
+        exact_sum(dur).alias("s_duration"),
+        exact_sum("passenger_count").alias("s_passengers"),
+        exact_sum(speed).alias("s_speed"),
+        F.count(dist).alias("c_distance"),
+        F.count(dur).alias("c_duration"),
+        F.count("passenger_count").alias("c_passengers"),
+        F.count(speed).alias("c_speed"),
+        F.count_if(speed > F.lit(MART_RULES.high_speed_mph)).alias("high_speed_trips"),
+        F.count_if(dist > F.lit(MART_RULES.long_distance_miles)).alias("long_distance_trips"),
+        F.min(dist).alias("min_distance"),
+        F.max(dist).alias("max_distance"),
+        F.min(dur).alias("min_duration"),
+        F.max(dur).alias("max_duration"),
+
+        *checks,
+    )
+
+
+def _gid(keys: set[str]) -> int:
+    order = ["trip_date", "pickup_hour", "day_of_week", "year", "month"]
+    return sum(1 << (len(order) - 1 - i) for i, k in enumerate(order) if k not in keys)
+
+
+def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """Split the grouping-sets result into the three marts (same columns and order as the marts)."""
+
+    def r2(name: str):
+        return ratio_half_away(F.col(f"s_{name}"), F.col(f"c_{name}"), 2)
+
+    daily = groups.where(F.col("_gid") == _gid({"trip_date"})).select(
+        "trip_date",
+        F.col("n").alias("total_trips"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
+        r2("speed").alias("avg_speed"),
+        "high_speed_trips",
+        "long_distance_trips",
+        "min_distance",
+        "max_distance",
+        "min_duration",
+        "max_duration",
+    ).orderBy(F.col("trip_date").desc())
+    hourly = groups.where(F.col("_gid") == _gid({"pickup_hour", "day_of_week"})).select(
+        "pickup_hour",
+        "day_of_week",
+        day_type("day_of_week").alias("day_type"),
+        F.col("n").alias("trip_count"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
+    ).orderBy("pickup_hour", "day_of_week")
+    monthly = groups.where(F.col("_gid") == _gid({"year", "month"})).select(
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.col("n").alias("total_trips"),
+        r2("distance").alias("avg_distance"),
+        r2("duration").alias("avg_duration_minutes"),
+        r2("passengers").alias("avg_passengers"),
+        r2("speed").alias("avg_speed_mph"),
+        F.round(F.col("s_distance"), 2).cast("double").alias("total_miles_traveled"),
+        ratio_half_away(F.col("s_duration"), F.lit(60), 2).alias("total_hours"),
+    ).orderBy("year", "month")
+    return {"daily_trip_summary": daily, "hourly_trip_patterns": hourly, "monthly_summary": monthly}
+
+
+def checks_from_groups(groups: DataFrame) -> list:
+    """The nine data-test rows from the grouping-sets result."""
+    from meterlake.operators import quality
+
+    row = groups.where(F.col("_gid") == _gid(set())).first()
+    out = []
+    for i, chk in enumerate(quality.STAGING_SUITE):
+        failures = int(row[f"check_{i}"]) if row is not None else 0
+        status = "pass" if failures == 0 else chk.severity
+        out.append({"check_name": chk.check_name, "column_name": chk.column_name, "severity": chk.severity,
+                    "failures": failures, "status": status})
+    return out

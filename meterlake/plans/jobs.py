@@ -23,9 +23,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.config import MART_NAMES, PICKUP, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
-from meterlake.functions import broadcast_if_small, day_of_week_sunday0, day_type, exact_sum, ratio_half_away
-from meterlake.operators import cleaning, quality
+from meterlake.config import MART_NAMES, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
+from meterlake.functions import broadcast_if_small
+from meterlake.operators import cleaning, marts, quality
 from meterlake.sinks import files as sinks
 from meterlake.sinks import serving
 from meterlake.sources import discovery, evolving, inventory, lake_files
@@ -82,11 +82,11 @@ def readable_files(discovered: DataFrame, rows: DataFrame) -> tuple[int, list[st
     Only the ``source_file`` column is scanned, and it is reduced to distinct
     names inside each task before anything is shuffled.
     """
-    named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct()
-    readable = discovered.join(named, discovered["file_name"] == named["_name"], "left_semi")
-    n_readable = readable.count()
-    skipped = [r["file_name"] for r in discovered.join(named, discovered["file_name"] == named["_name"], "left_anti").collect()]
-    return n_readable, sorted(skipped)
+    named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct().withColumn("_read", F.lit(True))
+    flagged = discovered.select("file_name").join(named, F.col("file_name") == F.col("_name"), "left")
+    status = flagged.select("file_name", F.coalesce("_read", F.lit(False)).alias("_read")).collect()
+    skipped = sorted(r["file_name"] for r in status if not r["_read"])
+    return len(status) - len(skipped), skipped
 
 
 def clean_trips_job(
@@ -111,10 +111,11 @@ def clean_trips_job(
     ``quarantine_output`` when given.
     """
     discovered = discovery.discover_files(listing, raw_folder)
-    discovery.require_files(discovered)
-    if window is None:
-        window = discovery.resolve_year_window(discovered, as_of_year)
-    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered)
+    n_files, named_window = discovery.summarize(discovered, as_of_year)
+    if n_files == 0:
+        raise discovery.NoInputFiles("no raw .parquet files were discovered")
+    window = window or named_window
+    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files)
     n_readable, skipped = readable_files(discovered, rows)
     for name in skipped:
         log.warning("skipping unreadable raw file %s", name)
@@ -178,109 +179,6 @@ def clean_trips_local_job(
 # --- marts ---------------------------------------------------------------------
 
 
-def mart_groups(staged: DataFrame) -> DataFrame:
-    """Daily, hourly, monthly groups and the data-test counts in one aggregate.
-
-    Spark expands each staged row once per grouping set and aggregates them
-    together, so the staging columns are scanned once for everything.
-    """
-    keyed = staged.select(
-        "*",
-        F.to_date(PICKUP).alias("trip_date"),
-        F.hour(PICKUP).cast("int").alias("pickup_hour"),
-        day_of_week_sunday0(PICKUP).alias("day_of_week"),
-    )
-    dist, dur, speed = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("avg_speed_mph")
-    checks = [chk.failures().alias(f"check_{i}") for i, chk in enumerate(quality.STAGING_SUITE)]
-    return keyed.groupingSets(
-        [["trip_date"], ["pickup_hour", "day_of_week"], ["year", "month"], []],
-        "trip_date",
-        "pickup_hour",
-        "day_of_week",
-        "year",
-        "month",
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n"),
-        exact_sum(dist).alias("s_distance"),
-        exact_sum(dur).alias("s_duration"),
-        exact_sum("passenger_count").alias("s_passengers"),
-        exact_sum(speed).alias("s_speed"),
-        F.count(dist).alias("c_distance"),
-        F.count(dur).alias("c_duration"),
-        F.count("passenger_count").alias("c_passengers"),
-        F.count(speed).alias("c_speed"),
-        F.count_if(speed > 30).alias("high_speed_trips"),
-        F.count_if(dist > 10).alias("long_distance_trips"),
-        F.min(dist).alias("min_distance"),
-        F.max(dist).alias("max_distance"),
-        F.min(dur).alias("min_duration"),
-        F.max(dur).alias("max_duration"),
-
-        *checks,
-    )
-
-
-def _gid(keys: set[str]) -> int:
-    order = ["trip_date", "pickup_hour", "day_of_week", "year", "month"]
-    return sum(1 << (len(order) - 1 - i) for i, k in enumerate(order) if k not in keys)
-
-
-def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
-    """Split the grouping-sets result into the three marts (same columns and order as the marts)."""
-
-    def r2(name: str):
-        return ratio_half_away(F.col(f"s_{name}"), F.col(f"c_{name}"), 2)
-
-    daily = groups.where(F.col("_gid") == _gid({"trip_date"})).select(
-        "trip_date",
-        F.col("n").alias("total_trips"),
-        r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
-        r2("speed").alias("avg_speed"),
-        "high_speed_trips",
-        "long_distance_trips",
-        "min_distance",
-        "max_distance",
-        "min_duration",
-        "max_duration",
-    ).orderBy(F.col("trip_date").desc())
-    hourly = groups.where(F.col("_gid") == _gid({"pickup_hour", "day_of_week"})).select(
-        "pickup_hour",
-        "day_of_week",
-        day_type("day_of_week").alias("day_type"),
-        F.col("n").alias("trip_count"),
-        r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
-    ).orderBy("pickup_hour", "day_of_week")
-    monthly = groups.where(F.col("_gid") == _gid({"year", "month"})).select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("n").alias("total_trips"),
-        r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
-        r2("speed").alias("avg_speed_mph"),
-        F.round(F.col("s_distance"), 2).cast("double").alias("total_miles_traveled"),
-        ratio_half_away(F.col("s_duration"), F.lit(60), 2).alias("total_hours"),
-    ).orderBy("year", "month")
-    return {"daily_trip_summary": daily, "hourly_trip_patterns": hourly, "monthly_summary": monthly}
-
-
-def checks_from_groups(groups: DataFrame) -> list:
-    """The nine data-test rows from the grouping-sets result."""
-    row = groups.where(F.col("_gid") == _gid(set())).first()
-    out = []
-    for i, chk in enumerate(quality.STAGING_SUITE):
-        failures = int(row[f"check_{i}"]) if row is not None else 0
-        status = "pass" if failures == 0 else chk.severity
-        out.append({"check_name": chk.check_name, "column_name": chk.column_name, "severity": chk.severity,
-                    "failures": failures, "status": status})
-    return out
-
-
 @dataclass
 class MartsReport:
     row_counts: DataFrame
@@ -300,14 +198,14 @@ def build_marts_job(
     """
     staged = cleaning.stage_trips(lake_files.scan_partitioned(spark, processed_root))
     staged.createOrReplaceTempView(staging_view)
-    groups = mart_groups(staged).checkpoint()
-    checks = checks_from_groups(groups)
+    groups = marts.mart_groups(staged).checkpoint()
+    checks = marts.checks_from_groups(groups)
     for c in checks:
         if c["status"] == "warn":
             log.warning("data test warning: %s(%s) failures=%d", c["check_name"], c["column_name"], c["failures"])
     quality.enforce(checks)
     tables = {}
-    for name, mart in marts_from_groups(groups).items():
+    for name, mart in marts.marts_from_groups(groups).items():
         path = f"{marts_root.rstrip('/')}/{name}"
         sinks.materialize_table(mart, name, path)
         tables[name] = path
@@ -315,19 +213,19 @@ def build_marts_job(
     return MartsReport(row_counts=counts, checks=checks, tables=tables)
 
 
-def export_marts_csv(spark: SparkSession, marts: Mapping[str, DataFrame], export_root: str) -> DataFrame:
+def export_marts_csv(spark: SparkSession, tables_by_name: Mapping[str, DataFrame], export_root: str) -> DataFrame:
     """One CSV folder per mart with a header; (table_name, row_count) of data lines written."""
     counts = []
-    for name, mart in marts.items():
+    for name, mart in tables_by_name.items():
         path = f"{export_root.rstrip('/')}/{name}"
         sinks.export_csv(mart, path)
         counts.append((name, spark.read.option("header", "true").csv(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def publish_serving_tables(spark: SparkSession, marts: Mapping[str, DataFrame], serving_root: str) -> DataFrame:
+def publish_serving_tables(spark: SparkSession, tables_by_name: Mapping[str, DataFrame], serving_root: str) -> DataFrame:
     """Drop, recreate and fill the typed serving tables; (table_name, row_count) per table."""
-    ordered = {name: marts[name] for name in SERVING_TABLES if name in marts}
+    ordered = {name: tables_by_name[name] for name in SERVING_TABLES if name in tables_by_name}
     return serving.publish_catalog_tables(spark, ordered, serving_root)
 
 

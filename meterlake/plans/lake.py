@@ -41,8 +41,17 @@ class TripLake:
         return discovery.discover_files(self.listing, RAW_FOLDER)
 
     @cached_property
+    def _summary(self) -> tuple[int, tuple[int, int]]:
+        return discovery.summarize(self.discovered, self.as_of_year)
+
+    @property
+    def file_count(self) -> int:
+        """Number of discovered files (bounds the broadcast of the file list)."""
+        return self._summary[0]
+
+    @property
     def window(self) -> tuple[int, int]:
-        return discovery.resolve_year_window(self.discovered, self.as_of_year)
+        return self._summary[1]
 
     @cached_property
     def conformed_all(self) -> DataFrame:
@@ -52,7 +61,7 @@ class TripLake:
     @cached_property
     def rows_read(self) -> DataFrame:
         """Conformed rows of the discovered files: what a cleaning run reads."""
-        return evolving.restrict_to_files(self.conformed_all, self.discovered)
+        return evolving.restrict_to_files(self.conformed_all, self.discovered, file_count=self.file_count)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -77,3 +86,12 @@ class TripLake:
     @cached_property
     def monthly(self) -> DataFrame:
         return marts.monthly_summary(self.staged)
+
+    @cached_property
+    def marts_single_scan(self) -> dict[str, DataFrame]:
+        """All three marts from one scan of staging, the grouped rows checkpointed once.
+
+        For queries that need every mart: the trips are read once instead of
+        three times, and the marts are cut from a few thousand grouped rows.
+        """
+        return marts.marts_from_groups(marts.mart_groups(self.staged).checkpoint())

@@ -198,7 +198,7 @@ def run_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _marts(lake: TripLake) -> dict[str, DataFrame]:
-    return {"daily_trip_summary": lake.daily, "hourly_trip_patterns": lake.hourly, "monthly_summary": lake.monthly}
+    return lake.marts_single_scan
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,3 +77,17 @@ def resolve_year_window(discovered: DataFrame, as_of_year: int) -> tuple[int, in
     """The year window as two integers (a single-row aggregate)."""
     row = year_window(discovered, as_of_year).first()
     return int(row["lo"]), int(row["hi"])
+
+
+def summarize(discovered: DataFrame, as_of_year: int) -> tuple[int, tuple[int, int]]:
+    """(number of discovered files, year window) from one single-row aggregate.
+
+    The file count is what proves the file list small enough to broadcast.
+    """
+    years = discovered.select(file_name_year("file_name").alias("y"))
+    row = years.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.min("y"), F.lit(RULES.fallback_first_year)).cast("int").alias("lo"),
+        F.greatest(F.coalesce(F.max("y"), F.lit(as_of_year)), F.lit(as_of_year)).cast("int").alias("hi"),
+    ).first()
+    return int(row["n"]), (int(row["lo"]), int(row["hi"]))

@@ -121,15 +121,22 @@ def scan_evolving_conformed(conformed: Sequence[DataFrame]) -> DataFrame:
     return union_layouts(list(conformed))
 
 
-def restrict_to_files(trips: DataFrame, files: DataFrame, name_column: str = "file_name") -> DataFrame:
+def restrict_to_files(
+    trips: DataFrame, files: DataFrame, name_column: str = "file_name", file_count: int | None = None
+) -> DataFrame:
     """Keep trips whose ``source_file`` names one of ``files`` (a left semi join).
 
-    The file list is broadcast when its size is checked to be small, so the
-    trip rows are filtered where they are read, with no shuffle.
+    The file list is broadcast when its size is known (``file_count``) or
+    checked to be small, so the trip rows are filtered where they are read,
+    with no shuffle; a larger list falls back to a shuffled semi join.
     """
-    from meterlake.functions import broadcast_if_small
+    from meterlake.functions import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-    names = broadcast_if_small(files.select(F.col(name_column).alias("_file_name")).distinct())
+    names = files.select(F.col(name_column).alias("_file_name")).distinct()
+    if file_count is not None and file_count <= DEFAULT_BROADCAST_ROWS:
+        names = F.broadcast(names)
+    elif file_count is None:
+        names = broadcast_if_small(names)
     return trips.join(names, F.col(SOURCE_FILE) == F.col("_file_name"), how="left_semi")
 
 

@@ -16,7 +16,9 @@ from meterlake.plans.lake import TripLake
 
 @pytest.fixture(scope="module")
 def processed(spark, sf_small):
-    return TripLake(spark, sf_small).processed.cache()
+    df = TripLake(spark, sf_small).processed.cache()
+    yield df
+    df.unpersist()
 
 
 def test_distinct_pairs_within_bounds(processed):

@@ -9,7 +9,6 @@ import re
 import pytest
 
 from meterlake.operators import cleaning, marts
-from meterlake.plans import jobs
 from meterlake.plans.lake import TripLake
 
 
@@ -75,7 +74,7 @@ def test_cleaning_write_has_no_shuffle_of_trip_rows(lake):
 
 def test_marts_job_scans_staging_once(spark, lake, tmp_path):
     staged = cleaning.stage_trips(lake.processed)
-    plan = formatted(jobs.mart_groups(staged))
+    plan = formatted(marts.mart_groups(staged))
     assert len(_trip_scans(plan)) == 2  # one per layout, shared by all three marts and the checks
     assert "Expand" in plan
 
