@@ -183,3 +183,13 @@ def trip_totals_agree(funnel: DataFrame, staged: DataFrame, marts: Mapping[str,
     for n in names[1:]:
         agree = agree & (F.col(n) == F.col(names[0]))
     return folded.select(*names, F.coalesce(agree, F.lit(False)).alias("agree"))
+
+
+SPEED_WARNING_MPH = 100.0  # upper bound of the staging speed range test
+
+
+def speed_outlier_trips(staged: DataFrame, limit_mph: float = SPEED_WARNING_MPH) -> DataFrame:
+    """Staged trips faster than the speed range allows (repeats kept): the warning's offenders."""
+    return staged.where(F.col("avg_speed_mph") > F.lit(limit_mph)).select(
+        PICKUP, DROPOFF, "trip_distance", "trip_duration_minutes", "avg_speed_mph"
+    )

@@ -370,6 +370,11 @@ CHECK_VALUES_SQL = _q(
     "GROUP BY 1 ORDER BY 1"
 )
 
+SPEED_OUTLIER_TRIPS_SQL = _q(
+    "SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, trip_duration_minutes, avg_speed_mph "
+    "FROM staged WHERE avg_speed_mph > 100"
+)
+
 RUN_CHECKS_SQL = _q(
     """
 , c AS (

@@ -189,6 +189,11 @@ def check_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_values(TripLake(spark, folder).staged)
 
 
+def speed_outlier_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged trips faster than 100 mph."""
+    return quality.speed_outlier_trips(TripLake(spark, folder).staged)
+
+
 def run_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The nine staging tests in one pass; an error-level failure fails the query."""
     report = quality.run_checks(TripLake(spark, folder).staged)
