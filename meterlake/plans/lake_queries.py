@@ -14,12 +14,18 @@ from meterlake.operators import audit, cleaning, money, quality, reports, sketch
 from meterlake.plans import jobs
 from meterlake.plans.lake import TripLake
 from meterlake.session import scratch_dir
-from meterlake.sources import evolving, inventory, lake_files, tables
+from meterlake.sources import discovery, evolving, inventory, lake_files, tables
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw files a cleaning run reads (direct children of the raw folder ending in .parquet)."""
-    return TripLake(spark, folder).discovered
+    """Raw files a cleaning run reads (direct children of the raw folder ending in .parquet).
+
+    Fails when no file qualifies.
+    """
+    lake = TripLake(spark, folder)
+    if lake.file_count == 0:
+        raise discovery.NoInputFiles("no raw .parquet files were discovered")
+    return lake.discovered
 
 
 def year_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +102,18 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_trips_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the cleaning job drops, each with the first rule it fails."""
-    return cleaning.quarantine(TripLake(spark, folder).classified)
+    """Run the cleaning job with its quarantine and read back the rows it dropped, with their reason."""
+    lake = TripLake(spark, folder)
+    root = scratch_dir(spark, "cleaning")
+    jobs.clean_trips_job(
+        spark, lake.listing, tables.trip_layouts(spark, folder), f"{root}/processed", lake.as_of_year,
+        quarantine_output=f"{root}/quarantine",
+    )
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def rejection_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.rejection_reasons_by_file(rejected_trips_quarantine(spark, folder))
+    return audit.rejection_reasons_by_file(cleaning.quarantine(TripLake(spark, folder).classified))
 
 
 def late_arriving_trips(spark: SparkSession, folder: str) -> DataFrame:
