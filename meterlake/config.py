@@ -1,4 +1,4 @@
-"""Column contracts and cleaning thresholds shared by every job.
+"""Column layouts and cleaning thresholds shared by every job.
 
 The raw trip files of the lake drift over the years: columns change type,
 case and order, some appear late, and some files carry extra columns.  Every

@@ -132,7 +132,9 @@ def restrict_to_files(
     """
     from meterlake.functions import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-    names = files.select(F.col(name_column).alias("_file_name")).distinct()
+    # A semi join keeps each trip once however often its file is listed, so
+    # the list needs no de-duplication (and no shuffle) before the broadcast.
+    names = files.select(F.col(name_column).alias("_file_name"))
     if file_count is not None and file_count <= DEFAULT_BROADCAST_ROWS:
         names = F.broadcast(names)
     elif file_count is None:

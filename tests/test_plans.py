@@ -67,8 +67,8 @@ def test_cleaning_write_has_no_shuffle_of_trip_rows(lake):
     kept = cleaning.derive_speed_and_partitions(classified.where("reason IS NULL").drop("reason"))
     plan = formatted(kept)
     exchanges = re.findall(r"\n\(\d+\) (\w*Exchange)", plan)
-    # Only the small file list is exchanged: made distinct, then broadcast (once per layout).
-    assert sorted(exchanges) == ["BroadcastExchange", "BroadcastExchange", "Exchange", "Exchange"]
+    # Only the small file list is exchanged: broadcast once per layout.
+    assert sorted(exchanges) == ["BroadcastExchange", "BroadcastExchange"]
     assert "SortMergeJoin" not in plan
 
 
