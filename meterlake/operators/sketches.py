@@ -142,15 +142,35 @@ def sample_trips(processed: DataFrame, fraction: float = 0.01, seed: int = 42) -
 def approx_trip_sample_stats(processed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Monthly trip count and mean fare estimated from a Bernoulli sample of the trips.
 
-    est_trips = sampled rows / fraction; est_mean_fare = mean fare of the
-    sampled rows.  Only the sampled rows reach the aggregate.
+    Each row is drawn into the sample independently with probability
+    ``fraction`` (a seeded draw per row, as ``DataFrame.sample`` does), and one
+    aggregate per month keeps only the drawn rows' count and fares:
+    est_trips = drawn rows / fraction, est_mean_fare = mean fare of the drawn
+    rows.  Sampling in Spark reads every row anyway, so drawing inside the
+    aggregate costs no extra pass and also gives every month a row.  A month
+    whose draw holds no fare borrows the mean fare of the whole sample.
+
+    The monthly aggregate (one row per month) is checkpointed, so pooling the
+    sample mean reads it, not the trips, a second time.
     """
-    sampled = sample_trips(processed, fraction, seed)
-    return (
-        sampled.groupBy("year", "month")
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError("fraction must lie in (0, 1]")
+    drawn = processed.select("year", "month", "fare_amount", (F.rand(seed) < F.lit(fraction)).alias("_drawn"))
+    fare = F.when(F.col("_drawn"), F.col("fare_amount"))
+    monthly = (
+        drawn.groupBy("year", "month")
         .agg(
-            F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("est_trips"),
-            F.avg("fare_amount").alias("est_mean_fare"),
+            F.count_if(F.col("_drawn")).alias("_k"),
+            F.sum(fare).alias("_fare_sum"),
+            F.count(fare).alias("_fare_n"),
         )
-        .orderBy("year", "month")
+        .checkpoint()
     )
+    pooled = monthly.agg((F.sum("_fare_sum") / F.sum("_fare_n")).alias("m")).first()["m"]
+    own_mean = F.col("_fare_sum") / F.col("_fare_n")
+    return monthly.select(
+        "year",
+        "month",
+        F.round(F.col("_k") / F.lit(fraction)).cast("bigint").alias("est_trips"),
+        F.when(F.col("_fare_n") > 0, own_mean).otherwise(F.lit(pooled).cast("double")).alias("est_mean_fare"),
+    ).orderBy("year", "month")
