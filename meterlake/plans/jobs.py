@@ -313,11 +313,13 @@ def refresh_changed_months(
     it is broadcast to filter the rebuild without a shuffle.
     """
     discovered = discovery.discover_files(listing, raw_folder)
-    discovery.require_files(discovered)
-    window = discovery.resolve_year_window(discovered, as_of_year)
+    n_files, window = discovery.summarize(discovered, as_of_year)
+    if n_files == 0:
+        raise discovery.NoInputFiles("no raw .parquet files were discovered")
     landed = landed_name_set(spark, lake_listing, ledger)
     new_files = inventory.pending_files(discovered, landed)
-    processed = cleaning.clean(evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered), window, rules)
+    trips = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files)
+    processed = cleaning.clean(trips, window, rules)
     names = broadcast_if_small(new_files.select(F.col("file_name").alias("_name")))
     touched = (
         processed.join(names, processed[SOURCE_FILE] == names["_name"], "left_semi").select("year", "month").distinct()
@@ -416,9 +418,10 @@ def clean_raw_folder_job(
     """
     from meterlake.sources import raw_folder as raw
 
-    discovered = discovery.discover_files(raw.list_source(spark, source_root), raw_folder)
-    discovery.require_files(discovered)
-    window = discovery.resolve_year_window(discovered, as_of_year)
+    discovered = discovery.discover_files(raw.list_source(spark, source_root), raw_folder).checkpoint()
+    n_files, window = discovery.summarize(discovered, as_of_year)
+    if n_files == 0:
+        raise discovery.NoInputFiles("no raw .parquet files were discovered")
     layouts, unreadable = raw.read_raw_files(spark, source_root, discovered)
     skipped = sorted(r["file_path"].rsplit("/", 1)[-1] for r in unreadable.collect())
     for name in skipped:
@@ -427,6 +430,6 @@ def clean_raw_folder_job(
         raise NoReadableFiles("none of the discovered raw files could be read")
     rows = evolving.scan_evolving_conformed(layouts)
     report = _clean_and_write(rows, window, output, quarantine_output, allow_empty, rules)
-    report.files_processed = discovered.count() - len(skipped)
+    report.files_processed = n_files - len(skipped)
     report.skipped_files = skipped
     return report
