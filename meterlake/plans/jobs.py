@@ -308,9 +308,12 @@ def refresh_changed_months(
     listing or the ledger).  The affected partitions are the months of their
     kept rows; those partitions are rebuilt from every discovered file (a
     late row of an old file keeps its place) and written with dynamic
-    partition overwrite.  The new names are then recorded in ``ledger``.
-    The affected-month list is bounded by the year window times twelve, so
-    it is broadcast to filter the rebuild without a shuffle.
+    partition overwrite.  New file names can also widen the year window; the
+    previous run's window follows from the names of the files already landed,
+    so the months of years the widened window newly admits count as affected
+    too.  The new names are then recorded in ``ledger``.  The affected-month
+    list is bounded by the year window times twelve, so it is broadcast to
+    filter the rebuild without a shuffle.
     """
     discovered = discovery.discover_files(listing, raw_folder)
     n_files, window = discovery.summarize(discovered, as_of_year)
@@ -318,12 +321,14 @@ def refresh_changed_months(
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
     landed = landed_name_set(spark, lake_listing, ledger)
     new_files = inventory.pending_files(discovered, landed)
+    old_files = discovered.join(landed, F.col("file_name") == F.col("landed_name"), "left_semi")
+    n_old, (old_lo, old_hi) = discovery.summarize(old_files, as_of_year)
     trips = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files)
     processed = cleaning.clean(trips, window, rules)
-    names = broadcast_if_small(new_files.select(F.col("file_name").alias("_name")))
-    touched = (
-        processed.join(names, processed[SOURCE_FILE] == names["_name"], "left_semi").select("year", "month").distinct()
-    )
+    names = broadcast_if_small(new_files.select(F.col("file_name").alias("_name"), F.lit(True).alias("_new")))
+    flagged = processed.join(names, processed[SOURCE_FILE] == names["_name"], "left")
+    newly_admitted = ~F.col("year").between(old_lo, old_hi) if n_old else F.lit(True)
+    touched = flagged.where(F.col("_new").isNotNull() | newly_admitted).select("year", "month").distinct()
     affected = [(int(r["year"]), int(r["month"])) for r in touched.orderBy("year", "month").collect()]
     if affected:
         months = F.broadcast(spark.createDataFrame(affected, "_y int, _m int"))

@@ -225,3 +225,22 @@ def test_retries_then_succeeds():
 
     assert jobs.with_retries(flaky, "flaky step", retries=2, delay_s=0) == "done"
     assert len(calls) == 3
+
+
+def test_refresh_admits_years_of_a_widened_window(spark, lake, tmp_path):
+    # The earlier run saw only the landed files and their narrower window.
+    from meterlake.sources import discovery, inventory
+
+    root = str(tmp_path / "refresh-window")
+    out = f"{root}/processed"
+    landed = inventory.landed_names(lake.table("landed_files"))
+    listing = lake.listing.join(landed, F.col("file_name") == F.col("landed_name"), "left_semi")
+    layouts = tables.trip_layouts(spark, lake.folder)
+    _, old_window = discovery.summarize(discovery.discover_files(listing), lake.as_of_year)
+    jobs.clean_trips_job(spark, listing, layouts, out, lake.as_of_year)
+    jobs.refresh_changed_months(
+        spark, lake.listing, lake.table("landed_files"), layouts, out, lake.as_of_year, ledger=f"{root}/_landed"
+    )
+    after = lake_files.scan_partitioned(spark, out).select(*lake.processed.columns)
+    assert _rows(after) == _rows(lake.processed)
+    assert old_window[0] >= lake.window[0]
