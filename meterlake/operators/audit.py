@@ -104,3 +104,22 @@ def unreadable_files(discovered: DataFrame, rows_read: DataFrame) -> DataFrame:
     """Discovered files that no trip row names: they are skipped and reported."""
     named = rows_read.select(F.col(SOURCE_FILE).alias("_name")).distinct()
     return discovered.join(named, discovered["file_name"] == named["_name"], "left_anti")
+
+
+def rejection_reasons_by_month(classified: DataFrame) -> DataFrame:
+    """Rows read, and rows rejected per rule, for each pickup year and month.
+
+    One grouped aggregate over the classified rows, pivoted over the known
+    rules, so the shuffle carries one small row per task and month.  Rows
+    without a pickup time count under a null year and month.
+    """
+    from meterlake.operators.cleaning import REASONS
+
+    month = [F.year(PICKUP).cast("int").alias("year"), F.month(PICKUP).cast("int").alias("month")]
+    reason = F.col("reason")
+    counts = [F.count_if(reason == F.lit(r)).alias(r) for r in REASONS]
+    return (
+        classified.groupBy(*month)
+        .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(reason.isNotNull()).alias("rejected"), *counts)
+        .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
+    )

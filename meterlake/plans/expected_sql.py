@@ -217,6 +217,21 @@ REJECTION_REASONS_BY_FILE_SQL = _q(
     "WHERE reason IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"
 )
 
+REJECTION_REASONS_BY_MONTH_SQL = _q(
+    """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+       CAST(COUNT(*) AS BIGINT) AS rows_read,
+       CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected,
+       CAST(COUNT(*) FILTER (WHERE reason = 'missing_field') AS BIGINT) AS missing_field,
+       CAST(COUNT(*) FILTER (WHERE reason = 'nonpositive_distance') AS BIGINT) AS nonpositive_distance,
+       CAST(COUNT(*) FILTER (WHERE reason = 'bad_duration') AS BIGINT) AS bad_duration,
+       CAST(COUNT(*) FILTER (WHERE reason = 'distance_too_large') AS BIGINT) AS distance_too_large,
+       CAST(COUNT(*) FILTER (WHERE reason = 'bad_passengers') AS BIGINT) AS bad_passengers,
+       CAST(COUNT(*) FILTER (WHERE reason = 'year_outside_window') AS BIGINT) AS year_outside_window
+FROM classified GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+)
+
 LATE_ARRIVING_TRIPS_SQL = _q(
     """
 , labelled AS (

@@ -116,6 +116,11 @@ def rejection_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return audit.rejection_reasons_by_file(cleaning.quarantine(TripLake(spark, folder).classified))
 
 
+def rejection_reasons_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and rows rejected per rule, per pickup month: data quality over time."""
+    return audit.rejection_reasons_by_month(TripLake(spark, folder).classified)
+
+
 def late_arriving_trips(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_arriving_trips(TripLake(spark, folder).rows_read)
 
