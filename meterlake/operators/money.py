@@ -111,11 +111,12 @@ def fare_regression_model(processed: DataFrame) -> DataFrame:
         F.var_pop("y").alias("syy"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b2 = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
+    # A singular system (a constant or collinear regressor) gives null coefficients.
+    b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
+    b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
     solved = m.select("*", b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
-    r2 = (F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y")) / F.col("syy")
+    r2 = F.try_divide(F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y"), F.col("syy"))
     return solved.select(
         b0.alias("intercept"),
         F.col("b1").alias("per_mile"),

@@ -156,3 +156,10 @@ def test_duration_percentiles_are_nearest_rank(spark):
     assert (day["trips"], day["median_minutes"], day["p90_minutes"]) == (10, 10.0, 31.0)
     one = got[dt.date(2024, 3, 2)]
     assert (one["median_minutes"], one["p90_minutes"]) == (7.0, 7.0)
+
+
+def test_fare_regression_on_a_constant_regressor_gives_nulls(spark):
+    rows = [(5.0, float(m), 10.0 + m) for m in range(10)]
+    df = spark.createDataFrame(rows, "trip_distance double, trip_duration_minutes double, fare_amount double")
+    got = money.fare_regression_model(df).first()
+    assert got["rows"] == 10 and got["per_mile"] is None and got["intercept"] is None
