@@ -2,8 +2,9 @@
 
 Examples::
 
-    spark-submit -m meterlake clean-folder --source s3://lake/source --output s3://lake/processed --as-of-year 2024
-    python -m meterlake build-marts --processed /lake/processed --marts /lake/marts
+    spark-submit --py-files meterlake.zip meterlake/__main__.py clean-folder \
+        --source s3://lake/source --output s3://lake/processed --as-of-year 2024
+    python -m meterlake --master "local[8]" build-marts --processed /lake/processed --marts /lake/marts
 """
 
 from __future__ import annotations
