@@ -468,15 +468,15 @@ FROM t
 CONFORM_SERVING_SQL = _q(
     """
 SELECT trip_date, total_trips,
-       CAST(ROUND(avg_distance, 2) AS DECIMAL(10, 2)) AS avg_distance,
-       CAST(ROUND(avg_duration_minutes, 2) AS DECIMAL(10, 2)) AS avg_duration_minutes,
-       CAST(ROUND(avg_passengers, 2) AS DECIMAL(10, 2)) AS avg_passengers,
-       CAST(ROUND(avg_speed, 2) AS DECIMAL(10, 2)) AS avg_speed,
+       CAST(CAST(avg_distance AS VARCHAR) AS DECIMAL(10, 2)) AS avg_distance,
+       CAST(CAST(avg_duration_minutes AS VARCHAR) AS DECIMAL(10, 2)) AS avg_duration_minutes,
+       CAST(CAST(avg_passengers AS VARCHAR) AS DECIMAL(10, 2)) AS avg_passengers,
+       CAST(CAST(avg_speed AS VARCHAR) AS DECIMAL(10, 2)) AS avg_speed,
        high_speed_trips, long_distance_trips,
-       CAST(ROUND(min_distance, 2) AS DECIMAL(10, 2)) AS min_distance,
-       CAST(ROUND(max_distance, 2) AS DECIMAL(10, 2)) AS max_distance,
-       CAST(ROUND(min_duration, 2) AS DECIMAL(10, 2)) AS min_duration,
-       CAST(ROUND(max_duration, 2) AS DECIMAL(10, 2)) AS max_duration
+       CAST(CAST(min_distance AS VARCHAR) AS DECIMAL(10, 2)) AS min_distance,
+       CAST(CAST(max_distance AS VARCHAR) AS DECIMAL(10, 2)) AS max_distance,
+       CAST(CAST(min_duration AS VARCHAR) AS DECIMAL(10, 2)) AS min_duration,
+       CAST(CAST(max_duration AS VARCHAR) AS DECIMAL(10, 2)) AS max_duration
 FROM daily ORDER BY trip_date DESC
 """
 )

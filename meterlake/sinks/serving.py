@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.config import SERVING_TABLES
-from meterlake.functions import round_half_away
 from meterlake.operators.quality import key_report
 
 
@@ -23,12 +22,20 @@ class ServingLoadError(RuntimeError):
     """A mart does not satisfy its serving table's keys."""
 
 
+# Doubles beyond this magnitude (and NaN or infinities) never fit a serving decimal.
+_DECIMAL_GUARD = 1e30
+
+
 def _coerce(column: Column, name: str, target: T.DataType) -> Column:
     if isinstance(target, T.DecimalType):
-        limit = 10.0 ** (target.precision - target.scale)
-        rounded = round_half_away(column.cast("double"), target.scale)
-        fits = rounded.isNull() | (F.abs(rounded) < F.lit(limit))
-        message = F.concat(F.lit(f"{name} does not fit decimal({target.precision},{target.scale}): "), rounded.cast("string"))
+        limit = 10 ** (target.precision - target.scale)
+        x = column.cast("double")
+        finite = F.abs(x) < F.lit(_DECIMAL_GUARD)
+        # Casting a double to a decimal rounds its shortest decimal text half away
+        # from zero (1.005 becomes 1.01), as loading the exported text would.
+        rounded = F.when(finite, x).cast(T.DecimalType(38, target.scale))
+        fits = x.isNull() | (finite & (F.abs(rounded) < F.lit(limit)))
+        message = F.concat(F.lit(f"{name} does not fit decimal({target.precision},{target.scale}): "), x.cast("string"))
         return F.when(fits, rounded.cast(target)).otherwise(F.raise_error(message).cast(target))
     if isinstance(target, T.VarcharType):
         text = column.cast("string")
@@ -41,8 +48,9 @@ def _coerce(column: Column, name: str, target: T.DataType) -> Column:
 def conform_serving(mart: DataFrame, schema: T.StructType) -> DataFrame:
     """Coerce a mart to its serving types, column by column, in serving order.
 
-    Doubles are rounded half away from zero to the decimal's scale; a value
-    too large for its precision raises an error.  Varchar limits are checked.
+    Doubles are rounded half away from zero to the decimal's scale, on their
+    shortest decimal text; a value too large for its precision, NaN or an
+    infinity raises an error.  Varchar limits are checked.
     """
     return mart.select(*[_coerce(F.col(f.name), f.name, f.dataType).alias(f.name) for f in schema.fields])
 

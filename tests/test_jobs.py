@@ -244,3 +244,18 @@ def test_refresh_admits_years_of_a_widened_window(spark, lake, tmp_path):
     after = lake_files.scan_partitioned(spark, out).select(*lake.processed.columns)
     assert _rows(after) == _rows(lake.processed)
     assert old_window[0] >= lake.window[0]
+
+
+def test_serving_rounds_the_decimal_text_half_away(spark):
+    schema = SERVING_TABLES["daily_trip_summary"][0]
+    import datetime as dt
+
+    row = (dt.date(2024, 1, 1), 1, 1.005, 2.675, -1.005, 0.016666666666666666, 1, 1, 12.345, 99999999.99, 1e-7, 5.0)
+    df = spark.createDataFrame([row], ", ".join(f"{f.name} {'double' if f.dataType.typeName() == 'decimal' else f.dataType.simpleString()}" for f in schema.fields))
+    got = serving.conform_serving(df, schema).first()
+    assert [str(got[f.name]) for f in schema.fields if f.dataType.typeName() == "decimal"] == [
+        "1.01", "2.68", "-1.01", "0.02", "12.35", "99999999.99", "0.00", "5.00"
+    ]
+    for bad in (float("nan"), float("inf"), 99999999.995):
+        with pytest.raises(Exception):
+            serving.conform_serving(df.withColumn("max_distance", F.lit(bad)), schema).collect()
