@@ -15,14 +15,16 @@ def col_or_name(c: Column | str) -> Column:
 
 
 def round_half_away(c: Column | str, places: int = 2) -> Column:
-    """Round a double half away from zero, the way SQL engines round doubles.
+    """Round a double half away from zero on its shortest decimal text.
 
-    The value is scaled, rounded to a whole number and scaled back, so that
-    the binary value decides a tie (1.005 is stored just below the tie and
-    rounds to 1.0).  NaN and infinities pass through.
+    1.005 rounds to 1.01 and -2.675 to -2.68, as the printed values suggest.
+    For sums and means use :func:`mean_half_away` and :func:`sum_half_away`,
+    which round the exact result instead of a double.  NaN, infinities and
+    magnitudes beyond 1e30 pass through unchanged.
     """
-    scale = float(10**places)
-    return F.round(col_or_name(c) * F.lit(scale), 0) / F.lit(scale)
+    x = col_or_name(c).cast("double")
+    rounded = x.cast(f"decimal(38,{places})").cast("double")
+    return F.when(F.abs(x) < F.lit(1e30), rounded).otherwise(x)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -6,8 +6,9 @@ under their own names (``trip_records``, ``trip_records_legacy``,
 ``as_of_year`` 2024.  The tests run them in DuckDB and compare the results
 with the Spark queries of :mod:`meterlake.plans.lake_queries`.
 
-Doubles are rounded the SQL way, ``round(x, 2)`` on the binary value, which
-is what :func:`meterlake.functions.round_half_away` does in Spark.
+Means and totals are rounded exactly: sums of values cast to DECIMAL(20, 6)
+and an integer division for the half-away-from-zero step, which is what
+:func:`meterlake.functions.mean_half_away` and ``sum_half_away`` do in Spark.
 """
 
 from __future__ import annotations
