@@ -111,11 +111,11 @@ def clean_trips_job(
     ``quarantine_output`` when given.
     """
     discovered = discovery.discover_files(listing, raw_folder)
-    n_files, named_window = discovery.summarize(discovered, as_of_year)
+    names, n_files, named_window = discovery.discovered_names(discovered, as_of_year)
     if n_files == 0:
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
     window = window or named_window
-    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files)
+    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files, names=names)
     n_readable, skipped = readable_files(discovered, rows)
     for name in skipped:
         log.warning("skipping unreadable raw file %s", name)
@@ -316,14 +316,14 @@ def refresh_changed_months(
     filter the rebuild without a shuffle.
     """
     discovered = discovery.discover_files(listing, raw_folder)
-    n_files, window = discovery.summarize(discovered, as_of_year)
+    names, n_files, window = discovery.discovered_names(discovered, as_of_year)
     if n_files == 0:
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
     landed = landed_name_set(spark, lake_listing, ledger)
     new_files = inventory.pending_files(discovered, landed)
     old_files = discovered.join(landed, F.col("file_name") == F.col("landed_name"), "left_semi")
     n_old, (old_lo, old_hi) = discovery.summarize(old_files, as_of_year)
-    trips = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files)
+    trips = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files, names=names)
     processed = cleaning.clean(trips, window, rules)
     names = broadcast_if_small(new_files.select(F.col("file_name").alias("_name"), F.lit(True).alias("_new")))
     flagged = processed.join(names, processed[SOURCE_FILE] == names["_name"], "left")

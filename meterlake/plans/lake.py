@@ -41,17 +41,22 @@ class TripLake:
         return discovery.discover_files(self.listing, RAW_FOLDER)
 
     @cached_property
-    def _summary(self) -> tuple[int, tuple[int, int]]:
-        return discovery.summarize(self.discovered, self.as_of_year)
+    def _summary(self) -> tuple[list[str] | None, int, tuple[int, int]]:
+        return discovery.discovered_names(self.discovered, self.as_of_year)
+
+    @property
+    def file_names(self) -> list[str] | None:
+        """Names of the discovered files when there are few enough to list."""
+        return self._summary[0]
 
     @property
     def file_count(self) -> int:
         """Number of discovered files (bounds the broadcast of the file list)."""
-        return self._summary[0]
+        return self._summary[1]
 
     @property
     def window(self) -> tuple[int, int]:
-        return self._summary[1]
+        return self._summary[2]
 
     @cached_property
     def conformed_all(self) -> DataFrame:
@@ -61,7 +66,9 @@ class TripLake:
     @cached_property
     def rows_read(self) -> DataFrame:
         """Conformed rows of the discovered files: what a cleaning run reads."""
-        return evolving.restrict_to_files(self.conformed_all, self.discovered, file_count=self.file_count)
+        return evolving.restrict_to_files(
+            self.conformed_all, self.discovered, file_count=self.file_count, names=self.file_names
+        )
 
     @cached_property
     def classified(self) -> DataFrame:

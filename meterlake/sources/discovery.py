@@ -79,6 +79,36 @@ def resolve_year_window(discovered: DataFrame, as_of_year: int) -> tuple[int, in
     return int(row["lo"]), int(row["hi"])
 
 
+# Up to this many discovered files, their names travel to the scans as a filter
+# list (pushed into the Parquet scan); beyond it the list stays distributed.
+MAX_LISTED_NAMES = 10_000
+
+
+def window_from_years(years: list[int | None], as_of_year: int) -> tuple[int, int]:
+    """The year window from the years named by discovered files (None for unnamed)."""
+    named = [y for y in years if y is not None]
+    if not named:
+        return RULES.fallback_first_year, as_of_year
+    return min(named), max(max(named), as_of_year)
+
+
+def discovered_names(
+    discovered: DataFrame, as_of_year: int, max_names: int = MAX_LISTED_NAMES
+) -> tuple[list[str] | None, int, tuple[int, int]]:
+    """(file names or None, number of files, year window) in one small job.
+
+    When at most ``max_names`` files are discovered their names are returned
+    (the listing is metadata, bounded by the file count); otherwise the count
+    and window come from a single-row aggregate and the names stay in Spark.
+    """
+    rows = discovered.select("file_name", file_name_year("file_name").alias("y")).limit(max_names + 1).collect()
+    if len(rows) <= max_names:
+        names = sorted({r["file_name"] for r in rows})
+        return names, len(rows), window_from_years([r["y"] for r in rows], as_of_year)
+    n, window = summarize(discovered, as_of_year)
+    return None, n, window
+
+
 def summarize(discovered: DataFrame, as_of_year: int) -> tuple[int, tuple[int, int]]:
     """(number of discovered files, year window) from one single-row aggregate.
 

@@ -122,16 +122,25 @@ def scan_evolving_conformed(conformed: Sequence[DataFrame]) -> DataFrame:
 
 
 def restrict_to_files(
-    trips: DataFrame, files: DataFrame, name_column: str = "file_name", file_count: int | None = None
+    trips: DataFrame,
+    files: DataFrame,
+    name_column: str = "file_name",
+    file_count: int | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
-    """Keep trips whose ``source_file`` names one of ``files`` (a left semi join).
+    """Keep trips whose ``source_file`` names one of ``files``.
 
-    The file list is broadcast when its size is known (``file_count``) or
-    checked to be small, so the trip rows are filtered where they are read,
-    with no shuffle; a larger list falls back to a shuffled semi join.
+    With the names already known (a bounded list) this is an ``IN`` filter
+    that Spark pushes into the Parquet scan.  Otherwise it is a left semi
+    join whose file list is broadcast when its size is known (``file_count``)
+    or checked to be small, so the trip rows are filtered where they are
+    read; a larger list falls back to a shuffled semi join.
     """
     from meterlake.functions import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
+    if names is not None:
+        return trips.where(F.col(SOURCE_FILE).isin(names))
+
     # A semi join keeps each trip once however often its file is listed, so
     # the list needs no de-duplication (and no shuffle) before the broadcast.
     names = files.select(F.col(name_column).alias("_file_name"))

@@ -50,10 +50,19 @@ def test_daily_mart_reads_only_its_columns(lake):
         assert names == {"tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "source_file"}
 
 
-def test_file_list_is_broadcast_not_shuffled_against_trips(lake):
+def test_file_list_is_a_filter_pushed_into_the_scan(lake):
     plan = formatted(lake.processed)
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
+    for scan in _trip_scans(plan):
+        assert "In(source_file" in scan or "source_file" in scan.split("PushedFilters")[1]
+
+
+def test_large_file_lists_are_broadcast_behind_a_count(lake):
+    from meterlake.sources.evolving import restrict_to_files
+
+    rows = restrict_to_files(lake.conformed_all, lake.discovered, file_count=lake.file_count)
+    plan = formatted(rows)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_marts_aggregate_partially_before_the_shuffle(lake):
@@ -67,9 +76,9 @@ def test_cleaning_write_has_no_shuffle_of_trip_rows(lake):
     kept = cleaning.derive_speed_and_partitions(classified.where("reason IS NULL").drop("reason"))
     plan = formatted(kept)
     exchanges = re.findall(r"\n\(\d+\) (\w*Exchange)", plan)
-    # Only the small file list is exchanged: broadcast once per layout.
-    assert sorted(exchanges) == ["BroadcastExchange", "BroadcastExchange"]
-    assert "SortMergeJoin" not in plan
+    # Scan, filter, derive: nothing is exchanged between reading and writing.
+    assert exchanges == []
+    assert "Join" not in plan
 
 
 def test_marts_job_scans_staging_once(spark, lake, tmp_path):
