@@ -43,6 +43,7 @@ def _c(name: str) -> Column:
 
 
 def required_predicate() -> Column:
+    """Pickup, dropoff and distance present, distance above zero."""
     return (
         _c(PICKUP).isNotNull()
         & _c(DROPOFF).isNotNull()
@@ -52,19 +53,23 @@ def required_predicate() -> Column:
 
 
 def duration_predicate(rules: CleaningRules = RULES) -> Column:
+    """Duration strictly between 0 and the maximum minutes."""
     return (_c(DURATION) > 0) & (_c(DURATION) < F.lit(rules.max_duration_minutes))
 
 
 def distance_predicate(rules: CleaningRules = RULES) -> Column:
+    """Distance below the maximum miles (NaN fails)."""
     return _c("trip_distance") < F.lit(rules.max_distance_miles)
 
 
 def passenger_predicate(rules: CleaningRules = RULES) -> Column:
+    """Passenger count present and in (0, maximum]."""
     p = _c("passenger_count")
     return p.isNotNull() & (p > 0) & (p <= F.lit(rules.max_passengers))
 
 
 def quality_predicate(rules: CleaningRules = RULES) -> Column:
+    """Duration, distance and passenger rules together."""
     return duration_predicate(rules) & distance_predicate(rules) & passenger_predicate(rules)
 
 
@@ -83,6 +88,7 @@ def derive_duration(df: DataFrame) -> DataFrame:
 
 
 def filter_required(df: DataFrame) -> DataFrame:
+    """Keep rows passing the required-field rules."""
     return df.where(required_predicate())
 
 
@@ -92,6 +98,7 @@ def filter_quality(df: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
 
 
 def filter_year_window(df: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Keep rows whose pickup year lies in [lo, hi]."""
     return df.where(window_predicate(lo, hi))
 
 

@@ -22,6 +22,7 @@ from meterlake.functions import day_of_week_sunday0, day_type, exact_sum, mean_h
 
 
 def avg2(name: str) -> Column:
+    """Aggregate: the exact mean of a column rounded half away from zero to 2 places."""
     return mean_half_away(name, 2)
 
 

@@ -63,6 +63,7 @@ def tip_rate_by_hour(processed: DataFrame) -> DataFrame:
 
 
 def charge_parts() -> Column:
+    """Sum of the charge components of a trip, a null component counting as 0."""
     total = F.coalesce(F.col(CHARGE_COMPONENTS[0]), F.lit(0.0))
     for name in CHARGE_COMPONENTS[1:]:
         total = total + F.coalesce(F.col(name), F.lit(0.0))

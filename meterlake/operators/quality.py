@@ -96,6 +96,7 @@ def enforce(report_rows: Sequence) -> None:
 
 
 def check_not_null(staged: DataFrame) -> DataFrame:
+    """Nulls per required staging column (NaN is not null), with pass or error status."""
     suite = [c for c in STAGING_SUITE if c.check_name == "not_null"]
     return _run(staged, suite).select(
         "column_name", F.col("failures").alias("null_rows"), _status_col(F.col("failures"), F.lit("error")).alias("status")
@@ -103,6 +104,7 @@ def check_not_null(staged: DataFrame) -> DataFrame:
 
 
 def check_range(staged: DataFrame) -> DataFrame:
+    """Non-null staging values outside their inclusive ranges (NaN fails), with pass or warn status."""
     suite = [c for c in STAGING_SUITE if c.check_name == "range"]
     return _run(staged, suite).select(
         "column_name",

@@ -163,6 +163,7 @@ def month_over_month_growth(monthly: DataFrame) -> DataFrame:
 
 
 def daily_trip_counts(processed: DataFrame) -> DataFrame:
+    """Processed trips per pickup date."""
     return processed.groupBy(F.to_date(PICKUP).alias("trip_date")).agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -75,14 +75,17 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mart: trips, exact rounded means, fast and long trip counts and extremes per pickup date."""
     return TripLake(spark, folder).daily
 
 
 def hourly_trip_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mart: trips and rounded means per pickup hour and weekday (Sunday 0), labelled weekday or weekend."""
     return TripLake(spark, folder).hourly
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mart: trips, rounded means, total miles and total hours per year and month."""
     return TripLake(spark, folder).monthly
 
 
@@ -113,6 +116,7 @@ def rejected_trips_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the cleaning job drops, counted per source file and first failing rule."""
     return audit.rejection_reasons_by_file(cleaning.quarantine(TripLake(spark, folder).classified))
 
 
@@ -122,23 +126,28 @@ def rejection_reasons_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arriving_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips delivered in a file named for a later month than their pickup, with months late."""
     return audit.late_arriving_trips(TripLake(spark, folder).rows_read)
 
 
 def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file: rows, distinct rows and exact extra copies."""
     return audit.duplicate_trip_report(TripLake(spark, folder).rows_read)
 
 
 def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw passenger counts (null included) with rows and whether cleaning accepts them."""
     return audit.passenger_count_distribution(TripLake(spark, folder).rows_read)
 
 
 def file_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per discovered file: rows read, rows kept and the pickup time range."""
     lake = TripLake(spark, folder)
     return audit.file_volume_profile(lake.discovered, lake.rows_read, lake.processed)
 
 
 def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed trips with exact repeated rows reduced to one copy."""
     return audit.dedupe_trips(TripLake(spark, folder).processed)
 
 
@@ -146,26 +155,32 @@ def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard headline: trips, rounded mean distance and duration, first and last pickup."""
     return reports.key_metrics(TripLake(spark, folder).staged)
 
 
 def available_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Years present in the monthly mart, ascending."""
     return reports.available_years(TripLake(spark, folder).monthly)
 
 
 def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup hour with unweighted means of the hourly mart's rounded means."""
     return reports.hour_profile(TripLake(spark, folder).hourly)
 
 
 def day_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip totals per weekday/weekend type and pickup hour."""
     return reports.day_type_profile(TripLake(spark, folder).hourly)
 
 
 def yearly_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: trips, whole total miles and unweighted means of the monthly rows."""
     return reports.yearly_comparison(TripLake(spark, folder).monthly)
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly chart series with the first day of each month as a date."""
     return reports.monthly_series(TripLake(spark, folder).monthly)
 
 
@@ -176,18 +191,22 @@ def daily_for_year(spark: SparkSession, folder: str, year: int | None = None) ->
 
 
 def monthly_explorer(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly mart relabelled for display, newest first."""
     return reports.monthly_explorer(TripLake(spark, folder).monthly)
 
 
 def busiest_day_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's busiest pickup date(s), ties included."""
     return reports.busiest_day_per_month(TripLake(spark, folder).daily)
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips against the calendar month just before."""
     return reports.month_over_month_growth(TripLake(spark, folder).monthly)
 
 
 def rolling_7day_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup date: trips that day and over the seven days ending that day."""
     return reports.rolling_7day_trips(TripLake(spark, folder).processed)
 
 
@@ -195,14 +214,17 @@ def rolling_7day_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Error-level test: nulls in each required staging column."""
     return quality.check_not_null(TripLake(spark, folder).staged)
 
 
 def check_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning-level test: staging values outside their allowed ranges."""
     return quality.check_range(TripLake(spark, folder).staged)
 
 
 def check_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning-level test: passenger counts that are not whole numbers 1 to 8, with rows."""
     return quality.check_values(TripLake(spark, folder).staged)
 
 
@@ -224,10 +246,12 @@ def _marts(lake: TripLake) -> dict[str, DataFrame]:
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving-key check of the three marts: duplicate and null keys."""
     return quality.check_primary_key(_marts(TripLake(spark, folder)))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per mart with its row count."""
     return quality.table_row_counts(_marts(TripLake(spark, folder)))
 
 
@@ -243,82 +267,101 @@ def trip_totals_agree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, rounded mean distance and revenue per pickup zone, with zone names."""
     lake = TripLake(spark, folder)
     return zones.trips_by_pickup_zone(lake.processed, lake.table("zone_lookup"))
 
 
 def unknown_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone ids used by trips but missing from the zone table, as pickup and as dropoff."""
     lake = TripLake(spark, folder)
     return zones.unknown_zone_trips(lake.processed, lake.table("zone_lookup"))
 
 
 def borough_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily pickups and passengers per borough ('Unknown' for unknown zones)."""
     lake = TripLake(spark, folder)
     return zones.borough_daily_demand(lake.processed, lake.table("zone_lookup"))
 
 
 def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per zone and hour of day, with the hour's share of the zone's trips."""
     return zones.zone_hourly_load(TripLake(spark, folder).processed)
 
 
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination matrix: trips, rounded mean duration and fare per zone pair."""
     return zones.zone_pair_flows(TripLake(spark, folder).processed)
 
 
 def top_zone_pairs_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest zone pairs of each month."""
     return zones.top_zone_pairs_per_month(TripLake(spark, folder).processed)
 
 
 def airport_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of pickups at airport zones."""
     lake = TripLake(spark, folder)
     return zones.airport_trip_share(lake.processed, lake.table("zone_lookup"))
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk importance of zones in the trip-flow graph."""
     return zones.zone_flow_rank(TripLake(spark, folder).processed)
 
 
 def revenue_by_payment_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly money totals per payment type, rounded to cents."""
     return money.revenue_by_payment_month(TripLake(spark, folder).processed)
 
 
 def tip_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Card trips per pickup hour: share tipped and mean tip as a fraction of fare."""
     return money.tip_rate_by_hour(TripLake(spark, folder).processed)
 
 
 def fare_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed trips whose total differs from the sum of its charges by more than a cent."""
     return money.fare_reconciliation(TripLake(spark, folder).processed)
 
 
 def vendor_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's trips and share of its month."""
     return money.vendor_monthly_share(TripLake(spark, folder).processed)
 
 
 def fare_regression_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fare from distance and duration, with r2."""
     return money.fare_regression_model(TripLake(spark, folder).processed)
 
 
 def duration_percentiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of duration per pickup date."""
     return sketches.duration_percentiles_daily(TripLake(spark, folder).processed)
 
 
 def approx_duration_quantiles_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of duration per month."""
     return sketches.approx_duration_quantiles_monthly(TripLake(spark, folder).processed)
 
 
 def approx_distinct_zone_pairs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and an estimated number of distinct zone pairs per pickup date."""
     return sketches.approx_distinct_zone_pairs_daily(TripLake(spark, folder).processed)
 
 
 def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones above 1% of their month's trips, found in one pass."""
     return sketches.approx_top_pickup_zones(TripLake(spark, folder).processed)
 
 
 def approx_trip_sample_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips and mean fare estimated from a 1% Bernoulli sample."""
     return sketches.approx_trip_sample_stats(TripLake(spark, folder).processed)
 
 
 def sample_trips(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of the processed trips."""
     return sketches.sample_trips(TripLake(spark, folder).processed, fraction, seed)
 
 
@@ -340,10 +383,12 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object of the lake listing with its size in MiB and modification time."""
     return inventory.lake_inventory(TripLake(spark, folder).table("landed_files"))
 
 
 def lake_inventory_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Object count and total size in MiB of the lake listing."""
     return inventory.lake_inventory_totals(TripLake(spark, folder).table("landed_files"))
 
 

@@ -56,6 +56,7 @@ def conform_serving(mart: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def conform_all(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every mart coerced to its own serving schema."""
     return {name: conform_serving(df, SERVING_TABLES[name][0]) for name, df in marts.items()}
 
 
