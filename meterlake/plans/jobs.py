@@ -235,8 +235,8 @@ def publish_serving_tables(spark: SparkSession, tables_by_name: Mapping[str, Dat
 def landed_name_set(spark: SparkSession, lake_listing: DataFrame, ledger: str | None) -> DataFrame:
     """Base names already in the lake: the lake listing plus names this code landed itself."""
     try:
+        lake_listing.limit(1).count()  # an unreadable listing fails here, before anything lands
         names = inventory.landed_names(lake_listing)
-        names.columns
     except Exception as exc:
         raise inventory.LakeListingError(f"cannot read the lake listing: {exc}") from exc
     if ledger is not None and _exists(spark, ledger):

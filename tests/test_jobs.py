@@ -259,3 +259,15 @@ def test_serving_rounds_the_decimal_text_half_away(spark):
     for bad in (float("nan"), float("inf"), 99999999.995):
         with pytest.raises(Exception):
             serving.conform_serving(df.withColumn("max_distance", F.lit(bad)), schema).collect()
+
+
+def test_ingest_fails_when_the_lake_listing_cannot_be_read(spark, lake, tmp_path):
+    from meterlake.sources import inventory
+
+    bad = tmp_path / "listing"
+    bad.mkdir()
+    # Made up for the test: a listing file that is not Parquet.
+    (bad / "part-0.parquet").write_bytes(b"not a listing")
+    listing = spark.read.schema("object_key string, size_bytes bigint, last_modified timestamp_ntz").parquet(str(bad))
+    with pytest.raises(inventory.LakeListingError):
+        jobs.ingest_new_files(spark, lake.listing, listing, tables.trip_layouts(spark, lake.folder), str(tmp_path / "lake"))
