@@ -40,6 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", default=None)
     p.add_argument("--as-of-year", type=int, default=dt.date.today().year)
 
+    p = sub.add_parser("ingest-folder", help="land new raw files of a source folder into the lake")
+    p.add_argument("--source", required=True, help="source root holding the raw folder")
+    p.add_argument("--raw-folder", default="incoming")
+    p.add_argument("--lake", required=True)
+
     p = sub.add_parser("build-marts", help="staging view, data tests and the three marts")
     p.add_argument("--processed", required=True)
     p.add_argument("--marts", required=True)
@@ -72,6 +77,9 @@ def main(argv: list[str] | None = None) -> int:
             quarantine_output=args.quarantine,
         )
         print(json.dumps(report.funnel(spark).first().asDict() | {"skipped_files": report.skipped_files}))
+    elif args.command == "ingest-folder":
+        row = jobs.ingest_raw_folder_job(spark, args.source, args.lake, raw_folder=args.raw_folder).first()
+        print(json.dumps(row.asDict()))
     elif args.command == "build-marts":
         report = jobs.build_marts_job(spark, args.processed, args.marts)
         print(json.dumps({r["table_name"]: r["row_count"] for r in report.row_counts.collect()}))

@@ -438,3 +438,29 @@ def clean_raw_folder_job(
     report.files_processed = n_files - len(skipped)
     report.skipped_files = skipped
     return report
+
+
+def ingest_raw_folder_job(
+    spark: SparkSession,
+    source_root: str,
+    lake_root: str,
+    lake_listing: DataFrame | None = None,
+    raw_folder: str = "incoming",
+) -> DataFrame:
+    """Land new raw Parquet files from a real source folder into the lake.
+
+    The source is listed (metadata only); files already landed, by base name
+    in ``lake_listing`` or in the lake's own ledger, are skipped; the rest are
+    read by footer layout and landed as in :func:`ingest_new_files`.
+    Returns one row: succeeded, failed (unreadable), skipped.
+    """
+    from meterlake.sources import raw_folder as raw
+
+    listing = raw.list_source(spark, source_root)
+    discovered = discovery.discover_files(listing, raw_folder)
+    layouts, _ = raw.read_raw_files(spark, source_root, discovered)
+    if lake_listing is None:
+        lake_listing = spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp_ntz")
+    if not layouts:
+        layouts = [evolving.empty_conformed(spark)]
+    return ingest_new_files(spark, listing, lake_listing, layouts, lake_root, raw_folder, conformed=True)

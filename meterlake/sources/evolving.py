@@ -116,6 +116,12 @@ def scan_evolving(layouts: Iterable[DataFrame]) -> DataFrame:
     return union_layouts([conform_layout(df) for df in layouts])
 
 
+def empty_conformed(spark: SparkSession) -> DataFrame:
+    """A conformed trip table with no rows (the known columns and ``source_file``)."""
+    fields = ", ".join(f"{name} {KNOWN_TYPES[name]}" for name in KNOWN_COLUMNS)
+    return spark.createDataFrame([], f"{fields}, {SOURCE_FILE} string")
+
+
 def scan_evolving_conformed(conformed: Sequence[DataFrame]) -> DataFrame:
     """Union layouts that are already conformed (for example by :func:`read_layout_groups`)."""
     return union_layouts(list(conformed))

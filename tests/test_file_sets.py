@@ -120,16 +120,14 @@ def test_only_unreadable_files_is_an_error(spark, tmp_path):
 
 def test_ingesting_the_same_folder_twice_adds_no_rows(spark, source, tmp_path):
     lake = str(tmp_path / "lake")
-    listing = raw_folder.list_source(spark, source)
-    discovered = discovery.discover_files(listing)
-    layouts, _ = raw_folder.read_raw_files(spark, source, discovered)
-    no_landed = spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp_ntz")
-    first = jobs.ingest_new_files(spark, listing, no_landed, layouts, lake, conformed=True).first()
+    first = jobs.ingest_raw_folder_job(spark, source, lake).first()
     assert (first["succeeded"], first["failed"], first["skipped"]) == (4, 1, 0)
     rows_after_first = spark.read.parquet(f"{lake}/trips").count()
-    second = jobs.ingest_new_files(spark, listing, no_landed, layouts, lake, conformed=True).first()
+    second = jobs.ingest_raw_folder_job(spark, source, lake).first()
     assert (second["succeeded"], second["failed"], second["skipped"]) == (0, 1, 4)
     assert spark.read.parquet(f"{lake}/trips").count() == rows_after_first == 8
+    landed = {r["source_file"] for r in spark.read.parquet(f"{lake}/trips").select("source_file").distinct().collect()}
+    assert landed == {"t_2022-01.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet"}
 
 
 def test_lake_inventory_of_a_folder(spark, source):
