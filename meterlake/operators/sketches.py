@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
+from meterlake.session import reliable_checkpoint
 
 
 def _seconds(duration_minutes: Column) -> Column:
@@ -157,14 +158,12 @@ def approx_trip_sample_stats(processed: DataFrame, fraction: float = 0.01, seed:
         raise ValueError("fraction must lie in (0, 1]")
     drawn = processed.select("year", "month", "fare_amount", (F.rand(seed) < F.lit(fraction)).alias("_drawn"))
     fare = F.when(F.col("_drawn"), F.col("fare_amount"))
-    monthly = (
-        drawn.groupBy("year", "month")
-        .agg(
+    monthly = reliable_checkpoint(
+        drawn.groupBy("year", "month").agg(
             F.count_if(F.col("_drawn")).alias("_k"),
             F.sum(fare).alias("_fare_sum"),
             F.count(fare).alias("_fare_n"),
         )
-        .checkpoint()
     )
     pooled = monthly.agg((F.sum("_fare_sum") / F.sum("_fare_n")).alias("m")).first()["m"]
     own_mean = F.col("_fare_sum") / F.col("_fare_n")

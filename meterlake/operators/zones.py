@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
 from meterlake.functions import broadcast_if_small, mean_half_away, safe_ratio, sum_half_away
+from meterlake.session import reliable_checkpoint
 
 ZONE_ROWS_LIMIT = 100_000  # the zone dimension is broadcast only below this size
 AIRPORT_SERVICE_ZONE = "Airports"
@@ -146,15 +147,17 @@ def zone_flow_rank(
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    transitions = reliable_checkpoint(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
     ends = trips.select(
         F.explode(F.array(F.col("pulocationid"), F.col("dolocationid"))).alias("id")
     ).where(F.col("id").isNotNull())
-    nodes = ends.distinct().join(
-        out_weight.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left"
-    ).select("id", F.coalesce("sink", F.lit(True)).alias("sink")).checkpoint()
+    nodes = reliable_checkpoint(
+        ends.distinct()
+        .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left")
+        .select("id", F.coalesce("sink", F.lit(True)).alias("sink"))
+    )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id bigint, score double")
@@ -167,10 +170,10 @@ def zone_flow_rank(
             .agg(F.sum(F.col("p") * F.col("s")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * sink_mass / n
-        new = (
-            nodes.join(contrib, nodes["id"] == contrib["dst"], "left")
-            .select("id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("s"))
-            .checkpoint()
+        new = reliable_checkpoint(
+            nodes.join(contrib, nodes["id"] == contrib["dst"], "left").select(
+                "id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("s")
+            )
         )
         stats = (
             new.join(ranks.select("id", F.col("s").alias("old")), "id")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from meterlake.config import MART_NAMES, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
 from meterlake.functions import broadcast_if_small
 from meterlake.operators import cleaning, marts, quality
+from meterlake.session import reliable_checkpoint
 from meterlake.sinks import files as sinks
 from meterlake.sinks import serving
 from meterlake.sources import discovery, evolving, inventory, lake_files
@@ -198,7 +199,7 @@ def build_marts_job(
     """
     staged = cleaning.stage_trips(lake_files.scan_partitioned(spark, processed_root))
     staged.createOrReplaceTempView(staging_view)
-    groups = marts.mart_groups(staged).checkpoint()
+    groups = reliable_checkpoint(marts.mart_groups(staged))
     checks = marts.checks_from_groups(groups)
     for c in checks:
         if c["status"] == "warn":
@@ -278,7 +279,9 @@ def ingest_new_files(
     trips = evolving.scan_evolving_conformed(layouts) if conformed else evolving.scan_evolving(layouts)
     rows = evolving.restrict_to_files(trips, pending)
     named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct()
-    succeeded = pending.join(named, pending["file_name"] == named["_name"], "left_semi").select("file_name").checkpoint()
+    succeeded = reliable_checkpoint(
+        pending.join(named, pending["file_name"] == named["_name"], "left_semi").select("file_name")
+    )
     n_candidates = candidates.count()
     n_pending = pending.count()
     n_succeeded = succeeded.count()
@@ -423,7 +426,7 @@ def clean_raw_folder_job(
     """
     from meterlake.sources import raw_folder as raw
 
-    discovered = discovery.discover_files(raw.list_source(spark, source_root), raw_folder).checkpoint()
+    discovered = reliable_checkpoint(discovery.discover_files(raw.list_source(spark, source_root), raw_folder))
     n_files, window = discovery.summarize(discovered, as_of_year)
     if n_files == 0:
         raise discovery.NoInputFiles("no raw .parquet files were discovered")

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import cleaning, marts
+from meterlake.session import reliable_checkpoint
 from meterlake.sources import discovery, evolving, tables
 
 DEFAULT_AS_OF_YEAR = 2024
@@ -101,4 +102,4 @@ class TripLake:
         For queries that need every mart: the trips are read once instead of
         three times, and the marts are cut from a few thousand grouped rows.
         """
-        return marts.marts_from_groups(marts.mart_groups(self.staged).checkpoint())
+        return marts.marts_from_groups(reliable_checkpoint(marts.mart_groups(self.staged)))

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -92,3 +92,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The folder is the session's ``spark.checkpoint.dir`` (see
+    :func:`checkpoint_root`), so a lost executor rereads the written data
+    instead of recomputing everything before it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import reliable_checkpoint
 from meterlake.sources import discovery, evolving
 
 
@@ -38,5 +39,5 @@ def read_raw_files(spark: SparkSession, root: str, files: DataFrame) -> tuple[li
     """
     prefix = qualified(spark, root) + "/"
     paths = files.select(F.concat(F.lit(prefix), F.col("file_path")).alias("file_path"))
-    footers = evolving.footer_layouts(paths).checkpoint()
+    footers = reliable_checkpoint(evolving.footer_layouts(paths))
     return evolving.read_layout_groups(spark, footers)
