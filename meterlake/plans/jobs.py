@@ -219,8 +219,7 @@ def export_marts_csv(spark: SparkSession, tables_by_name: Mapping[str, DataFrame
     counts = []
     for name, mart in tables_by_name.items():
         path = f"{export_root.rstrip('/')}/{name}"
-        sinks.export_csv(mart, path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+        counts.append((name, sinks.export_csv(mart, path)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -415,6 +414,7 @@ def clean_raw_folder_job(
     quarantine_output: str | None = None,
     allow_empty: bool = False,
     rules: CleaningRules = RULES,
+    skip_corrupt_pages: bool = False,
 ) -> CleaningReport:
     """The scheduled cleaning job over a real folder of raw Parquet files.
 
@@ -430,7 +430,7 @@ def clean_raw_folder_job(
     n_files, window = discovery.summarize(discovered, as_of_year)
     if n_files == 0:
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
-    layouts, unreadable = raw.read_raw_files(spark, source_root, discovered)
+    layouts, unreadable = raw.read_raw_files(spark, source_root, discovered, skip_corrupt_pages)
     skipped = sorted(r["file_path"].rsplit("/", 1)[-1] for r in unreadable.collect())
     for name in skipped:
         log.warning("skipping unreadable raw file %s", name)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from meterlake.config import PARTITION_COLUMNS
 
@@ -65,10 +66,13 @@ def materialize_table(df: DataFrame, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str) -> int:
     """Comma-separated text with a header line, replacing an earlier export.
 
-    Spark writes one header per part file; readers with ``header`` set skip
-    each of them.
+    Returns the number of data lines written, counted while writing.  Spark
+    writes one header per part file; readers with ``header`` set skip each.
     """
-    df.write.mode("overwrite").options(**COMMIT_OPTIONS).option("header", "true").csv(path)
+    lines = Observation("exported_lines")
+    observed = df.observe(lines, F.count(F.lit(1)).alias("n"))
+    observed.write.mode("overwrite").options(**COMMIT_OPTIONS).option("header", "true").csv(path)
+    return int(lines.get["n"])

@@ -211,11 +211,15 @@ def footer_layouts(files: DataFrame, path_column: str = "file_path") -> DataFram
     return paths.repartition(n).mapInPandas(_footer_reader(), FOOTER_SCHEMA)
 
 
-def read_layout_groups(spark: SparkSession, footers: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def read_layout_groups(
+    spark: SparkSession, footers: DataFrame, skip_corrupt_pages: bool = False
+) -> tuple[list[DataFrame], DataFrame]:
     """One conformed DataFrame per distinct readable layout, and the unreadable files.
 
     Only the list of paths per layout comes to the driver, which is what any
-    Spark file scan needs to plan its splits.
+    Spark file scan needs to plan its splits.  A file whose footer reads but
+    whose data pages are damaged fails the scan, unless ``skip_corrupt_pages``
+    asks Spark to skip the rest of such a file.
     """
     readable = footers.where(F.col("error").isNull()).select("file_path", "layout")
     groups: dict[str, list[str]] = {}
@@ -223,7 +227,8 @@ def read_layout_groups(spark: SparkSession, footers: DataFrame) -> tuple[list[Da
         groups.setdefault(row["layout"], []).append(row["file_path"])
     layouts = []
     for layout in sorted(groups):
-        df = spark.read.parquet(*sorted(groups[layout]))
+        reader = spark.read.option("ignoreCorruptFiles", "true") if skip_corrupt_pages else spark.read
+        df = reader.parquet(*sorted(groups[layout]))
         layouts.append(conform_layout(df, lineage=F.col("_metadata.file_name")))
     skipped = footers.where(F.col("error").isNotNull()).select("file_path", "error")
     return layouts, skipped

@@ -31,7 +31,9 @@ def list_source(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_raw_files(spark: SparkSession, root: str, files: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def read_raw_files(
+    spark: SparkSession, root: str, files: DataFrame, skip_corrupt_pages: bool = False
+) -> tuple[list[DataFrame], DataFrame]:
     """Conformed layouts of the listed files and the files that could not be read.
 
     Footers are read on the executors; each distinct layout becomes one
@@ -40,4 +42,4 @@ def read_raw_files(spark: SparkSession, root: str, files: DataFrame) -> tuple[li
     prefix = qualified(spark, root) + "/"
     paths = files.select(F.concat(F.lit(prefix), F.col("file_path")).alias("file_path"))
     footers = reliable_checkpoint(evolving.footer_layouts(paths))
-    return evolving.read_layout_groups(spark, footers)
+    return evolving.read_layout_groups(spark, footers, skip_corrupt_pages)
