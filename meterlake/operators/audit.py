@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP, RULES, SOURCE_FILE, CleaningRules
 from meterlake.functions import file_name_month
-from meterlake.operators.cleaning import passenger_predicate
+from meterlake.operators.cleaning import REASONS, passenger_predicate
 
 
 def rejection_reasons_by_file(quarantined: DataFrame) -> DataFrame:
@@ -113,8 +113,6 @@ def rejection_reasons_by_month(classified: DataFrame) -> DataFrame:
     rules, so the shuffle carries one small row per task and month.  Rows
     without a pickup time count under a null year and month.
     """
-    from meterlake.operators.cleaning import REASONS
-
     month = [F.year(PICKUP).cast("int").alias("year"), F.month(PICKUP).cast("int").alias("month")]
     reason = F.col("reason")
     counts = [F.count_if(reason == F.lit(r)).alias(r) for r in REASONS]

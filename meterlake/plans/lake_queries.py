@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.config import DAILY_SERVING
 from meterlake.operators import audit, cleaning, money, quality, reports, sketches, zones
 from meterlake.plans import jobs
 from meterlake.plans.lake import TripLake
 from meterlake.session import scratch_dir
+from meterlake.sinks import serving
 from meterlake.sources import discovery, evolving, inventory, lake_files, tables
 
 
@@ -30,10 +32,8 @@ def discover_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_window(spark: SparkSession, folder: str) -> DataFrame:
     """The run's accepted pickup years (lo, hi) for the default run year."""
-    from meterlake.sources.discovery import year_window as window
-
     lake = TripLake(spark, folder)
-    return window(lake.discovered, lake.as_of_year)
+    return discovery.year_window(lake.discovered, lake.as_of_year)
 
 
 def scan_evolving_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,10 +370,7 @@ def sample_trips(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
 
 def conform_serving(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart coerced to its serving types (overflow fails)."""
-    from meterlake.config import DAILY_SERVING
-    from meterlake.sinks.serving import conform_serving as coerce
-
-    return coerce(TripLake(spark, folder).daily, DAILY_SERVING)
+    return serving.conform_serving(TripLake(spark, folder).daily, DAILY_SERVING)
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,8 +439,6 @@ def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_csv_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Export the daily mart as CSV and load it back by position into serving types."""
-    from meterlake.config import DAILY_SERVING
-
     lake = TripLake(spark, folder)
     root = scratch_dir(spark, "exports")
     jobs.export_marts_csv(spark, {"daily_trip_summary": lake.daily}, root)
