@@ -17,6 +17,9 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size (64 MB by default) instead of
+    # keeping many tiny ones; the setting Spark recommends for production.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Processed Parquet is read back with its own year/month directories.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "true",
