@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS: dict[str, str] = {
@@ -102,7 +103,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     The folder is the session's ``spark.checkpoint.dir`` (see
     :func:`checkpoint_root`), so a lost executor rereads the written data
-    instead of recomputing everything before it.
+    instead of recomputing everything before it.  The rows are persisted
+    while the checkpoint is written, so the plan behind them runs once, not
+    once to count and again to write.  Meant for small results (grouped
+    rows, file lists, iteration state).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return persisted.checkpoint(eager=True)
+    finally:
+        persisted.unpersist()
