@@ -91,3 +91,17 @@ def test_marts_job_scans_staging_once(spark, lake, tmp_path):
 def test_exact_means_stay_in_generated_code(lake):
     plan = formatted(marts.daily_trip_summary(lake.staged))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["trips_by_pickup_zone", "borough_daily_demand", "airport_trip_share"])
+def test_zone_reports_aggregate_before_joining_zones(lake, name):
+    from meterlake.operators import zones
+
+    df = getattr(zones, name)(lake.processed, lake.table("zone_lookup"))
+    plan = formatted(df)
+    order = [node for _, node in re.findall(r"\n\((\d+)\) (\w+)", plan)]
+    join = order.index("BroadcastHashJoin")
+    # Node numbers run from the leaves up: the partial and final aggregates of the
+    # trips come before the join, so the join sees one row per zone (and day).
+    assert order[:join].count("HashAggregate") >= 2
+    assert "SortMergeJoin" not in plan
