@@ -105,3 +105,32 @@ def test_zone_reports_aggregate_before_joining_zones(lake, name):
     # trips come before the join, so the join sees one row per zone (and day).
     assert order[:join].count("HashAggregate") >= 2
     assert "SortMergeJoin" not in plan
+
+
+# Queries that run writes or iterate when called; their plans are checked elsewhere.
+_EAGER = {
+    "clean_trips_job", "scan_partitioned_trips", "verify_processed_output", "clean_trips_local_job",
+    "build_marts_job", "export_marts_csv", "load_csv_typed", "publish_serving_tables", "ingest_new_files",
+    "daily_scheduled_run", "rejected_trips_quarantine", "run_checks", "zone_flow_rank", "normalize_column_names",
+    "approx_trip_sample_stats", "check_primary_key", "table_row_counts", "trip_totals_agree",
+}
+_RAW_COLUMNS = ("tpep_pickup_datetime", "trip_distance", "fare_amount", "pulocationid")
+
+
+def test_single_partition_exchanges_carry_only_partial_aggregates(spark, sf_tiny):
+    import inspect
+
+    from meterlake.plans import lake_queries
+
+    checked = 0
+    for name, fn in inspect.getmembers(lake_queries, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != lake_queries.__name__ or name in _EAGER:
+            continue
+        plan = formatted(fn(spark, sf_tiny))
+        for block in re.split(r"\n(?=\(\d+\) )", plan):
+            head = block.split("\n")[0]
+            if "Exchange" in head and "SinglePartition" in block:
+                inputs = next(line for line in block.split("\n") if line.startswith("Input"))
+                assert not any(c in inputs for c in _RAW_COLUMNS), (name, inputs)
+                checked += 1
+    assert checked >= 5
