@@ -173,7 +173,8 @@ def zone_flow_rank(
         new = reliable_checkpoint(
             nodes.join(contrib, nodes["id"] == contrib["dst"], "left").select(
                 "id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("s")
-            )
+            ),
+            persist=False,
         )
         stats = (
             new.join(ranks.select("id", F.col("s").alias("old")), "id")

@@ -98,17 +98,20 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame, persist: bool = True) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
 
     The folder is the session's ``spark.checkpoint.dir`` (see
     :func:`checkpoint_root`), so a lost executor rereads the written data
-    instead of recomputing everything before it.  The rows are persisted
-    while the checkpoint is written, so the plan behind them runs once, not
-    once to count and again to write.  Meant for small results (grouped
-    rows, file lists, iteration state).
+    instead of recomputing everything before it.  With ``persist`` the rows
+    are kept while the checkpoint is written, so the plan behind them runs
+    once, not once to count and again to write; a plan that ends in a
+    shuffle can skip it, since the rewrite then rereads the shuffle output.
+    Meant for small results (grouped rows, file lists, iteration state).
     """
     checkpoint_root(df.sparkSession)
+    if not persist:
+        return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return persisted.checkpoint(eager=True)
