@@ -275,8 +275,45 @@ def ingest_new_files(
     ledger = f"{root}/_landed"
     candidates = discovery.discover_files(listing, raw_folder)
     landed = landed_name_set(spark, lake_listing, ledger)
-    pending = inventory.pending_files(candidates, landed)
     trips = evolving.scan_evolving_conformed(layouts) if conformed else evolving.scan_evolving(layouts)
+    listed = candidates.select("file_name").limit(discovery.MAX_LISTED_NAMES + 1).collect()
+    if len(listed) <= discovery.MAX_LISTED_NAMES:
+        counts = _ingest_listed(spark, sorted({r["file_name"] for r in listed}), landed, trips, root, ledger)
+    else:
+        counts = _ingest_distributed(candidates, landed, trips, root, ledger)
+    log.info("ingest: succeeded=%d failed=%d skipped=%d", *counts)
+    return spark.createDataFrame([counts], "succeeded bigint, failed bigint, skipped bigint")
+
+
+def _land(spark: SparkSession, rows: DataFrame, succeeded: DataFrame, root: str, ledger: str) -> None:
+    sinks.replace_partitions(rows, f"{root}/trips", partition_columns=(SOURCE_FILE,))
+    succeeded.select("file_name").withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
+
+
+def _ingest_listed(
+    spark: SparkSession, names: list[str], landed: DataFrame, trips: DataFrame, root: str, ledger: str
+) -> tuple[int, int, int]:
+    """Landing for a bounded candidate list: small collects and pushed IN filters."""
+    already = {
+        r["landed_name"] for r in landed.where(F.col("landed_name").isin(names)).select("landed_name").distinct().collect()
+    }
+    pending = [n for n in names if n not in already]
+    readable = {
+        r[SOURCE_FILE] for r in trips.where(F.col(SOURCE_FILE).isin(pending)).select(SOURCE_FILE).distinct().collect()
+    }
+    succeeded = [n for n in pending if n in readable]
+    if succeeded:
+        rows = trips.where(F.col(SOURCE_FILE).isin(succeeded))
+        _land(spark, rows, spark.createDataFrame([(n,) for n in succeeded], "file_name string"), root, ledger)
+    return len(succeeded), len(pending) - len(succeeded), len(names) - len(pending)
+
+
+def _ingest_distributed(
+    candidates: DataFrame, landed: DataFrame, trips: DataFrame, root: str, ledger: str
+) -> tuple[int, int, int]:
+    """Landing for a very long candidate list: joins instead of collected lists."""
+    spark = candidates.sparkSession
+    pending = inventory.pending_files(candidates, landed)
     rows = evolving.restrict_to_files(trips, pending)
     named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct()
     succeeded = reliable_checkpoint(
@@ -286,12 +323,8 @@ def ingest_new_files(
     n_pending = pending.count()
     n_succeeded = succeeded.count()
     if n_succeeded:
-        new_rows = evolving.restrict_to_files(rows, succeeded)
-        sinks.replace_partitions(new_rows, f"{root}/trips", partition_columns=(SOURCE_FILE,))
-        succeeded.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-    counts = (n_succeeded, n_pending - n_succeeded, n_candidates - n_pending)
-    log.info("ingest: succeeded=%d failed=%d skipped=%d", *counts)
-    return spark.createDataFrame([counts], "succeeded bigint, failed bigint, skipped bigint")
+        _land(spark, evolving.restrict_to_files(rows, succeeded), succeeded, root, ledger)
+    return n_succeeded, n_pending - n_succeeded, n_candidates - n_pending
 
 
 def refresh_changed_months(

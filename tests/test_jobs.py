@@ -271,3 +271,16 @@ def test_ingest_fails_when_the_lake_listing_cannot_be_read(spark, lake, tmp_path
     listing = spark.read.schema("object_key string, size_bytes bigint, last_modified timestamp_ntz").parquet(str(bad))
     with pytest.raises(inventory.LakeListingError):
         jobs.ingest_new_files(spark, lake.listing, listing, tables.trip_layouts(spark, lake.folder), str(tmp_path / "lake"))
+
+
+def test_ingest_paths_agree(spark, lake, tmp_path, monkeypatch):
+    from meterlake.sources import discovery
+
+    layouts = tables.trip_layouts(spark, lake.folder)
+    listed = jobs.ingest_new_files(spark, lake.listing, lake.table("landed_files"), layouts, str(tmp_path / "a")).first()
+    monkeypatch.setattr(discovery, "MAX_LISTED_NAMES", 1)
+    joined = jobs.ingest_new_files(spark, lake.listing, lake.table("landed_files"), layouts, str(tmp_path / "b")).first()
+    assert listed.asDict() == joined.asDict()
+    a = spark.read.parquet(str(tmp_path / "a" / "trips"))
+    b = spark.read.parquet(str(tmp_path / "b" / "trips"))
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
