@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,16 +241,21 @@ def landed_name_set(spark: SparkSession, lake_listing: DataFrame, ledger: str |
         names = inventory.landed_names(lake_listing)
     except Exception as exc:
         raise inventory.LakeListingError(f"cannot read the lake listing: {exc}") from exc
-    if ledger is not None and _exists(spark, ledger):
-        names = names.unionByName(spark.read.parquet(ledger).select(F.col("file_name").alias("landed_name"))).distinct()
+    if ledger is not None:
+        recorded = _read_ledger(spark, ledger)
+        if recorded is not None:
+            names = names.unionByName(recorded.select(F.col("file_name").alias("landed_name"))).distinct()
     return names
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """The ledger of landed names, or None before anything was landed."""
+    try:
+        return spark.read.parquet(ledger)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def ingest_new_files(
