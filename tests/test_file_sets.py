@@ -17,6 +17,16 @@ from meterlake.sources.discovery import NoInputFiles
 T0 = dt.datetime(2022, 1, 5, 8, 0, 0)
 
 
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def _trip_columns(n: int, start: dt.datetime):
     pickups = [start + dt.timedelta(hours=i) for i in range(n)]
     return {
@@ -89,8 +99,8 @@ def test_drifting_layouts_land_in_the_same_columns(spark, source, tmp_path):
     assert rows["t_2022-01.parquet"]["shift_code"] is None
     assert df.count() == 8 == report.written
     # The layouts are read with one scan per distinct footer layout.
-    plan = df.sparkSession.read.parquet(out)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan parquet" in plan
+    plan = _plan(df.sparkSession.read.parquet(out))
+    assert "Scan parquet" in plan
 
 
 def test_cleaning_a_folder_twice_gives_the_same_output(spark, source, tmp_path):

@@ -31,6 +31,16 @@ def cleaned(spark, lake, tmp_path_factory):
     return report, out, quarantine
 
 
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def _rows(df):
     return sorted(map(repr, df.collect()))
 
@@ -58,7 +68,7 @@ def test_output_read_back_equals_the_processed_rows(spark, lake, cleaned):
 def test_partition_filter_prunes_directories(spark, cleaned):
     _, out, _ = cleaned
     pruned = lake_files.scan_partitioned(spark, out, years=(2023, 2023), months=(1, 3))
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(pruned)
     assert "PartitionFilters" in plan and "year" in plan
     after = lake_files.scan_partitioned(spark, out).where("year = 2023 AND month BETWEEN 1 AND 3")
     assert _rows(pruned) == _rows(after)
