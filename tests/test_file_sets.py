@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,6 +54,14 @@ def source(tmp_path):
         airport_fee=pa.array([0, 1, 0], pa.int64()),
     )
     _write(str(inc / "t_2022-01.parquet"), cols)
+    # A second file in the same layout, read by the same scan.
+    same = _trip_columns(2, dt.datetime(2022, 2, 3, 7, 0))
+    same.update(
+        VendorID=pa.array([2, 2], pa.int64()),
+        passenger_count=pa.array([1, 1], pa.int64()),
+        airport_fee=pa.array([0, 0], pa.int64()),
+    )
+    _write(str(inc / "t_2022-02.parquet"), same)
     # 2023 layout: columns reordered, int32 ids, double passengers, 'Airport_fee'.
     cols = _trip_columns(2, dt.datetime(2023, 1, 9, 9, 0))
     reordered = {
@@ -79,7 +88,9 @@ def source(tmp_path):
 
 def test_discovery_of_direct_parquet_children(spark, source):
     names = {r["file_name"] for r in discovery.discover_files(raw_folder.list_source(spark, source)).collect()}
-    assert names == {"t_2022-01.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet", "t_2021-01.parquet"}
+    assert names == {
+        "t_2022-01.parquet", "t_2022-02.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet", "t_2021-01.parquet"
+    }
 
 
 def test_drifting_layouts_land_in_the_same_columns(spark, source, tmp_path):
@@ -87,20 +98,28 @@ def test_drifting_layouts_land_in_the_same_columns(spark, source, tmp_path):
     report = jobs.clean_raw_folder_job(spark, source, out, as_of_year=2024)
     assert report.skipped_files == ["t_2021-01.parquet"]
     assert report.window == (2021, 2024)  # the unreadable 2021 file still lowers the window
-    assert report.files_processed == 4
+    assert report.files_processed == 5
     df = lake_files.scan_partitioned(spark, out)
     types = dict(df.dtypes)
     assert types["passenger_count"] == "double" and types["airport_fee"] == "double" and types["vendorid"] == "bigint"
     rows = {r["source_file"]: r for r in df.collect()}
-    assert set(rows) == {"t_2022-01.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet"}
+    assert set(rows) == {"t_2022-01.parquet", "t_2022-02.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet"}
     assert rows["t_2023-01.parquet"]["airport_fee"] in (1.25, 0.0)
     assert rows["t_2024-01.parquet"]["airport_fee"] is None
     assert rows["t_2024-01.parquet"]["shift_code"] in ("a", "b")
     assert rows["t_2022-01.parquet"]["shift_code"] is None
-    assert df.count() == 8 == report.written
-    # The layouts are read with one scan per distinct footer layout.
-    plan = _plan(df.sparkSession.read.parquet(out))
-    assert "Scan parquet" in plan
+    assert df.count() == 10 == report.written
+
+
+def test_one_scan_per_distinct_layout(spark, source):
+    from meterlake.sources.evolving import scan_evolving_conformed
+
+    listing = discovery.discover_files(raw_folder.list_source(spark, source))
+    layouts, unreadable = raw_folder.read_raw_files(spark, source, listing)
+    assert len(layouts) == 4  # five readable files, two of them in the same layout
+    assert [r["file_path"].rsplit("/", 1)[-1] for r in unreadable.collect()] == ["t_2021-01.parquet"]
+    plan = _plan(scan_evolving_conformed(layouts))
+    assert len(re.findall(r"\n\(\d+\) Scan parquet", plan)) == 4
 
 
 def test_cleaning_a_folder_twice_gives_the_same_output(spark, source, tmp_path):
@@ -131,18 +150,18 @@ def test_only_unreadable_files_is_an_error(spark, tmp_path):
 def test_ingesting_the_same_folder_twice_adds_no_rows(spark, source, tmp_path):
     lake = str(tmp_path / "lake")
     first = jobs.ingest_raw_folder_job(spark, source, lake).first()
-    assert (first["succeeded"], first["failed"], first["skipped"]) == (4, 1, 0)
+    assert (first["succeeded"], first["failed"], first["skipped"]) == (5, 1, 0)
     rows_after_first = spark.read.parquet(f"{lake}/trips").count()
     second = jobs.ingest_raw_folder_job(spark, source, lake).first()
-    assert (second["succeeded"], second["failed"], second["skipped"]) == (0, 1, 4)
-    assert spark.read.parquet(f"{lake}/trips").count() == rows_after_first == 8
+    assert (second["succeeded"], second["failed"], second["skipped"]) == (0, 1, 5)
+    assert spark.read.parquet(f"{lake}/trips").count() == rows_after_first == 10
     landed = {r["source_file"] for r in spark.read.parquet(f"{lake}/trips").select("source_file").distinct().collect()}
-    assert landed == {"t_2022-01.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet"}
+    assert landed == {"t_2022-01.parquet", "t_2022-02.parquet", "t_2023-01.parquet", "t_2024-01.parquet", "misc.parquet"}
 
 
 def test_lake_inventory_of_a_folder(spark, source):
     listing = inventory.list_lake(spark, source)
     totals = inventory.lake_inventory_totals(listing).first()
-    assert totals["object_count"] == 7
+    assert totals["object_count"] == 8
     sizes = inventory.lake_inventory(listing).select(F.sum("size_mib")).first()[0]
     assert sizes == pytest.approx(totals["total_size_mib"])
