@@ -3,9 +3,12 @@
 ``TripLake`` is the glue between the stored inputs and the operators: it
 discovers the raw files, fixes the run's year window, conforms the drifting
 layouts, classifies rows and builds the processed trips, staging and marts.
-Each attribute is a lazy DataFrame built once per object; nothing is cached
-in Spark, so every query runs straight from the Parquet inputs and Catalyst
-prunes columns and pushes filters for that query alone.
+Each attribute is a lazy DataFrame built once per object and nothing is
+cached, so every query runs straight from the Parquet inputs and Catalyst
+prunes columns and pushes filters for that query alone.  Two things run
+eagerly: one small job over the file listing (the year window and the file
+names, which then travel to the scans as a pushed filter), and the grouped
+rows behind ``marts_single_scan``, written once with a reliable checkpoint.
 """
 
 from __future__ import annotations
