@@ -72,7 +72,7 @@ def passenger_count_distribution(rows_read: DataFrame, rules: CleaningRules = RU
         rows_read.groupBy("passenger_count")
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("valid", F.coalesce(passenger_predicate(rules), F.lit(False)))
-        .orderBy("passenger_count")
+        .orderBy(F.col("passenger_count").asc_nulls_last())
     )
 
 

@@ -33,7 +33,9 @@ def trips_by_pickup_zone(processed: DataFrame, zones: DataFrame) -> DataFrame:
     )
     names = _zones(zones.select(F.col("location_id").alias("_id"), "borough", "zone"))
     joined = per_zone.join(names, per_zone["location_id"] == names["_id"], "left")
-    return joined.select("location_id", "borough", "zone", "trips", "avg_distance", "revenue").orderBy("location_id")
+    return joined.select("location_id", "borough", "zone", "trips", "avg_distance", "revenue").orderBy(
+        F.col("location_id").asc_nulls_last()
+    )
 
 
 def unknown_zone_trips(processed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def zone_hourly_load(processed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips")
     )
     zone_total = F.sum("trips").over(Window.partitionBy("pulocationid"))
-    return per_hour.withColumn("share", safe_ratio(F.col("trips"), zone_total)).orderBy("pulocationid", "pickup_hour")
+    return per_hour.withColumn("share", safe_ratio(F.col("trips"), zone_total)).orderBy(
+        F.col("pulocationid").asc_nulls_last(), "pickup_hour"
+    )
 
 
 def zone_pair_flows(processed: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def zone_pair_flows(processed: DataFrame) -> DataFrame:
             mean_half_away("trip_duration_minutes").alias("avg_duration"),
             mean_half_away("fare_amount").alias("avg_fare"),
         )
-        .orderBy("pulocationid", "dolocationid")
+        .orderBy(F.col("pulocationid").asc_nulls_last(), F.col("dolocationid").asc_nulls_last())
     )
 
 
