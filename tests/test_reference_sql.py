@@ -55,7 +55,9 @@ def duck_by_folder():
 def test_query_matches_reference_sql(spark, duck_by_folder, name, sql, scale):
     folder = os.path.join(data_root(), scale)
     fn = getattr(lake_queries, name)
-    assert_same_rows(fn(spark, folder), expected_rows(duck_by_folder(folder), sql))
+    # A query whose SQL ends in ORDER BY (always on its unique key) must also match in order.
+    ordered = "ORDER BY" in sql.rsplit(")", 1)[-1]
+    assert_same_rows(fn(spark, folder), expected_rows(duck_by_folder(folder), sql), ordered=ordered)
 
 
 @pytest.mark.parametrize(
