@@ -79,12 +79,19 @@ class CleaningReport:
         return spark.createDataFrame([row], schema)
 
 
-def readable_files(discovered: DataFrame, rows: DataFrame) -> tuple[int, list[str]]:
+def readable_files(
+    discovered: DataFrame, rows: DataFrame, names: list[str] | None = None
+) -> tuple[int, list[str]]:
     """(number of discovered files with rows, names of discovered files without any).
 
     Only the ``source_file`` column is scanned, and it is reduced to distinct
-    names inside each task before anything is shuffled.
+    names inside each task before anything is shuffled.  With the discovered
+    names known (a bounded list), those distinct names are all that is needed.
     """
+    if names is not None:
+        seen = {r[SOURCE_FILE] for r in rows.select(SOURCE_FILE).distinct().collect()}
+        skipped = sorted(n for n in names if n not in seen)
+        return len(names) - len(skipped), skipped
     named = rows.select(F.col(SOURCE_FILE).alias("_name")).distinct().withColumn("_read", F.lit(True))
     flagged = discovered.select("file_name").join(named, F.col("file_name") == F.col("_name"), "left")
     status = flagged.select("file_name", F.coalesce("_read", F.lit(False)).alias("_read")).collect()
@@ -119,7 +126,7 @@ def clean_trips_job(
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
     window = window or named_window
     rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files, names=names)
-    n_readable, skipped = readable_files(discovered, rows)
+    n_readable, skipped = readable_files(discovered, rows, names)
     for name in skipped:
         log.warning("skipping unreadable raw file %s", name)
     if n_readable == 0:
