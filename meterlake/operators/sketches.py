@@ -97,13 +97,11 @@ DISTINCT_RSD = 0.01
 def approx_distinct_zone_pairs_daily(processed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Trips and an estimate of distinct (pickup, dropoff) zone pairs per pickup date.
 
-    A null id is a value of its own, so the pair is encoded as text with a
-    marker for null before it enters the sketch.
+    A null id is a value of its own: the pair enters the sketch together with
+    a null flag for each end, so (null, 5) and (5, null) stay different.
     """
-    def part(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("string"), F.lit("~"))
-
-    pair = F.concat_ws("|", part("pulocationid"), part("dolocationid"))
+    pu, do = F.col("pulocationid"), F.col("dolocationid")
+    pair = F.struct(pu, pu.isNull(), do, do.isNull())
     return (
         processed.groupBy(F.to_date(PICKUP).alias("trip_date"))
         .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).cast("bigint").alias("distinct_pairs_est"))

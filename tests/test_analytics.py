@@ -163,3 +163,11 @@ def test_fare_regression_on_a_constant_regressor_gives_nulls(spark):
     df = spark.createDataFrame(rows, "trip_distance double, trip_duration_minutes double, fare_amount double")
     got = money.fare_regression_model(df).first()
     assert got["rows"] == 10 and got["per_mile"] is None and got["intercept"] is None
+
+
+def test_distinct_pairs_keep_null_ends_apart(spark):
+    t = dt.datetime(2024, 1, 1, 8)
+    rows = [(t, None, 5), (t, 5, None), (t, None, None), (t, None, None), (t, 5, 5), (t, -1, 5)]
+    df = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint")
+    row = sketches.approx_distinct_zone_pairs_daily(df).first()
+    assert (row["trips"], row["distinct_pairs_est"]) == (6, 5)
