@@ -147,15 +147,31 @@ class InvertedIndex:
 
 
 def search_block(f: pd.DataFrame) -> pd.DataFrame:
-    """Links inside one block.  A document found by an earlier one needs no search of its own."""
+    """Links that join all linked sets of one block, each joining two groups.
+
+    First every set is searched that no earlier one has found.  A link still
+    missing then has an end outside the largest group, so those are searched too.
+    """
     f = f.sort_values("id", ignore_index=True)
     sets = [np.frombuffer(h, np.uint64) for h in f["hashes"]]
-    index, ids, done, links = InvertedIndex(sets), f["id"].to_numpy(), np.zeros(len(f), bool), []
-    for i, s in enumerate(sets):
-        if not done[i]:
-            hits = index.search(s)
-            done[hits] = True
-            links += [(ids[i], ids[j]) for j in hits if j != i]
+    index, ids, links = InvertedIndex(sets), f["id"].to_numpy(), []
+    _, group = np.unique(f["component"].to_numpy(), return_inverse=True)
+    searched, found = np.zeros(len(f), bool), np.zeros(len(f), bool)
+
+    def search(i: int) -> None:
+        hits = index.search(sets[i])
+        searched[i] = found[hits] = True
+        others, first = np.unique(group[hits], return_index=True)
+        links.extend((ids[i], ids[hits[k]]) for k, g in zip(first, others) if g != group[i])
+        group[np.isin(group, others)] = group[i]
+
+    for i in range(len(f)):
+        if not found[i]:
+            search(i)
+    inside = np.flatnonzero(group == np.bincount(group).argmax())[0]
+    for i in range(len(f)):
+        if not searched[i] and group[i] != group[inside]:
+            search(i)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -169,19 +185,21 @@ def search_blocks(sets: DataFrame, turn: int) -> DataFrame:
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             low = [mixed(np.frombuffer(h, np.uint64) ^ mixed(np.array([turn + 1], np.uint64))).min() for h in f["hashes"]]
-            yield f[["id", "n", "hashes"]].assign(block=np.array(low, np.uint64).astype(np.int64))
+            yield f.assign(block=np.array(low, np.uint64).astype(np.int64))
 
-    keyed = sets.mapInPandas(blocks, "id long, n long, hashes binary, block long")
+    keyed = sets.mapInPandas(blocks, "id long, n long, component long, hashes binary, block long")
     sizes = keyed.groupBy("block").agg(F.count("*").alias("docs"), F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     dealt = keyed.join(sizes.where("docs > 1"), "block").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), F.col("parts")))
     return dealt.groupBy("block", "part").applyInPandas(search_block, "a long, b long")
 
 
-def search_rest(sets: DataFrame) -> DataFrame:
-    """All links between the given sets of different components.
+def search_families(sets: DataFrame) -> DataFrame:
+    """All links still missing between the given sets.
 
     Orders every set's shingles by rarity; two sets that link have one in common
-    among the first n - T + 1 of each.  Such pairs are then compared in full.
+    among the first n - T + 1 of each.  Sets connected by such shingles are a
+    family and searched together.  A family of more than BLOCK_SHINGLES is cut
+    into parts, and every two parts are a block.
     """
 
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,24 +207,17 @@ def search_rest(sets: DataFrame) -> DataFrame:
             yield f[["id", "component", "n"]].loc[f.index.repeat(f["n"])].assign(token=np.frombuffer(b"".join(f["hashes"]), np.int64))
 
     tokens = sets.mapInPandas(listed, "id long, component long, n long, token long")
-    spread = tokens.groupBy("token").agg(F.count("*").alias("df"), (F.min("component") != F.max("component")).alias("between"))
+    spread = tokens.groupBy("token").agg(F.count("*").alias("df"), (F.min("component") != F.max("component")).alias("between"), F.min("id").alias("hub"))
     ranked = tokens.join(spread, "token").withColumn("rank", F.row_number().over(W.partitionBy("id").orderBy("df", "token")))
-    short = ranked.where(F.col("between") & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SHARE / WHOLE) + 1)).select("token", "id", "component", "n")
-    a, b = short.alias("a"), short.alias("b")
-    near = (F.col("a.component") < F.col("b.component")) & (WHOLE * F.least("a.n", "b.n") >= SHARE * F.greatest("a.n", "b.n"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            keep = []
-            for x, y in zip(f["x"], f["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(WHOLE * common >= SHARE * (len(x) + len(y) - common))
-            yield f.loc[keep, ["a", "b"]]
-
-    of = lambda side, name: sets.select(F.col("id").alias(side), F.col("hashes").alias(name))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").mapInPandas(compare, "a long, b long")
+    short = ranked.where(F.col("between") & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SHARE / WHOLE) + 1))
+    # The hub has the shingle too, if not always among its first: that only widens a family.
+    family = connected_components(short.select(F.col("id").alias("a"), F.col("hub").alias("b"))).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    joined = reliable_checkpoint(sets.join(family, "id"))
+    sizes = joined.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = joined.join(sizes, "family").withColumn("own", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    block = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    return dealt.select("family", *block, "id", "component", "hashes").groupBy("family", "i", "j").applyInPandas(search_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -250,8 +261,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = connected_components(links)
     left, turn = sets.count(), 0
     while left:
-        before, final = left, turn > 1 and left > last_left // 2
-        found = search_rest(sets) if final else search_blocks(sets, turn)
+        before, final = left, turn > 0 and left > last_left // 2
+        found = search_families(sets) if final else search_blocks(sets, turn)
         links = links.union(reliable_checkpoint(found))
         members = reliable_checkpoint(connected_components(links))
         if final:
