@@ -29,6 +29,8 @@ from meterlake.sources.tables import read_table
 SHARE, WHOLE = 4, 5
 # Shingles searched together in one task; larger blocks are divided.
 BLOCK_SHINGLES = 2_000_000
+# Groups of documents whose counts are added up together.
+SPREAD = 256
 
 
 def needed(size: int) -> int:
@@ -94,13 +96,27 @@ def count_shared(f: pd.DataFrame) -> pd.DataFrame:
     several = np.minimum.reduceat(says, starts) != np.maximum.reduceat(says, starts)
     shared = np.repeat(several, np.diff(np.append(starts, len(tokens))))
     found = np.bincount(holder[shared], minlength=len(owners))
-    return pd.DataFrame({"owner": owners[found > 0], "shared": found[found > 0]})
+    return packed_counts(owners[found > 0], found[found > 0])
 
 
-def open_owners(rows: DataFrame) -> DataFrame:
-    """Owners that have enough shared shingles to link with another label; ``rows`` are :func:`postings`."""
-    counts = rows.groupBy("range").applyInPandas(count_shared, "owner long, shared long")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+def packed_counts(owners: np.ndarray, shared: np.ndarray) -> pd.DataFrame:
+    """Counts packed into one row for each of SPREAD groups of owners."""
+    group = (owners % SPREAD).astype(np.int32)
+    rows = [(g, owners[group == g].tobytes(), shared[group == g].astype(np.int64).tobytes()) for g in np.unique(group)]
+    return pd.DataFrame(rows, columns=["part", "owners", "shared"])
+
+
+def add_up(f: pd.DataFrame) -> pd.DataFrame:
+    """The counts of each owner over all hash ranges."""
+    owners, shared = (np.frombuffer(b"".join(f[c]), np.int64) for c in ("owners", "shared"))
+    names, at = np.unique(owners, return_inverse=True)
+    return pd.DataFrame({"owner": names, "shared": np.bincount(at, weights=shared).astype(np.int64)})
+
+
+def shared_shingles(rows: DataFrame) -> DataFrame:
+    """How many shingles each owner has in common with any other label; ``rows`` are :func:`postings`."""
+    counts = rows.groupBy("range").applyInPandas(count_shared, "part int, owners binary, shared binary")
+    return counts.groupBy("part").applyInPandas(add_up, "owner long, shared long")
 
 
 class InvertedIndex:
@@ -244,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = measured.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
     classes = reliable_checkpoint(classes)
     enough = F.col("shared") * WHOLE >= F.col("n") * SHARE
-    shared = open_owners(texts.where("doc_id is not null").mapInPandas(all_postings, packed))
+    shared = shared_shingles(texts.where("doc_id is not null").mapInPandas(all_postings, packed))
     candidates = reliable_checkpoint(classes.join(shared.withColumnRenamed("owner", "key"), "key").where(enough).select("id", "key", "n"))
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -273,7 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for f in frames:
                 yield postings(f["id"].to_numpy(), f["component"].to_numpy(), [np.frombuffer(h, np.uint64) for h in f["hashes"]], ranges)
 
-        still = open_owners(named.mapInPandas(again, packed)).withColumnRenamed("owner", "id")
+        still = shared_shingles(named.mapInPandas(again, packed)).withColumnRenamed("owner", "id")
         sets = reliable_checkpoint(named.join(still, "id").where(enough).select("id", "n", "component", "hashes"))
         last_left, left, turn = before, sets.count(), turn + 1
 
