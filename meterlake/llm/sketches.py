@@ -92,9 +92,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    # Sketch each text once, before neighbours meet.
-    sketched = texts.withColumn("text", F.struct("text", sketch(F.col("text")).alias("sketch")))
-    pairs = with_next(sketched).select("doc_id", F.col("text.text").alias("text"), F.col("text.sketch").alias("own"), F.col("next_text.text").alias("next_text"), F.col("next_text.sketch").alias("next"))
+    # Only texts are moved: sketching the next text again is cheaper than carrying its sketch.
+    pairs = with_next(texts).withColumn("own", sketch(F.col("text"))).withColumn("next", sketch(F.coalesce("next_text", F.lit(""))))
     own, new = F.col("own"), F.col("new")
     return (
         pairs.withColumn("edited", edited)
