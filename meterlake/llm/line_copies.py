@@ -49,11 +49,11 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     compared pair by pair.
     """
     sized = lines.select("key", "first", F.size("tokens").alias("n"), "tokens")
-    tokens = sized.select("key", "first", "n", F.explode("tokens").alias("token"))
+    tokens = sized.select("key", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df"))
-    order = W.partitionBy("key").orderBy("df", "token")
-    ranked = tokens.join(counts, "token").withColumn("at", F.row_number().over(order))
-    short = ranked.where((F.col("df") > 1) & (F.col("at") <= prefix_size(F.col("n"))))
+    line = W.partitionBy("key")
+    ranked = tokens.join(counts, "token").withColumn("at", F.row_number().over(line.orderBy("df", "token"))).withColumn("n", F.count("*").over(line))
+    short = ranked.where((F.col("df") > 1) & (F.col("at") <= prefix_size(F.col("n")))).select("token", "key", "n", "at").join(sized.select("key", "first"), "key")
     lists = reliable_checkpoint(
         short.select("token", "key", "n", "at", F.row_number().over(W.partitionBy("token").orderBy("first", "key")).alias("rank")), persist=False
     )
