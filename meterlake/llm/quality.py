@@ -52,7 +52,7 @@ def train(found: list[np.ndarray], bad: np.ndarray) -> tuple[np.ndarray, np.ndar
     log-likelihood ratio of their presence), which keeps rare words out.
     """
     if not len(bad) or bad.all() or not bad.any():
-        rate = (bad.sum() + 0.5) / (len(bad) + 1)
+        rate = (bad.sum() + 0.5) / (len(bad) + 2)
         return np.empty(0, np.int32), np.empty(0), math.log(rate / (1 - rate))
     ids = np.concatenate(found)
     doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
