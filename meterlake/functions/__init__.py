@@ -7,10 +7,12 @@ from meterlake.functions.columns import (
     day_type,
     duration_minutes,
     epoch_seconds,
+    exact_seconds,
     exact_sum,
     file_name_month,
     file_name_year,
     mean_half_away,
+    mean_minutes_half_away,
     ratio_half_away,
     round_half_away,
     safe_ratio,
@@ -22,8 +24,10 @@ from meterlake.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 __all__ = [
     "DEFAULT_BROADCAST_ROWS",
     "EXACT_DECIMAL",
+    "exact_seconds",
     "exact_sum",
     "mean_half_away",
+    "mean_minutes_half_away",
     "ratio_half_away",
     "sum_half_away",
     "base_name",

@@ -127,6 +127,19 @@ def mean_half_away(c: Column | str, places: int = 2) -> Column:
     return ratio_half_away(exact_sum(column), F.count(column), places)
 
 
+def exact_seconds(minutes: Column | str) -> Column:
+    """Sum of durations given in minutes, as whole seconds.
+
+    Durations are whole seconds, which minutes in decimals would cut off.
+    """
+    return F.sum(F.round(col_or_name(minutes) * 60).cast("bigint")).cast("decimal(20,0)")
+
+
+def mean_minutes_half_away(minutes: Column | str, places: int = 2) -> Column:
+    """Aggregate: exact mean of durations in minutes, rounded half away from zero."""
+    return ratio_half_away(exact_seconds(minutes), F.count(col_or_name(minutes)) * 60, places)
+
+
 def sum_half_away(c: Column | str, places: int = 2) -> Column:
     """Aggregate: exact sum rounded half away from zero, as a double."""
     return F.round(exact_sum(c), places).cast("double")

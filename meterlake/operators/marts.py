@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlake.config import MART_RULES, PICKUP, MartRules
 from meterlake.operators import quality
-from meterlake.functions import day_of_week_sunday0, day_type, exact_sum, mean_half_away, ratio_half_away, sum_half_away
+from meterlake.functions import day_of_week_sunday0, day_type, exact_seconds, exact_sum, mean_half_away, mean_minutes_half_away, ratio_half_away, sum_half_away
 
 
 def avg2(name: str) -> Column:
@@ -35,7 +35,7 @@ def daily_trip_summary(staged: DataFrame, rules: MartRules = MART_RULES) -> Data
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
             avg2("trip_distance").alias("avg_distance"),
-            avg2("trip_duration_minutes").alias("avg_duration_minutes"),
+            mean_minutes_half_away("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
             avg2("avg_speed_mph").alias("avg_speed"),
             F.count_if(speed > F.lit(rules.high_speed_mph)).alias("high_speed_trips"),
@@ -60,7 +60,7 @@ def hourly_trip_patterns(staged: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
             avg2("trip_distance").alias("avg_distance"),
-            avg2("trip_duration_minutes").alias("avg_duration_minutes"),
+            mean_minutes_half_away("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
         )
         .select(
@@ -83,11 +83,11 @@ def monthly_summary(staged: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
             avg2("trip_distance").alias("avg_distance"),
-            avg2("trip_duration_minutes").alias("avg_duration_minutes"),
+            mean_minutes_half_away("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
             avg2("avg_speed_mph").alias("avg_speed_mph"),
             sum_half_away("trip_distance", 2).alias("total_miles_traveled"),
-            ratio_half_away(exact_sum("trip_duration_minutes"), F.lit(60), 2).alias("total_hours"),
+            ratio_half_away(exact_seconds("trip_duration_minutes"), F.lit(3600), 2).alias("total_hours"),
         )
         .orderBy("year", "month")
     )
@@ -130,7 +130,7 @@ def mart_groups(staged: DataFrame) -> DataFrame:
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n"),
         exact_sum(dist).alias("s_distance"),
-        exact_sum(dur).alias("s_duration"),
+        exact_seconds(dur).alias("s_duration"),
         exact_sum("passenger_count").alias("s_passengers"),
         exact_sum(speed).alias("s_speed"),
         F.count(dist).alias("c_distance"),
@@ -163,7 +163,7 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
         "trip_date",
         F.col("n").alias("total_trips"),
         r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
+        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
         r2("passengers").alias("avg_passengers"),
         r2("speed").alias("avg_speed"),
         "high_speed_trips",
@@ -179,7 +179,7 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
         day_type("day_of_week").alias("day_type"),
         F.col("n").alias("trip_count"),
         r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
+        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
         r2("passengers").alias("avg_passengers"),
     ).orderBy("pickup_hour", "day_of_week")
     monthly = groups.where(F.col("_gid") == _gid({"year", "month"})).select(
@@ -187,11 +187,11 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
         F.col("month").cast("int").alias("month"),
         F.col("n").alias("total_trips"),
         r2("distance").alias("avg_distance"),
-        r2("duration").alias("avg_duration_minutes"),
+        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
         r2("passengers").alias("avg_passengers"),
         r2("speed").alias("avg_speed_mph"),
         F.round(F.col("s_distance"), 2).cast("double").alias("total_miles_traveled"),
-        ratio_half_away(F.col("s_duration"), F.lit(60), 2).alias("total_hours"),
+        ratio_half_away(F.col("s_duration"), F.lit(3600), 2).alias("total_hours"),
     ).orderBy("year", "month")
     return {"daily_trip_summary": daily, "hourly_trip_patterns": hourly, "monthly_summary": monthly}
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
-from meterlake.functions import mean_half_away, round_half_away, sum_half_away
+from meterlake.functions import mean_half_away, mean_minutes_half_away, round_half_away, sum_half_away
 
 
 def key_metrics(staged: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def key_metrics(staged: DataFrame) -> DataFrame:
     return staged.agg(
         F.count(F.lit(1)).alias("total_trips"),
         mean_half_away("trip_distance").alias("avg_distance"),
-        mean_half_away("trip_duration_minutes").alias("avg_duration"),
+        mean_minutes_half_away("trip_duration_minutes").alias("avg_duration"),
         F.min(PICKUP).alias("earliest_trip"),
         F.max(PICKUP).alias("latest_trip"),
     )

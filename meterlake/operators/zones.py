@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.config import PICKUP
-from meterlake.functions import broadcast_if_small, mean_half_away, safe_ratio, sum_half_away
+from meterlake.functions import broadcast_if_small, mean_half_away, mean_minutes_half_away, safe_ratio, sum_half_away
 from meterlake.session import reliable_checkpoint
 
 ZONE_ROWS_LIMIT = 100_000  # the zone dimension is broadcast only below this size
@@ -90,7 +90,7 @@ def zone_pair_flows(processed: DataFrame) -> DataFrame:
         processed.groupBy("pulocationid", "dolocationid")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            mean_half_away("trip_duration_minutes").alias("avg_duration"),
+            mean_minutes_half_away("trip_duration_minutes").alias("avg_duration"),
             mean_half_away("fare_amount").alias("avg_fare"),
         )
         .orderBy(F.col("pulocationid").asc_nulls_last(), F.col("dolocationid").asc_nulls_last())

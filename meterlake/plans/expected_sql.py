@@ -19,6 +19,11 @@ def mean2(expr: str, places: int = 2) -> str:
     return ratio_sql(f"SUM(({expr})::DECIMAL(20, 6))", f"COUNT({expr})", places)
 
 
+def mean_minutes2(expr: str) -> str:
+    """Exact mean of a duration in minutes, from whole seconds."""
+    return ratio_sql(f"SUM(CAST(ROUND({expr} * 60) AS HUGEINT))", f"(60 * COUNT({expr}))")
+
+
 def ratio_sql(total: str, count: str, places: int = 2) -> str:
     """``total / count`` rounded half away from zero, exactly; ``total`` a decimal of scale <= 6."""
     k = 10**places
@@ -116,7 +121,7 @@ daily AS (
     SELECT CAST(date_trunc('day', tpep_pickup_datetime) AS DATE) AS trip_date,
            CAST(COUNT(*) AS BIGINT) AS total_trips,
            {mean2("trip_distance")} AS avg_distance,
-           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean_minutes2("trip_duration_minutes")} AS avg_duration_minutes,
            {mean2("passenger_count")} AS avg_passengers,
            {mean2("avg_speed_mph")} AS avg_speed,
            CAST(COUNT(*) FILTER (WHERE avg_speed_mph > 30) AS BIGINT) AS high_speed_trips,
@@ -134,7 +139,7 @@ hourly AS (
            CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
            CAST(COUNT(*) AS BIGINT) AS trip_count,
            {mean2("trip_distance")} AS avg_distance,
-           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean_minutes2("trip_duration_minutes")} AS avg_duration_minutes,
            {mean2("passenger_count")} AS avg_passengers
     FROM staged
     GROUP BY 1, 2, 3
@@ -143,11 +148,11 @@ monthly AS (
     SELECT year, month,
            CAST(COUNT(*) AS BIGINT) AS total_trips,
            {mean2("trip_distance")} AS avg_distance,
-           {mean2("trip_duration_minutes")} AS avg_duration_minutes,
+           {mean_minutes2("trip_duration_minutes")} AS avg_duration_minutes,
            {mean2("passenger_count")} AS avg_passengers,
            {mean2("avg_speed_mph")} AS avg_speed_mph,
            {sum2("trip_distance")} AS total_miles_traveled,
-           {ratio_sql("SUM(trip_duration_minutes::DECIMAL(20, 6))", "60")} AS total_hours
+           {ratio_sql("SUM(CAST(ROUND(trip_duration_minutes * 60) AS HUGEINT))", "3600")} AS total_hours
     FROM staged
     GROUP BY 1, 2
 )
@@ -282,7 +287,7 @@ DEDUPE_TRIPS_SQL = _q("SELECT DISTINCT * FROM processed")
 
 KEY_METRICS_SQL = _q(
     f"SELECT CAST(COUNT(*) AS BIGINT) AS total_trips, {mean2("trip_distance")} AS avg_distance, "
-    f"{mean2("trip_duration_minutes")} AS avg_duration, MIN(tpep_pickup_datetime) AS earliest_trip, "
+    f"{mean_minutes2("trip_duration_minutes")} AS avg_duration, MIN(tpep_pickup_datetime) AS earliest_trip, "
     "MAX(tpep_pickup_datetime) AS latest_trip FROM staged"
 )
 
@@ -523,7 +528,7 @@ FROM h ORDER BY pulocationid, pickup_hour
 
 ZONE_PAIR_FLOWS_SQL = _q(
     "SELECT pulocationid, dolocationid, CAST(COUNT(*) AS BIGINT) AS trips, "
-    f"{mean2("trip_duration_minutes")} AS avg_duration, {mean2("fare_amount")} AS avg_fare "
+    f"{mean_minutes2("trip_duration_minutes")} AS avg_duration, {mean2("fare_amount")} AS avg_fare "
     "FROM processed GROUP BY 1, 2 ORDER BY 1, 2"
 )
 

@@ -82,19 +82,21 @@ def table_ddl(schema: T.StructType) -> str:
 
 
 def publish_catalog_tables(
-    spark: SparkSession, marts: Mapping[str, DataFrame], root: str, database: str | None = None
+    spark: SparkSession, marts: Mapping[str, DataFrame], root: str, database: str = "serving"
 ) -> DataFrame:
     """Drop, recreate with declared types and fill one Spark table per mart.
 
-    Tables are stored as Parquet under ``root``.  Keys are checked before the
+    They have a ``database`` of their own, apart from the marts of the same
+    names.  Tables are stored as Parquet under ``root``.  Keys are checked before the
     load, decimals and varchar limits during it (so bad data fails the load).
     Returns (table_name, row_count) of the loaded rows, in mart order.
     """
     require_keys(marts)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     counts = []
     for name, mart in marts.items():
         schema = SERVING_TABLES[name][0]
-        qualified = f"{database}.{name}" if database else name
+        qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         location = f"{root.rstrip('/')}/{name}"
         spark.sql(f"CREATE TABLE {qualified} ({table_ddl(schema)}) USING parquet LOCATION '{location}'")

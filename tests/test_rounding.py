@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlake.functions import exact_sum, mean_half_away, ratio_half_away, sum_half_away
+from meterlake.functions import exact_sum, mean_half_away, mean_minutes_half_away, ratio_half_away, sum_half_away
 
 # Values with three decimals make exact ties at two decimals common.
 values = st.integers(min_value=-200_000, max_value=200_000).map(lambda k: k / 1000)
@@ -51,3 +51,9 @@ def test_null_only_group_has_no_mean(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "g int, v double")
     row = df.groupBy("g").agg(mean_half_away("v").alias("m")).first()
     assert row["m"] is None
+
+
+def test_mean_of_whole_second_durations_is_exact(spark):
+    seconds = [300] * 9 + [303]
+    df = spark.createDataFrame([(s / 60,) for s in seconds], "minutes double")
+    assert df.agg(mean_minutes_half_away("minutes")).first()[0] == 5.01
