@@ -24,7 +24,7 @@ def propagate_labels(linked: DataFrame, capacity: list[int], rounds: int = ROUND
     """
     for turn in range(rounds):
         votes = linked.groupBy("link", "shard").count()
-        favourite = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("goal"))
+        favourite = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("goal"))
         asked = linked.join(favourite, "link")
         flows = asked.groupBy("shard", "goal").count().collect()  # at most shards x shards rows
         load = [sum(f["count"] for f in flows if f["shard"] == s) for s in range(len(capacity))]
