@@ -152,7 +152,7 @@ monthly AS (
            {mean2("passenger_count")} AS avg_passengers,
            {mean2("avg_speed_mph")} AS avg_speed_mph,
            {sum2("trip_distance")} AS total_miles_traveled,
-           {ratio_sql("SUM(CAST(ROUND(trip_duration_minutes * 60) AS HUGEINT))", "3600")} AS total_hours
+           {ratio_sql("SUM(CAST(ROUND(trip_duration_minutes * 60) AS HUGEINT))", "3600::HUGEINT")} AS total_hours
     FROM staged
     GROUP BY 1, 2
 )

@@ -152,7 +152,7 @@ def test_publish_serving_tables_declares_types(spark, lake, tmp_path):
     counts = jobs.publish_serving_tables(spark, marts, str(tmp_path / "serving")).collect()
     assert [r["table_name"] for r in counts] == list(SERVING_TABLES)
     for name, (schema, _) in SERVING_TABLES.items():
-        types = dict(spark.table(name).dtypes)
+        types = dict(spark.table(f"serving.{name}").dtypes)
         for field in schema.fields:
             want = "string" if field.dataType.typeName() == "varchar" else field.dataType.simpleString()
             assert types[field.name] in (want, field.dataType.simpleString()), (name, field.name)
