@@ -98,6 +98,9 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def reliable_checkpoint(df: DataFrame, persist: bool = True) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
 
@@ -107,13 +110,21 @@ def reliable_checkpoint(df: DataFrame, persist: bool = True) -> DataFrame:
     are kept while the checkpoint is written, so the plan behind them runs
     once, not once to count and again to write; a plan that ends in a
     shuffle can skip it, since the rewrite then rereads the shuffle output.
-    Meant for small results (grouped rows, file lists, iteration state).
+    The shuffle files behind the written rows are deleted as soon as they are
+    not needed, so that a job of many steps does not keep all of them on disk.
     """
-    checkpoint_root(df.sparkSession)
-    if not persist:
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return persisted.checkpoint(eager=True)
+        rows = df.select("*")  # the setting holds for plans made under it
+        if not persist:
+            return rows.checkpoint(eager=True)
+        persisted = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return persisted.checkpoint(eager=True)
+        finally:
+            persisted.unpersist()
     finally:
-        persisted.unpersist()
+        spark.conf.set(SHUFFLE_CLEANUP, before)
