@@ -13,6 +13,12 @@ from meterlake.sources.tables import read_table
 
 # Similarity 4/5 in whole numbers, so that no rounding decides.
 SHARE, WHOLE = 4, 5
+# Tokens looked at beyond the shortest prefix: more of them leave fewer lines to compare.
+MORE = 2
+# Largest number of line keys sent to every executor.
+BROADCAST_KEYS = 1_000_000
+# How much longer each searched run of a token's lines is than all before it.
+RUN = 4
 
 
 def prefix_size(n: Column) -> Column:
@@ -21,16 +27,11 @@ def prefix_size(n: Column) -> Column:
 
 
 def lowest(tokens: Column) -> Column:
-    """Number of distinct tokens, and as many of the smallest as :func:`prefix_size` asks for."""
+    """The smallest distinct tokens: as many as :func:`prefix_size` asks for, and MORE.
 
-    def cut(every: Column) -> Column:
-        size = prefix_size(F.size(every))
-        # Sorting a bit more than the lowest fifth is cheaper than sorting all.
-        some = F.filter(every, lambda h: h < -(1 << 62))
-        few = let(some, lambda s: F.when(F.size(s) >= size, F.array_sort(s)).otherwise(F.array_sort(every)))
-        return F.struct(F.size(every).alias("n"), F.slice(few, F.lit(1), size.cast("int")).alias("tokens"))
-
-    return let(F.array_distinct(tokens), cut)
+    Two similar lines have MORE + 1 common tokens among them, or all of the shorter list.
+    """
+    return let(tokens, lambda t: F.slice(F.sort_array(F.array_distinct(t)), F.lit(1), prefix_size(F.size(t)).cast("int") + MORE))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -44,25 +45,28 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     Tokens are ordered by rarity; a line is compared with earlier lines that have
     one of its first tokens and pass the length and positional filters.  The lists
-    of lines per token are searched from their start, in runs of doubling length,
+    of lines per token are searched from their start, in runs that grow RUN times,
     and a line leaves with its first match, so groups of many alike lines are not
     compared pair by pair.
     """
     sized = lines.select("key", "first", F.size("tokens").alias("n"), "tokens")
     tokens = sized.select("key", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("df"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     line = W.partitionBy("key")
-    ranked = tokens.join(counts, "token").withColumn("at", F.row_number().over(line.orderBy("df", "token"))).withColumn("n", F.count("*").over(line))
-    short = ranked.where((F.col("df") > 1) & (F.col("at") <= prefix_size(F.col("n")))).select("token", "key", "n", "at").join(sized.select("key", "first"), "key")
-    lists = reliable_checkpoint(
-        short.select("token", "key", "n", "at", F.row_number().over(W.partitionBy("token").orderBy("first", "key")).alias("rank")), persist=False
-    )
+    ranked = tokens.join(counts, "token").withColumn("at", F.row_number().over(line.orderBy("df", "token"))).withColumn("shared", F.count("*").over(line))
+    # Tokens of one line alone are the rarest: they stand first and meet nobody.
+    placed = ranked.join(sized.select("key", "first", "n"), "key").withColumn("at", F.col("at") + F.col("n") - F.col("shared"))
+    open_lines = reliable_checkpoint(placed.where(WHOLE * F.col("shared") >= SHARE * F.col("n")).select("token", "key", "first", "n", "at"), persist=False)
+    sets = reliable_checkpoint(open_lines.groupBy("key").agg(F.first("n").alias("n"), F.collect_list("token").alias("tokens")), persist=False)
+    order = W.partitionBy("token").orderBy("first", "key")
+    short = open_lines.where(F.col("at") <= prefix_size(F.col("n")))
+    lists = reliable_checkpoint(short.select("token", "key", "n", "at", F.row_number().over(order).alias("rank")), persist=False)
     longest = lists.agg(F.max("rank")).first()[0] or 0
 
     found, start = None, 1
     open_lists = lists
     while start < longest:
-        x, y = open_lists.alias("x"), lists.where(F.col("rank").between(start, 2 * start - 1)).alias("y")
+        x, y = open_lists.alias("x"), lists.where(F.col("rank").between(start, RUN * start - 1)).alias("y")
         fits = WHOLE * F.least("x.n", "y.n") >= SHARE * F.greatest("x.n", "y.n")
         met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank")) & fits)
         pairs = met.groupBy(F.col("x.key").alias("key"), F.col("y.key").alias("match")).agg(
@@ -71,13 +75,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         # From the first common token on, no more can be common than either line has left.
         most = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("match_at")) + 1
         pairs = pairs.where(most * (WHOLE + SHARE) >= SHARE * (F.col("n") + F.col("m"))).select("key", "match")
-        mine, other = (sized.select(F.col("key").alias(k), F.col("tokens").alias(t)) for k, t in (("key", "mine"), ("match", "other")))
+        mine = sets.select("key", F.col("n").alias("n"), F.col("tokens").alias("mine"))
+        other = sets.select(F.col("key").alias("match"), F.col("n").alias("m"), F.col("tokens").alias("other"))
         common = F.size(F.array_intersect("mine", "other"))
-        compared = pairs.join(mine, "key").join(other, "match").select("key", "match", common.alias("c"), (F.size("mine") + F.size("other") - common).alias("u"))
+        compared = pairs.join(mine, "key").join(other, "match").select("key", "match", common.alias("c"), (F.col("n") + F.col("m") - common).alias("u"))
         matched = compared.where(WHOLE * F.col("c") >= SHARE * F.col("u")).groupBy("key").agg(F.max_by(F.struct("match", (F.col("c") / F.col("u")).alias("similarity")), F.col("c") / F.col("u")).alias("best"))
         matched = reliable_checkpoint(matched.select("key", "best.match", "best.similarity"))
         found = matched if found is None else found.unionByName(matched)
-        start *= 2
+        start *= RUN
         open_lists = reliable_checkpoint(open_lists.where(F.col("rank") > start).join(matched, "key", "left_anti"), persist=False)
         if open_lists.isEmpty():
             break
@@ -98,15 +103,17 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = lines_of(docs)
     place = F.struct("doc_id", "line_no")
-    sketched = lines.select("key", place.alias("place"), lowest(hashed_shingles(words(F.col("line")))).alias("low"))
-    distinct = reliable_checkpoint(sketched.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("low").alias("low")), persist=False)
-
-    # Only lines with a low token in common can be similar.
-    low = distinct.select("key", F.explode("low.tokens").alias("token"))
-    shared = low.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1")
-    near = low.join(broadcast_if_small(reliable_checkpoint(shared.select("token"))), "token", "left_semi").select("key").distinct()
-    wanted = reliable_checkpoint(distinct.select("key", "first").join(near, "key"))
-    texts = lines.withColumn("place", place).join(broadcast_if_small(wanted), "key").where("place = first").select("key", "first", "line")
+    sketched = lines.select("key", lowest(hashed_shingles(words(F.col("line")))).alias("low"))
+    distinct = reliable_checkpoint(lines.select("key", place.alias("place")).groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")), persist=False)
+
+    # Only lines with enough low tokens in common can be similar.
+    low = sketched.groupBy("key").agg(F.first("low").alias("low")).select("key", F.size("low").alias("n"), F.explode("low").alias("token"))
+    shared = low.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1").select("token")
+    met = low.join(shared, "token", "left_semi").groupBy("key").agg(F.count("*").alias("met"), F.first("n").alias("n"))
+    near = met.where(F.col("met") >= F.least(F.lit(MORE + 1), F.col("n"))).select("key")
+    wanted = distinct.select("key", "first").join(reliable_checkpoint(near, persist=False), "key")
+    wanted = reliable_checkpoint(wanted, persist=False)
+    texts = lines.join(broadcast_if_small(wanted, BROADCAST_KEYS), "key").where(place == F.col("first")).select("key", "first", "line")
     tokens = F.array_distinct(hashed_shingles(words(F.col("line"))))
     whole = reliable_checkpoint(texts.select("key", "first", tokens.alias("tokens")).dropDuplicates(["key"]), persist=False)
 
