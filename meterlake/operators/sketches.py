@@ -131,18 +131,33 @@ def approx_top_pickup_zones(processed: DataFrame, share: tuple[int, int] = HEAVY
     )
 
 
-def sample_trips(processed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with probability ``fraction``."""
+def drawn(df: DataFrame, fraction: float, seed: int, row_id: Sequence[str] = ()) -> Column:
+    """Whether a row is in the sample: a hash of ``row_id`` and the seed decides, not the row's partition.
+
+    Without ``row_id`` the whole row is hashed, and exact repeats are drawn together.
+    """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
-    return processed if fraction == 1.0 else processed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 40
+    return F.pmod(F.xxhash64(*(row_id or df.columns), F.lit(seed)), F.lit(steps)) < F.lit(round(fraction * steps))
+
 
+def sample_trips(processed: DataFrame, fraction: float = 0.01, seed: int = 42, row_id: Sequence[str] = ()) -> DataFrame:
+    """A reproducible Bernoulli sample: each row kept with probability ``fraction``.
+
+    The same seed draws the same rows whatever the splits and the number of
+    cores (see :func:`drawn`).  The ``row_id`` columns are left out of the result.
+    """
+    return processed.where(drawn(processed, fraction, seed, row_id)).drop(*row_id)
 
-def approx_trip_sample_stats(processed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+
+def approx_trip_sample_stats(
+    processed: DataFrame, fraction: float = 0.01, seed: int = 42, row_id: Sequence[str] = ()
+) -> DataFrame:
     """Monthly trip count and mean fare estimated from a Bernoulli sample of the trips.
 
     Each row is drawn into the sample independently with probability
-    ``fraction`` (a seeded draw per row, as ``DataFrame.sample`` does), and one
+    ``fraction`` (see :func:`drawn`), and one
     aggregate per month keeps only the drawn rows' count and fares:
     est_trips = drawn rows / fraction, est_mean_fare = mean fare of the drawn
     rows.  Sampling in Spark reads every row anyway, so drawing inside the
@@ -152,12 +167,10 @@ def approx_trip_sample_stats(processed: DataFrame, fraction: float = 0.01, seed:
     The monthly aggregate (one row per month) is checkpointed, so pooling the
     sample mean reads it, not the trips, a second time.
     """
-    if not 0.0 < fraction <= 1.0:
-        raise ValueError("fraction must lie in (0, 1]")
-    drawn = processed.select("year", "month", "fare_amount", (F.rand(seed) < F.lit(fraction)).alias("_drawn"))
+    draws = processed.select("year", "month", "fare_amount", drawn(processed, fraction, seed, row_id).alias("_drawn"))
     fare = F.when(F.col("_drawn"), F.col("fare_amount"))
     monthly = reliable_checkpoint(
-        drawn.groupBy("year", "month").agg(
+        draws.groupBy("year", "month").agg(
             F.count_if(F.col("_drawn")).alias("_k"),
             F.sum(fare).alias("_fare_sum"),
             F.count(fare).alias("_fare_n"),

@@ -141,7 +141,8 @@ def zone_flow_rank(
     iteration's scores are written with a reliable checkpoint, which cuts the
     lineage so a lost executor recomputes one iteration, not all of them.
     Only two scalars per iteration (the sinks' mass and the largest change)
-    come back to the driver.
+    come back to the driver.  Scores that have not settled within
+    ``max_iterations`` are an error.
     """
     spark = processed.sparkSession
     trips = processed.select("pulocationid", "dolocationid")
@@ -191,6 +192,8 @@ def zone_flow_rank(
         ranks, sink_mass = new, stats["mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"zone scores still change by {stats['delta']:g} after {max_iterations} iterations")
     return ranks.select(F.col("id").cast("bigint").alias("location_id"), F.col("s").alias("score")).orderBy(
         "location_id"
     )

@@ -18,14 +18,14 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.config import MART_NAMES, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
-from meterlake.functions import broadcast_if_small
+from meterlake.config import MART_NAMES, PICKUP, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
 from meterlake.operators import cleaning, marts, quality
 from meterlake.session import reliable_checkpoint
 from meterlake.sinks import files as sinks
@@ -251,14 +251,14 @@ def landed_name_set(spark: SparkSession, lake_listing: DataFrame, ledger: str |
     if ledger is not None:
         recorded = _read_ledger(spark, ledger)
         if recorded is not None:
-            names = names.unionByName(recorded.select(F.col("file_name").alias("landed_name"))).distinct()
+            names = names.unionByName(recorded.where("file_name is not null").select(F.col("file_name").alias("landed_name"))).distinct()
     return names
 
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     """The ledger of landed names, or None before anything was landed."""
     try:
-        return spark.read.parquet(ledger)
+        return spark.read.schema("file_name string, landed_at timestamp, first_year int, last_year int").parquet(ledger)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -355,37 +355,62 @@ def refresh_changed_months(
 
     New files are discovered files not yet landed (by base name, in the lake
     listing or the ledger).  The affected partitions are the months of their
-    kept rows; those partitions are rebuilt from every discovered file (a
-    late row of an old file keeps its place) and written with dynamic
-    partition overwrite.  New file names can also widen the year window; the
-    previous run's window follows from the names of the files already landed,
-    so the months of years the widened window newly admits count as affected
-    too.  The new names are then recorded in ``ledger``.  The affected-month
-    list is bounded by the year window times twelve, so it is broadcast to
-    filter the rebuild without a shuffle.
+    kept rows, found by reading the new files alone.  New file names or a new
+    ``as_of_year`` can also move the year window: the previous run's window is
+    recorded in ``ledger`` (before the first refresh it follows from the landed
+    names), and every month of a newly admitted year is affected too.
+
+    Affected months are rebuilt from every discovered file (a late row of an
+    old file keeps its place); their pickup ranges are pushed into the scan.
+    Partitions of years outside the window are emptied.  New files with rows
+    are then recorded in ``ledger``; unreadable ones stay pending.
     """
     discovered = discovery.discover_files(listing, raw_folder)
     names, n_files, window = discovery.discovered_names(discovered, as_of_year)
     if n_files == 0:
         raise discovery.NoInputFiles("no raw .parquet files were discovered")
+    recorded = _read_ledger(spark, ledger)
+    runs = recorded.where("first_year is not null") if recorded is not None else None
+    last_run = runs.orderBy(F.col("landed_at").desc()).first() if runs is not None else None
     landed = landed_name_set(spark, lake_listing, ledger)
-    new_files = inventory.pending_files(discovered, landed)
     old_files = discovered.join(landed, F.col("file_name") == F.col("landed_name"), "left_semi")
-    n_old, (old_lo, old_hi) = discovery.summarize(old_files, as_of_year)
-    trips = evolving.restrict_to_files(evolving.scan_evolving(layouts), discovered, file_count=n_files, names=names)
-    processed = cleaning.clean(trips, window, rules)
-    names = broadcast_if_small(new_files.select(F.col("file_name").alias("_name"), F.lit(True).alias("_new")))
-    flagged = processed.join(names, processed[SOURCE_FILE] == names["_name"], "left")
-    newly_admitted = ~F.col("year").between(old_lo, old_hi) if n_old else F.lit(True)
-    touched = flagged.where(F.col("_new").isNotNull() | newly_admitted).select("year", "month").distinct()
-    affected = [(int(r["year"]), int(r["month"])) for r in touched.orderBy("year", "month").collect()]
+    n_old, old_window = discovery.summarize(old_files, as_of_year)
+    if last_run is not None:
+        n_old, old_window = 1, (last_run["first_year"], last_run["last_year"])
+
+    new_files = reliable_checkpoint(inventory.pending_files(discovered, landed).select("file_name"))
+    new_names, n_new, _ = discovery.discovered_names(new_files, as_of_year)
+    trips = evolving.scan_evolving(layouts)
+    new_trips = evolving.restrict_to_files(trips, new_files, file_count=n_new, names=new_names)
+    readable = reliable_checkpoint(new_trips.select(F.col(SOURCE_FILE).alias("file_name")).distinct())
+    touched = cleaning.clean(new_trips, window, rules).select("year", "month").distinct().collect()
+    affected = {(int(r["year"]), int(r["month"])) for r in touched}
+    lo, hi = window
+    admitted = [y for y in range(lo, hi + 1) if not n_old or not old_window[0] <= y <= old_window[1]]
+    affected |= {(y, m) for y in admitted for m in range(1, 13)}
     if affected:
-        months = F.broadcast(spark.createDataFrame(affected, "_y int, _m int"))
-        rebuild = processed.join(months, (processed["year"] == months["_y"]) & (processed["month"] == months["_m"]), "left_semi")
-        sinks.replace_partitions(rebuild, output)
-    new_files.select("file_name").withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-    log.info("refreshed %d partitions: %s", len(affected), affected)
-    return affected
+        rows = evolving.restrict_to_files(trips, discovered, file_count=n_files, names=names)
+        sinks.replace_partitions(cleaning.clean(rows.where(in_months(affected)), window, rules), output)
+    written = lake_files.scan_partitioned(spark, output)
+    outside = written.where(~F.col("year").between(lo, hi)).select("year", "month").distinct().collect()
+    for r in outside:
+        written.drop("year", "month").limit(0).write.mode("overwrite").parquet(f"{output}/year={r['year']}/month={r['month']}")
+    # The row without a name records the run's window, also when no file is new.
+    run = spark.createDataFrame([(None, lo, hi)], "file_name string, first_year int, last_year int")
+    done = readable.unionByName(run, allowMissingColumns=True).withColumn("landed_at", F.current_timestamp())
+    done.write.mode("append").parquet(ledger)
+    log.info("refreshed %d partitions, emptied %d", len(affected), len(outside))
+    return sorted(affected)
+
+
+def in_months(months: set[tuple[int, int]]) -> Column:
+    """Whether a trip's pickup lies in one of the months, as one range for each unbroken run of them."""
+    numbers = {12 * y + m - 1 for y, m in months}
+    starts = sorted(n for n in numbers if n - 1 not in numbers)
+    ends = sorted(n + 1 for n in numbers if n + 1 not in numbers)
+    first_day = lambda n: F.lit(f"{n // 12:04d}-{n % 12 + 1:02d}-01").cast("timestamp_ntz")
+    ranges = [(F.col(PICKUP) >= first_day(a)) & (F.col(PICKUP) < first_day(b)) for a, b in zip(starts, ends)]
+    return reduce(Column.__or__, ranges)
 
 
 # --- the daily run -------------------------------------------------------------

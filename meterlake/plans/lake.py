@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators import cleaning, marts
 from meterlake.session import reliable_checkpoint
@@ -23,6 +24,8 @@ from meterlake.sources import discovery, evolving, tables
 
 DEFAULT_AS_OF_YEAR = 2024
 RAW_FOLDER = "incoming"
+# Where a trip was read: its stored file and the row's number in it.
+ROW_ID = ("_stored_file", "_stored_row")
 
 
 class TripLake:
@@ -82,6 +85,14 @@ class TripLake:
     def processed(self) -> DataFrame:
         return cleaning.clean(self.rows_read, self.window)
 
+    @cached_property
+    def processed_with_ids(self) -> DataFrame:
+        """The processed trips with ROW_ID, which tells exact repeats apart."""
+        place = dict(zip(ROW_ID, (F.col("_metadata.file_name"), F.col("_metadata.row_index"))))
+        rows = evolving.scan_evolving([df.withColumns(place) for df in tables.trip_layouts(self.spark, self.folder)])
+        read = evolving.restrict_to_files(rows, self.discovered, file_count=self.file_count, names=self.file_names)
+        return cleaning.clean(read, self.window)
+
     @cached_property
     def staged(self) -> DataFrame:
         return cleaning.stage_trips(self.processed)

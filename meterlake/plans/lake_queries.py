@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.config import DAILY_SERVING
 from meterlake.operators import audit, cleaning, money, quality, reports, sketches, zones
 from meterlake.plans import jobs
-from meterlake.plans.lake import TripLake
+from meterlake.plans.lake import ROW_ID, TripLake
 from meterlake.session import scratch_dir
 from meterlake.sinks import serving
 from meterlake.sources import discovery, evolving, inventory, lake_files, tables
@@ -112,7 +112,8 @@ def rejected_trips_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         spark, lake.listing, tables.trip_layouts(spark, folder), f"{root}/processed", lake.as_of_year,
         quarantine_output=f"{root}/quarantine",
     )
-    return spark.read.parquet(f"{root}/quarantine")
+    # With no rejected row there is no file to take the columns from.
+    return spark.read.schema(cleaning.quarantine(lake.classified).schema).parquet(f"{root}/quarantine")
 
 
 def rejection_reasons_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,12 +358,12 @@ def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_trip_sample_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trips and mean fare estimated from a 1% Bernoulli sample."""
-    return sketches.approx_trip_sample_stats(TripLake(spark, folder).processed)
+    return sketches.approx_trip_sample_stats(TripLake(spark, folder).processed_with_ids, row_id=ROW_ID)
 
 
 def sample_trips(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the processed trips."""
-    return sketches.sample_trips(TripLake(spark, folder).processed, fraction, seed)
+    return sketches.sample_trips(TripLake(spark, folder).processed_with_ids, fraction, seed, ROW_ID)
 
 
 # --- serving and lake listings ------------------------------------------------

@@ -173,24 +173,29 @@ def _footer_reader():
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         def open_input(path: str):
             if "://" in path or path.startswith("file:"):
                 uri = path if "://" in path else "file://" + path[5:]
+                uri = "s3" + uri[3:] if uri.startswith(("s3a:", "s3n:")) else uri
                 fs, inner = pafs.FileSystem.from_uri(uri)
                 return fs.open_input_file(inner)
             return pafs.LocalFileSystem().open_input_file(path)
 
         def footer(path: str):
-            try:
-                with open_input(path) as handle:
+            with open_input(path) as handle:
+                try:
                     meta = pq.ParquetFile(handle).metadata
                     schema = meta.schema.to_arrow_schema()
                     return "|".join(f"{f.name}:{f.type}" for f in schema), int(meta.num_rows), None
-            except Exception as exc:  # an unreadable file is reported, not raised
-                return None, None, f"{type(exc).__name__}: {exc}"[:500]
+                except (pa.ArrowInvalid, OSError) as exc:
+                    # A damaged footer is reported; a failed read is raised, so that the task runs again.
+                    if isinstance(exc, OSError) and "deserialize" not in str(exc):
+                        raise
+                    return None, None, f"{type(exc).__name__}: {exc}"[:500]
 
         for batch in batches:
             out = [(p, *footer(p)) for p in batch["file_path"]]
@@ -203,7 +208,8 @@ def footer_layouts(files: DataFrame, path_column: str = "file_path") -> DataFram
     """Read every file's footer on the executors: (file_path, layout, rows, error).
 
     Files are spread over tasks so that a folder of many files is inspected in
-    parallel; only footers are read, never data pages.
+    parallel; only footers are read, never data pages.  ``error`` is set for
+    files that are no valid Parquet; a file that cannot be reached fails the job.
     """
     paths = files.select(F.col(path_column).alias("file_path"))
     n = max(1, paths.sparkSession.sparkContext.defaultParallelism)

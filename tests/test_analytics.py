@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import money, sketches, zones
+from meterlake.plans import lake_queries
 from meterlake.plans.lake import TripLake
 
 
@@ -77,6 +78,24 @@ def test_sample_is_reproducible_and_sized(processed):
     assert sketches.sample_trips(processed, 1.0).count() == n
 
 
+def test_samples_do_not_depend_on_input_splits(spark, sf_tiny):
+    size = "spark.sql.files.maxPartitionBytes"
+    before, found = spark.conf.get(size), []
+    try:
+        for limit in ("128m", "32k"):
+            spark.conf.set(size, limit)
+            found.append(sorted(map(repr, lake_queries.sample_trips(spark, sf_tiny, 0.1).collect())))
+    finally:
+        spark.conf.set(size, before)
+    assert found[0] and found[0] == found[1]
+
+
+def test_unsettled_zone_scores_are_an_error(spark):
+    trips = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "pulocationid long, dolocationid long")
+    with pytest.raises(RuntimeError, match="after 2 iterations"):
+        zones.zone_flow_rank(trips, max_iterations=2)
+
+
 def test_sample_stats_within_bounds(spark, sf_tiny):
     # At 1% the months are too small to judge; check the estimator at a 30% fraction instead.
     p = TripLake(spark, sf_tiny).processed

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.plans import jobs
-from meterlake.sources import discovery, inventory, lake_files, raw_folder
+from meterlake.sources import discovery, evolving, inventory, lake_files, raw_folder
 from meterlake.sources.discovery import NoInputFiles
 
 T0 = dt.datetime(2022, 1, 5, 8, 0, 0)
@@ -165,3 +165,13 @@ def test_lake_inventory_of_a_folder(spark, source):
     assert totals["object_count"] == 8
     sizes = inventory.lake_inventory(listing).select(F.sum("size_mib")).first()[0]
     assert sizes == pytest.approx(totals["total_size_mib"])
+
+
+def test_only_damaged_files_count_as_unreadable(spark, tmp_path):
+    # Made up for the test: an empty file, a text and a Parquet frame around nonsense.
+    for name, data in (("a", b""), ("b", b"text"), ("c", b"PAR1" + b"x" * 40 + (20).to_bytes(4, "little") + b"PAR1")):
+        (tmp_path / name).write_bytes(data)
+    paths = spark.createDataFrame([(str(tmp_path / n),) for n in "abc"], "file_path string")
+    assert evolving.footer_layouts(paths).where("error is null").count() == 0
+    with pytest.raises(Exception, match="gone"):
+        evolving.footer_layouts(spark.createDataFrame([(str(tmp_path / "gone"),)], "file_path string")).collect()

@@ -190,6 +190,9 @@ def test_refresh_rebuilds_only_touched_months(spark, lake, tmp_path):
     untouched = set(before) - set(touched)
     counts = {(r["year"], r["month"]): r["n"] for r in after.groupBy("year", "month").agg(F.count("*").alias("n")).collect()}
     assert all(counts[k] == before[k] for k in untouched)
+    # Names of files without rows stay pending.
+    recorded = {r["file_name"] for r in spark.read.parquet(f"{root}/_landed").collect()} - {None}
+    assert recorded <= {r["source_file"] for r in lake.conformed_all.select("source_file").distinct().collect()}
     # A second refresh finds no new file and touches nothing.
     assert jobs.refresh_changed_months(
         spark, lake.listing, lake.table("landed_files"), layouts, out, lake.as_of_year, ledger=f"{root}/_landed"
