@@ -68,6 +68,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     while start < longest:
         x, y = open_lists.alias("x"), lists.where(F.col("rank").between(start, RUN * start - 1)).alias("y")
         fits = WHOLE * F.least("x.n", "y.n") >= SHARE * F.greatest("x.n", "y.n")
+        # Common are at most this token, those before it and those after it in either line.
+        most = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+        fits &= most * (WHOLE + SHARE) >= SHARE * (F.col("x.n") + F.col("y.n"))
         met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank")) & fits)
         pairs = met.groupBy(F.col("x.key").alias("key"), F.col("y.key").alias("match")).agg(
             F.first("x.n").alias("n"), F.first("y.n").alias("m"), F.min("x.at").alias("at"), F.min("y.at").alias("match_at")
