@@ -25,6 +25,19 @@ def test_what_all_pages_of_a_host_say_is_no_content(spark):
     assert {r.text for r in got} == {f"Story {i}\nMore {i}" for i in range(8)}
 
 
+def texts_of(spark, pages, host="a.example"):
+    rows = [(i, f"http://{host}/{i}", p) for i, p in enumerate(pages)]
+    got = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_only_pages_that_repeat_the_template_lose_it(spark):
+    page = "<body><div class=top>{1}</div><div><p>Story {0}</p></div></body>"
+    assert texts_of(spark, [page.format(i, "Our shop" if i else "Closed today") for i in range(9)]) == ["Closed today\nStory 0"] + [f"Story {i}" for i in range(1, 9)]
+    copies = ["<body><div><p>Copied</p></div></body>"] * 8 + [""] * 8
+    assert texts_of(spark, copies + [f"<body><div><p>Own {i}</p></div></body>" for i in range(3)]) == ["Copied"] * 8 + [""] * 8 + [f"Own {i}" for i in range(3)]
+
+
 def test_given_rules_and_mined_rules(spark):
     urls = ["https://A.Example.ORG/es/1", "http://example.org/en/12?x", "http://x.org/", "http://x.org", "http://s.com/de/a#t", None, "no address"]
     pages = [(i, u) for i, u in enumerate(urls)] + [(100 + i, f"http://h{i}.net/casino/{i}" if i % 2 else f"http://h{i}.net/news/{i}") for i in range(40)]
