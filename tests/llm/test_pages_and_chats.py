@@ -38,6 +38,18 @@ def test_only_pages_that_repeat_the_template_lose_it(spark):
     assert texts_of(spark, copies + [f"<body><div><p>Own {i}</p></div></body>" for i in range(3)]) == ["Copied"] * 8 + [""] * 8 + [f"Own {i}" for i in range(3)]
 
 
+def test_names_do_not_hide_what_encloses_the_main_text(spark):
+    story = "<nav>Menu {0}</nav><div class=sidebar>Read {0}</div><{1}><p>A longer story with number {0}</p></{1}><div class=site-footer>Bye {0}</div>"
+    wrappers = [
+        "<body class='has-sidebar'>{}</body>", "<div class='page-with-header'>{}</div>", "<form id=f>{}</form>", "<div id=sidebar-layout><form>{}</form></div>",
+        "<article><div class='text with-ads'>{}</div></article>",
+    ]
+    for tag in ("article", "div"):
+        assert texts_of(spark, [w.format(story.format(i, tag)) for i, w in enumerate(wrappers)]) == [f"A longer story with number {i}" for i in range(5)]
+    talk = "<article><p>Short {0}</p><div class=comment-list><p>Made-up remark {0}, longer than the story</p></div><p class=share>Tell a friend</p></article>"
+    assert texts_of(spark, [talk.format(i) for i in range(6)]) == [f"Short {i}" for i in range(6)]
+
+
 def test_given_rules_and_mined_rules(spark):
     urls = ["https://A.Example.ORG/es/1", "http://example.org/en/12?x", "http://x.org/", "http://x.org", "http://s.com/de/a#t", None, "no address"]
     pages = [(i, u) for i, u in enumerate(urls)] + [(100 + i, f"http://h{i}.net/casino/{i}" if i % 2 else f"http://h{i}.net/news/{i}") for i in range(40)]
