@@ -40,11 +40,23 @@ def blocks(bits: Column, flips: int) -> Column:
     return F.concat(*(near(b) for b in range(BLOCKS)))
 
 
+def starts(similarity: float) -> Column:
+    """Where windows of ``item_size`` shingles start that hold enough of the sorted shared places ``ats``."""
+    ats, size = F.col("ats"), F.col("item_size")
+    least = F.greatest(F.ceil(size * similarity - 1e-9), F.lit(1)).cast("int")
+    full = F.filter(ats, lambda at, k: F.get(ats, k + least - 1) < at + size)
+    cut = F.filter(ats, lambda at, k: (k >= least - 1) & (at < size - 1))
+    return F.array_distinct(F.concat(full, F.transform(cut, lambda at: at - size + 1)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that hold a benchmark item, or nearly so: doc_id, item_id, start_word, distance, similarity.
 
-    Windows as long as the item are laid over the document wherever the two have
-    a shingle of five words at the same place; no other window can be similar.
+    Windows as long as the item are laid over the document from every shingle of
+    five words that the two share, in any order; sliding a window to its first
+    shared shingle loses none, so no other window is more similar.  At the start
+    of a document shorter windows end at a shared shingle.  Windows with too few
+    shared shingles to reach ``similarity`` are left out.
     Windows and items get a SimHash, a multi-index over its blocks finds all
     fingerprints within 23 bits, and the pairs found are compared exactly: the
     weighted Jaccard similarity, a shingle weighing as often as it occurs, must
@@ -59,10 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     items = reliable_checkpoint(benchmark.where("item_id is not null").dropDuplicates(["item_id"]).select("item_id", shingle(F.col("text"))))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
 
-    met = texts.select("doc_id", shingle(F.col("text"))).join(broadcast_if_small(items.withColumnRenamed("at", "item_at")), "h")
-    spots = met.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_size"))
-    spots = reliable_checkpoint(spots.join(broadcast_if_small(sizes), "item_id"))
+    met = texts.select("doc_id", shingle(F.col("text"))).join(broadcast_if_small(items.select("item_id", "h").distinct()), "h")
+    shared = met.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_set("at")).alias("ats"))
+    sizes = items.groupBy("item_id").agg(F.count("*").cast("int").alias("item_size"))
+    spots = shared.join(broadcast_if_small(sizes), "item_id").select("doc_id", "item_id", "item_size", F.explode(starts(similarity)).alias("start"))
+    spots = reliable_checkpoint(spots)
 
     hit = broadcast_if_small(spots.select("doc_id").distinct())
     inside = texts.join(hit, "doc_id", "left_semi").select("doc_id", shingle(F.col("text"))).dropDuplicates(["doc_id", "at"])

@@ -100,6 +100,15 @@ def test_benchmark_items_are_found_inside_documents(spark, docs, rows, empty):
     assert decontamination.drop_leaks(docs, bench.where("false")).count() == len(rows)
 
 
+def test_benchmark_items_are_found_with_their_halves_swapped(spark):
+    rng = random.Random(4)
+    items = [sentence(rng, 80) for _ in range(12)]
+    swapped = [" ".join(w[40:] + w[:40]) for w in (t.split() for t in items)]
+    held = [(i, f"{sentence(rng, 30)} {t} {sentence(rng, 30)}" if i % 2 else t, None, None, 0) for i, t in enumerate(swapped)]
+    found = decontamination.find_leaks(spark.createDataFrame(held, SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(i, i, 30 * (i % 2)) for i in range(12)}
+
+
 def test_quality_is_learned_and_shrunk(spark, empty):
     rng = random.Random(2)
     rows, labels = [], []
