@@ -11,39 +11,40 @@ from meterlake.sources.tables import read_table
 
 SHARDS = 8
 ROUNDS = 8
+PARTS = 64
 
 
-def propagate_labels(linked: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move rows towards the shard where most rows with the same ``link`` lie.
+def propagate_labels(groups: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Give each group of rows with the same ``link`` one ``shard``, where most of its rows lie.
 
-    ``linked`` has _id, link and shard.  In each round every link counts its rows
-    per shard and asks the others to follow the largest group; a shard admits
-    only the share of the newcomers that fits its ``capacity``.  It ends when
-    nobody moves, or after ``rounds`` rounds; the result is a valid placement
-    at any time, so the bound only limits how many cut links are mended.
+    ``groups`` has link, n (rows) and votes (rows per shard).  In each round every
+    group without a shard asks for the one with most of its rows among those with
+    room for all of it.  Shards admit whole groups within their ``capacity``, large
+    ones first; the others ask again.  Groups that fit nowhere keep a null shard.
     """
+    groups, free = groups.withColumn("shard", F.lit(None).cast("int")), list(capacity)
     for turn in range(rounds):
-        votes = linked.groupBy("link", "shard").count()
-        favourite = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("goal"))
-        asked = linked.join(favourite, "link")
-        flows = asked.groupBy("shard", "goal").count().collect()  # at most shards x shards rows
-        load = [sum(f["count"] for f in flows if f["shard"] == s) for s in range(len(capacity))]
-        arriving = [sum(f["count"] for f in flows if f["goal"] == s != f["shard"]) for s in range(len(capacity))]
-        if not sum(arriving):
+        wishes = [
+            F.when(F.col("n") <= room, F.struct(F.col("votes")[s].alias("votes"), F.xxhash64("link", F.lit(s)).alias("tie"), F.lit(s).alias("shard")))
+            for s, room in enumerate(free)
+        ]
+        goal = F.when(F.col("shard").isNull(), F.array_max(F.array(*wishes))["shard"])
+        # Groups of like size are admitted in parts drawn by hash, so that only sums reach the driver.
+        part = F.floor(F.log2("n")) * PARTS + F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(PARTS))
+        asked = groups.withColumn("goal", goal).withColumn("part", part * len(free) + F.col("goal"))
+        parts = asked.where("goal is not null").groupBy("part", "goal").agg(F.sum("n").alias("n")).collect()
+        admitted = []
+        for p in sorted(parts, key=lambda p: -p["part"]):
+            if p["n"] <= free[p["goal"]]:
+                free[p["goal"]] -= p["n"]
+                admitted.append(p["part"])
+        if not admitted:
             break
-        leaving = [sum(f["count"] for f in flows if f["shard"] == s != f["goal"]) for s in range(len(capacity))]
-        room = [max(0, c - n + out) for c, n, out in zip(capacity, load, leaving)]
-        share = F.lit(0.0)
-        for s, (free, new) in enumerate(zip(room, arriving)):
-            share = F.when(F.col("goal") == s, min(1.0, free / new) if new else 1.0).otherwise(share)
-        admitted = F.pmod(F.xxhash64("_id", F.lit(turn)), F.lit(1 << 20)) < share * (1 << 20)
-        moved = reliable_checkpoint(
-            asked.select("_id", "link", F.when(admitted, F.col("goal")).otherwise(F.col("shard")).alias("shard")), persist=False
-        )
-        linked = moved
-        if min(1.0, *(free / new for free, new in zip(room, arriving) if new)) == 1.0:
-            break  # every wish was granted, so all links are whole
-    return linked
+        groups = asked.withColumn("shard", F.when(F.col("part").isin(admitted), F.col("goal")).otherwise(F.col("shard"))).drop("goal", "part")
+        groups = reliable_checkpoint(groups, persist=False)
+        if len(admitted) == len(parts):
+            break  # what still waits fits nowhere
+    return groups
 
 
 def pick(index: Column, values: list[int]) -> Column:
@@ -55,9 +56,9 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     """Give every row a ``shard`` and a ``slot`` in it; row counts differ by at most one.
 
     Documents with equal texts are linked and placed in one shard as far as the
-    even sizes allow: rows start on a shard drawn from their id, links pull them
-    together under capacity quotas (:func:`propagate_labels`), and what exceeds
-    a shard's share in the end (unlinked rows first) fills the gaps elsewhere.
+    even sizes allow: rows start on a shard drawn from their id, and links pull
+    them together under capacity quotas (:func:`propagate_labels`).  Rows without
+    links and groups larger than a shard fill what is left.
 
     Returns doc_id, size (UTF-8 bytes of the text plus one), text_crc32, law
     ("rows"), shard, slot (gapless from 0 in each shard), grown_shard (null: the
@@ -77,14 +78,15 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
     start = F.pmod(F.xxhash64("doc_id", "_id"), F.lit(shards)).cast("int").alias("shard")
-    shared = rows.groupBy("link").count().where("count > 1").select("link")
-    linked = propagate_labels(rows.join(shared, "link", "left_semi").select("_id", "link", start), quota, rounds)
+    votes = F.array(*(F.count_if(F.col("shard") == s) for s in range(shards))).alias("votes")
+    groups = rows.select("link", start).groupBy("link").agg(F.count("*").alias("n"), votes).where("n > 1")
+    homes = propagate_labels(reliable_checkpoint(groups, persist=False), quota, rounds)
     placed = (
-        rows.join(linked.select("_id", F.col("shard").alias("_near")), "_id", "left")
-        .withColumn("linked", F.col("_near").isNotNull())
-        .withColumn("shard", F.coalesce("_near", start))
-        .withColumn("_last", ~F.col("linked"))
-        .drop("_near")
+        rows.join(homes.select("link", "n", F.col("shard").alias("_home")), "link", "left")
+        .withColumn("linked", F.col("n").isNotNull())
+        .withColumn("shard", F.coalesce("_home", start))
+        .withColumn("_last", F.col("_home").isNull())
+        .drop("_home", "n")
     )
     ranked = number_rows(placed, order=["_last", "link", "_id"], within=["shard"])
 

@@ -143,6 +143,16 @@ def test_shards_are_even_and_hold_equal_texts_together(spark, docs, rows, empty)
     assert sharding.balanced_shards(empty).count() == 0
 
 
+def test_pairs_stay_whole_beside_a_text_larger_than_a_shard(spark):
+    texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(2000)]
+    got = sharding.balanced_shards(spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert set(Counter(r.shard for r in got).values()) == {375} and all(r.linked for r in got)
+    homes = {}
+    for r in got:
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert [t for t, h in homes.items() if len(h) > 1] == ["hot"]
+
+
 def test_mixing_keeps_all_documents_and_repeats_small_sources(spark, docs, rows, empty):
     big = [(i, "a b c d e f", "en", "big" if i % 10 else "small", 0) for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(big, SCHEMA).withColumn("epoch", F.lit("taken")))
