@@ -10,8 +10,8 @@ from meterlake.llm.ranks import number_rows
 from meterlake.llm.words import hashed_shingles, let, words
 from meterlake.sources.tables import read_table
 
-ONE_IN = 16
-AT_LEAST = 16
+ONE_IN = 4
+AT_LEAST = 256
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 RUN = 1024
 
@@ -49,13 +49,15 @@ def merge(a: Column, b: Column) -> Column:
 def overlap(a: Column, b: Column, contained: bool = False) -> Column:
     """Estimated Jaccard similarity of two texts, or the share of the first contained in the second.
 
-    Two empty texts are alike (1); an empty one is unlike any other (0).
+    Two empty texts are alike (1); an empty one is unlike any other (0).  The share
+    contained is null where the sketches have no hash of the first text to compare.
     """
     upto = F.least(a["upto"], b["upto"])
     mine, other = F.filter(a["hashes"], lambda h: h <= upto), F.filter(b["hashes"], lambda h: h <= upto)
     both = F.size(F.array_intersect(mine, other))
     whole = F.size(mine) if contained else F.size(mine) + F.size(other) - both
-    return F.when(whole > 0, both / whole).otherwise((F.size(mine) == F.size(other)).cast("double"))
+    unknown = (F.size(a["hashes"]) > 0) & (whole == 0)
+    return F.when(whole > 0, both / whole).when(~unknown, (F.size(mine) == F.size(other)).cast("double"))
 
 
 def fingerprint(a: Column) -> Column:

@@ -175,5 +175,13 @@ def test_fingerprints_estimate_similarity(spark, docs, rows, empty):
         new = text[: len(text) - half] + following[:half]
         a, b = shingles(text), shingles(new)
         true = len(a & b) / len(a | b) if a | b else 1.0
-        assert r.n_chars == len(text) and abs(r.near_edited - true) < 0.35
+        assert r.n_chars == len(text) and abs(r.near_edited - true) < 0.1
     assert sketches.fingerprint_documents(empty).count() == 0
+
+
+def test_short_texts_are_found_in_long_ones(spark):
+    rng = random.Random(6)
+    long = [sentence(rng, 3000) for _ in range(20)]
+    pairs = spark.createDataFrame([(" ".join(t.split()[100:140]), t) for t in long], "short string, long string")
+    share = sketches.overlap(sketches.sketch(F.col("short")), sketches.sketch(F.col("long")), contained=True)
+    assert [r[0] for r in pairs.select(share).collect()] == [1.0] * 20
