@@ -25,6 +25,7 @@ STOP = b"."
 STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", STOP * 9)
 CHUNK_BYTES = 4_000_000
 SIEVE_BITS = 26
+SLOTS_PER_PART = 1 << 20
 
 
 def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,11 +73,17 @@ def frequent_slots(docs: DataFrame, at_least: int, bits: int = SIEVE_BITS) -> np
                 slot, n = np.unique(np.concatenate([one[real], two[real[:-1] & real[1:]]]), return_counts=True)
                 yield pd.DataFrame({"slot": slot.astype(np.int32), "n": n.astype(np.int32)})
 
+    def pack(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(min(1 << bits, SLOTS_PER_PART), bool)
+        flags[f["slot"].to_numpy() % SLOTS_PER_PART] = True
+        return pd.DataFrame({"part": [key[0]], "flags": [np.packbits(flags).tobytes()]})
+
     counted = docs.select("text").mapInPandas(slots, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    often = counted.where(F.col("n") >= at_least)
-    word = often.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toPandas()
-    sieve = np.zeros(1 << (bits - 6), np.int64)
-    sieve[word["at"].to_numpy(int)] = word["bits"].to_numpy(np.int64)
+    part = F.floor(F.col("slot") / SLOTS_PER_PART).cast("int").alias("part")
+    sieve = np.zeros(1 << bits >> 3, np.uint8)
+    for r in counted.where(F.col("n") >= at_least).select("slot").groupBy(part).applyInPandas(pack, "part int, flags binary").collect():
+        start = r.part * SLOTS_PER_PART >> 3
+        sieve[start : start + len(r.flags)] = np.frombuffer(r.flags, np.uint8)
     return sieve
 
 
@@ -95,7 +102,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, at_least: int = AT_LE
     lead = [f"w{k}" for k in range(longest)]
 
     def often(slots: np.ndarray) -> np.ndarray:
-        return (sieve[slots >> 6] >> (slots & 63)) & 1 == 1
+        return (sieve[slots >> 3] << (slots & 7)) & 128 > 0
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
