@@ -23,7 +23,7 @@ UNKNOWN_LANG = "und"
 # A phrase ends at . , ; : ! ? and at line breaks, all of which become a full stop here.
 STOP = b"."
 STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", STOP * 9)
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 SIEVE_BITS = 26
 SLOTS_PER_PART = 1 << 20
 
@@ -36,7 +36,7 @@ def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: pd.Series) -> Iterator[list[bytes]]:
-    """Texts as UTF-8, a few megabytes at a time."""
+    """Texts as UTF-8, a megabyte or two at a time."""
     chunk, size = [], 0
     for text in texts:
         chunk.append((text or "").encode("utf-8", "surrogatepass"))
