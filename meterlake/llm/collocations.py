@@ -24,8 +24,7 @@ UNKNOWN_LANG = "und"
 STOP = b"."
 STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", STOP * 9)
 CHUNK_BYTES = 1_500_000
-SIEVE_BITS = 26
-SLOTS_PER_PART = 1 << 20
+SPREAD = 64
 
 
 def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,83 +47,72 @@ def chunks(texts: pd.Series) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def sieve_slots(codes: np.ndarray, found: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed slots of the word at each place, and of that word with the next one."""
-    h = pd.util.hash_array(found, categorize=False)[codes]
-    pair = (h[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ h[1:]
-    pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    shift = np.uint64(64 - bits)
-    return (h >> shift).astype(np.int64), (pair >> shift).astype(np.int64)
+def windows(codes: np.ndarray, found: np.ndarray, longest: int) -> pd.DataFrame:
+    """The windows of ``longest`` words at each word, packed by their first word.
 
-
-def frequent_slots(docs: DataFrame, at_least: int, bits: int = SIEVE_BITS) -> np.ndarray:
-    """Bits of the slots into which words and pairs fall at least ``at_least`` times.
-
-    Everything that frequent has its bit set; a few rarer ones have it too.  There
-    are 2 ** ``bits`` slots (8 MB), whatever the size of the corpus.
+    Windows end with their phrase.  Columns: first, spread (a number hashed from the
+    second word), n, and rest: what follows the first word in windows seen n times,
+    one on each line.
     """
-
-    def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for chunk in chunks(f["text"]):
-                codes, found = word_codes(chunk)
-                one, two = sieve_slots(codes, found, bits)
-                real = codes > 0
-                slot, n = np.unique(np.concatenate([one[real], two[real[:-1] & real[1:]]]), return_counts=True)
-                yield pd.DataFrame({"slot": slot.astype(np.int32), "n": n.astype(np.int32)})
-
-    def pack(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
-        flags = np.zeros(min(1 << bits, SLOTS_PER_PART), bool)
-        flags[f["slot"].to_numpy() % SLOTS_PER_PART] = True
-        return pd.DataFrame({"part": [key[0]], "flags": [np.packbits(flags).tobytes()]})
-
-    counted = docs.select("text").mapInPandas(slots, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    part = F.floor(F.col("slot") / SLOTS_PER_PART).cast("int").alias("part")
-    sieve = np.zeros(1 << bits >> 3, np.uint8)
-    for r in counted.where(F.col("n") >= at_least).select("slot").groupBy(part).applyInPandas(pack, "part int, flags binary").collect():
-        start = r.part * SLOTS_PER_PART >> 3
-        sieve[start : start + len(r.flags)] = np.frombuffer(r.flags, np.uint8)
-    return sieve
-
-
-def count_phrases(docs: DataFrame, longest: int = LONGEST, at_least: int = AT_LEAST, bits: int = SIEVE_BITS) -> DataFrame:
+    at = np.flatnonzero(codes)
+    lead = {"w0": codes[at]}
+    for k in range(1, longest):
+        lead[f"w{k}"] = np.where(lead[f"w{k - 1}"] > 0, codes[np.minimum(at + k, len(codes) - 1)], 0)
+    counted = pd.DataFrame(lead).groupby(list(lead), sort=False).size().reset_index(name="n")
+    counted["spread"] = (pd.util.hash_array(found, categorize=False) % SPREAD).astype(int)[counted["w1"]]
+    counted = counted.sort_values(["w0", "spread", "n"], ignore_index=True)
+    names = np.array(["", *(w.decode("utf-8", "surrogatepass") for w in found[1:])], dtype=object)
+    behind = np.array(["", *(" " + w for w in names[1:])], dtype=object)
+    rest = names[counted["w1"]]
+    for k in range(2, longest):
+        rest = rest + behind[counted[f"w{k}"]]
+    key = counted[["w0", "spread", "n"]].to_numpy()
+    starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1))[: len(key)])
+    packed = ["\n".join(rest[i:j]) for i, j in zip(starts, np.append(starts[1:], len(key)))]
+    head = counted.iloc[starts]
+    return pd.DataFrame({"first": names[head["w0"]], "spread": head["spread"].to_numpy(), "n": head["n"].to_numpy(), "rest": packed})
+
+
+def count_phrases(docs: DataFrame, longest: int = LONGEST, at_least: int = AT_LEAST) -> DataFrame:
     """Phrases of up to ``longest`` words that occur ``at_least`` times in their language.
 
     Columns: lang, words (an array, empty for the number of all words) and n.
 
     Only the longest windows are counted: at each word, it and the next ones, padded
     with null behind the end of a phrase.  Rolling the counts up over ever shorter
-    prefixes adds up those of all shorter phrases.  Words that cannot belong to a
-    frequent phrase of the window are padding too, which leaves the sums of all
-    frequent ones as they are and spares most windows.
-    """
-    sieve = frequent_slots(docs, at_least, bits)
-    lead = [f"w{k}" for k in range(longest)]
+    prefixes adds up those of all shorter phrases.
 
-    def often(slots: np.ndarray) -> np.ndarray:
-        return (sieve[slots >> 3] << (slots & 7)) & 128 > 0
+    Windows travel packed by their first word, a common one's spread over many tasks
+    by the second.  Each task then knows the whole count of a window and of its
+    longer prefixes, and cuts rare windows down to a prefix that is not, which
+    leaves the sums as they are and few windows to roll up.
+    """
 
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for lang, texts in f.groupby("lang")["text"]:
-                for chunk in chunks(texts):
-                    yield chunk_windows(lang, *word_codes(chunk))
-
-    def chunk_windows(lang: str, codes: np.ndarray, found: np.ndarray) -> pd.DataFrame:
-        one, two = sieve_slots(codes, found, bits)
-        at = np.flatnonzero(codes)
-        linked = np.append((codes[:-1] > 0) & (codes[1:] > 0) & often(two), np.zeros(longest, bool))
-        columns, known = [np.where(often(one[at]), codes[at], 0)], often(one[at])
-        for k in range(1, longest):
-            known = known & linked[at + k - 1]
-            columns.append(np.where(known, codes[np.minimum(at + k, len(codes) - 1)], 0))
-        counted = pd.DataFrame(dict(zip(lead, columns))).groupby(lead, sort=False).size().reset_index(name="n")
-        names = np.array([None, *(w.decode("utf-8", "surrogatepass") for w in found[1:])], dtype=object)
-        return counted.assign(lang=lang, **{w: names[counted[w]] for w in lead})
+                for codes, found in map(word_codes, chunks(texts)):
+                    if codes.any():
+                        yield windows(codes, found, longest).assign(lang=lang)
 
     text = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), "text").where("text is not null")
-    schema = f"lang string, {', '.join(f'{w} string' for w in lead)}, n long"
-    levels = text.mapInPandas(windows, schema).rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("_rolled"))
+    place = ["lang", "first", "spread"]
+    packed = text.mapInPandas(pack, "lang string, first string, spread int, n long, rest string").repartition(*place)
+    counted = packed.select(*place, "n", F.explode(F.split("rest", "\n")).alias("rest"), F.lit(False).alias("needed"))
+    for k in range(longest - 1, 0, -1):
+        counted = counted.groupBy(*place, "rest").agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
+        whole = F.size(F.split("rest", " ")) == k
+        rare = whole & (F.col("n") < at_least) & ~F.col("needed")
+        shorter = F.substring_index("rest", " ", k - 1)
+        row = F.struct(F.when(rare, shorter).otherwise(F.col("rest")).alias("rest"), "n", "needed")
+        # What remains of a frequent window's prefix belongs to a frequent prefix too.
+        prefix = F.struct(shorter.alias("rest"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("needed"))
+        rows = F.when(whole & ~rare, F.array(row, prefix)).otherwise(F.array(row))
+        counted = counted.select(*place, F.inline(rows))
+
+    lead = [f"w{k}" for k in range(longest)]
+    follow = [F.nullif(F.get(F.split("rest", " "), F.lit(k)), F.lit("")).alias(w) for k, w in enumerate(lead[1:])]
+    levels = counted.select("lang", F.col("first").alias("w0"), *follow, "n").rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("_rolled"))
     words, complete = F.array().cast("array<string>"), F.col("_rolled") == (1 << longest) - 1
     for k in range(1, longest + 1):
         level = F.col("_rolled") == (1 << (longest - k)) - 1

@@ -52,14 +52,6 @@ def test_phrases_equal_a_count_of_all_phrases(spark):
     compare(spark, rows, longest=5, at_least=3, top=7)
 
 
-def test_a_full_sieve_loses_no_phrase(spark):
-    rng = random.Random(6)
-    rows = [(" ".join(rng.choice("abcdefgh") for _ in range(40)), "en") for _ in range(50)]
-    docs = spark.createDataFrame([(i, *r, "x", "y") for i, r in enumerate(rows)], SCHEMA)
-    counts = [{(*r.words, r.n) for r in C.count_phrases(docs, at_least=2, bits=bits).collect()} for bits in (6, 26)]
-    assert counts[0] == counts[1] and len(counts[0]) > 400
-
-
 def test_no_documents(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
