@@ -24,7 +24,8 @@ UNKNOWN_LANG = "und"
 STOP = b"."
 STOPS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", STOP * 9)
 CHUNK_BYTES = 1_500_000
-SPREAD = 64
+#: Windows are dealt into at least so many buckets; more where there are more shuffle partitions.
+BUCKETS = 1024
 
 
 def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,30 +48,30 @@ def chunks(texts: pd.Series) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def windows(codes: np.ndarray, found: np.ndarray, longest: int) -> pd.DataFrame:
-    """The windows of ``longest`` words at each word, packed by their first word.
+def windows(codes: np.ndarray, found: np.ndarray, longest: int, buckets: int) -> pd.DataFrame:
+    """The windows of ``longest`` words at each word, counted and packed.
 
-    Windows end with their phrase.  Columns: first, spread (a number hashed from the
-    second word), n, and rest: what follows the first word in windows seen n times,
-    one on each line.
+    Windows end with their phrase.  Columns: bucket (hashed from the first two words),
+    n, and seen: all windows of the bucket found n times, one on each line.
     """
     at = np.flatnonzero(codes)
     lead = {"w0": codes[at]}
     for k in range(1, longest):
         lead[f"w{k}"] = np.where(lead[f"w{k - 1}"] > 0, codes[np.minimum(at + k, len(codes) - 1)], 0)
     counted = pd.DataFrame(lead).groupby(list(lead), sort=False).size().reset_index(name="n")
-    counted["spread"] = (pd.util.hash_array(found, categorize=False) % SPREAD).astype(int)[counted["w1"]]
-    counted = counted.sort_values(["w0", "spread", "n"], ignore_index=True)
-    names = np.array(["", *(w.decode("utf-8", "surrogatepass") for w in found[1:])], dtype=object)
+    hashed = pd.util.hash_array(found, categorize=False)
+    first, second = (hashed[counted[w]] for w in ("w0", "w1"))
+    counted["bucket"] = ((first * np.uint64(0x9E3779B97F4A7C15) ^ second) % np.uint64(buckets)).astype(int)
+    counted = counted.sort_values(["bucket", "n", "w0", "w1"], ignore_index=True)
+    names = [w.decode("utf-8", "surrogatepass") for w in found]
     behind = np.array(["", *(" " + w for w in names[1:])], dtype=object)
-    rest = names[counted["w1"]]
-    for k in range(2, longest):
-        rest = rest + behind[counted[f"w{k}"]]
-    key = counted[["w0", "spread", "n"]].to_numpy()
-    starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1))[: len(key)])
-    packed = ["\n".join(rest[i:j]) for i, j in zip(starts, np.append(starts[1:], len(key)))]
-    head = counted.iloc[starts]
-    return pd.DataFrame({"first": names[head["w0"]], "spread": head["spread"].to_numpy(), "n": head["n"].to_numpy(), "rest": packed})
+    seen = np.array(names, dtype=object)[counted["w0"]]
+    for k in range(1, longest):
+        seen = seen + behind[counted[f"w{k}"]]
+    key = counted[["bucket", "n"]].to_numpy()
+    starts = np.append(0, np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1)
+    packed = ["\n".join(seen[i:j]) for i, j in zip(starts, np.append(starts[1:], len(key)))]
+    return pd.DataFrame({"bucket": key[starts, 0], "n": key[starts, 1], "seen": packed})
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, at_least: int = AT_LEAST) -> DataFrame:
@@ -82,37 +83,37 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, at_least: int = AT_LE
     with null behind the end of a phrase.  Rolling the counts up over ever shorter
     prefixes adds up those of all shorter phrases.
 
-    Windows travel packed by their first word, a common one's spread over many tasks
-    by the second.  Each task then knows the whole count of a window and of its
-    longer prefixes, and cuts rare windows down to a prefix that is not, which
-    leaves the sums as they are and few windows to roll up.
+    Windows travel packed in buckets by their first two words.  The task that gets a
+    bucket knows the whole count of its windows and of their prefixes down to two
+    words, and cuts rare ones down to a prefix that is not, which leaves the sums as
+    they are and few windows to roll up.
     """
+    buckets = max(BUCKETS, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for lang, texts in f.groupby("lang")["text"]:
                 for codes, found in map(word_codes, chunks(texts)):
                     if codes.any():
-                        yield windows(codes, found, longest).assign(lang=lang)
+                        yield windows(codes, found, longest, buckets).assign(lang=lang)
 
     text = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), "text").where("text is not null")
-    place = ["lang", "first", "spread"]
-    packed = text.mapInPandas(pack, "lang string, first string, spread int, n long, rest string").repartition(*place)
-    counted = packed.select(*place, "n", F.explode(F.split("rest", "\n")).alias("rest"), F.lit(False).alias("needed"))
-    for k in range(longest - 1, 0, -1):
-        counted = counted.groupBy(*place, "rest").agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
-        whole = F.size(F.split("rest", " ")) == k
+    packed = text.mapInPandas(pack, "lang string, bucket int, n long, seen string").repartition("lang", "bucket")
+    counted = packed.select("lang", "bucket", "n", F.explode(F.split("seen", "\n")).alias("window"), F.lit(False).alias("needed"))
+    for k in range(longest, 1, -1):
+        counted = counted.groupBy("lang", "bucket", "window").agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
+        whole = F.size(F.split("window", " ")) == k
         rare = whole & (F.col("n") < at_least) & ~F.col("needed")
-        shorter = F.substring_index("rest", " ", k - 1)
-        row = F.struct(F.when(rare, shorter).otherwise(F.col("rest")).alias("rest"), "n", "needed")
+        shorter = F.substring_index("window", " ", k - 1)
+        row = F.struct(F.when(rare, shorter).otherwise(F.col("window")).alias("window"), "n", "needed")
         # What remains of a frequent window's prefix belongs to a frequent prefix too.
-        prefix = F.struct(shorter.alias("rest"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("needed"))
+        prefix = F.struct(shorter.alias("window"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("needed"))
         rows = F.when(whole & ~rare, F.array(row, prefix)).otherwise(F.array(row))
-        counted = counted.select(*place, F.inline(rows))
+        counted = counted.select("lang", "bucket", F.inline(rows))
 
     lead = [f"w{k}" for k in range(longest)]
-    follow = [F.nullif(F.get(F.split("rest", " "), F.lit(k)), F.lit("")).alias(w) for k, w in enumerate(lead[1:])]
-    levels = counted.select("lang", F.col("first").alias("w0"), *follow, "n").rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("_rolled"))
+    columns = [F.get(F.split("window", " "), F.lit(k)).alias(w) for k, w in enumerate(lead)]
+    levels = counted.select("lang", *columns, "n").rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("_rolled"))
     words, complete = F.array().cast("array<string>"), F.col("_rolled") == (1 << longest) - 1
     for k in range(1, longest + 1):
         level = F.col("_rolled") == (1 << (longest - k)) - 1
