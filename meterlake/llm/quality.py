@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.joins import broadcast_if_small
 from meterlake.llm.arrays import run_hashes
+from meterlake.llm.signs import feature_table, present, telling_features
 from meterlake.session import reliable_checkpoint
 from meterlake.sources.tables import read_table
 
@@ -45,69 +46,49 @@ def features(text: str | None) -> np.ndarray:
     return np.append(np.unique(hashed), levels).astype(np.int32)
 
 
-def train(found: list[np.ndarray], bad: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Feature numbers, their weights and the intercept of a logistic model for ``bad``.
+def train(flags: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic model that finds ``bad`` rows by their ``flags``.
 
-    Only the features that tell most about the label are used (by the
-    log-likelihood ratio of their presence), which keeps rare words out.
+    The sums of each Newton step are added up over a thousand rows at a time.
     """
     if not len(bad) or bad.all() or not bad.any():
         rate = (bad.sum() + 0.5) / (len(bad) + 2)
-        return np.empty(0, np.int32), np.empty(0), math.log(rate / (1 - rate))
-    ids = np.concatenate(found)
-    doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    top = BUCKETS + 7 * LEVELS
-    seen = np.bincount(ids, minlength=top).astype(float)
-    with_bad = np.bincount(ids, weights=bad[doc], minlength=top)
-    rate = bad.mean()
-
-    def fit(k: np.ndarray, n: np.ndarray, p: np.ndarray | float) -> np.ndarray:
-        return k * np.log(np.maximum(p, 1e-9)) + (n - k) * np.log(np.maximum(1 - p, 1e-9))
-
-    rest, rest_bad = len(bad) - seen, bad.sum() - with_bad
-    gain = fit(with_bad, seen, with_bad / np.maximum(seen, 1)) + fit(rest_bad, rest, rest_bad / np.maximum(rest, 1)) - fit(bad.sum(), len(bad), rate)
-    used = np.sort(np.argsort(-np.where(seen >= 5, gain, 0), kind="stable")[:FEATURES])
-    x = np.zeros((len(found), len(used) + 1))
-    at = np.searchsorted(used, ids)
-    hit = (at < len(used)) & (used[np.minimum(at, len(used) - 1)] == ids)
-    x[doc[hit], at[hit]] = 1
-    x[:, -1] = 1
-    w = np.zeros(x.shape[1])
-    ridge = np.diag(np.append(np.full(len(used), 0.5), 1e-6))
+        return np.zeros(flags.shape[1]), math.log(rate / (1 - rate))
+    w = np.zeros(flags.shape[1] + 1)
+    ridge = np.diag(np.append(np.full(flags.shape[1], 0.5), 1e-6))
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge, x.T @ (bad - p) - ridge @ w)
+        curve, slope = ridge.copy(), -ridge @ w
+        for at in range(0, len(flags), 1000):
+            x = np.hstack([flags[at : at + 1000], np.ones((len(flags[at : at + 1000]), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+            slope += x.T @ (bad[at : at + 1000] - p)
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-4:
             break
-    return used.astype(np.int32), w[:-1], float(w[-1])
+    return w[:-1], float(w[-1])
 
 
 def text_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Column:
     """A column with the log odds that a text is bad, by a classifier trained on labelled documents.
 
     Bad means low quality or toxic.  At most ``sample`` labelled documents are
-    used, those with the smallest hash of their id.
+    used, those with the smallest hash of their id, each with one text.  Only the
+    features that tell most about the label enter, which keeps rare words out.
     """
     known = labels.where("doc_id is not null and (quality is not null or toxic is not null)")
     bad = (F.coalesce(F.col("quality"), F.lit(1)) == 0) | (F.coalesce(F.col("toxic"), F.lit(0)) == 1)
-    drawn = known.select("doc_id", bad.cast("double").alias("bad")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-
-    def extract(frames):
-        for f in frames:
-            yield pd.DataFrame({"bad": f["bad"], "found": [features(t).tobytes() for t in f["text"]]})
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInPandas(extract, "bad double, found binary").toPandas()
-    used, weights, base = train([np.frombuffer(b, np.int32) for b in rows["found"]], rows["bad"].to_numpy(float))
+    drawn = known.select("doc_id", bad.cast("double").alias("marked")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = reliable_checkpoint(labelled.groupBy("doc_id").agg(F.max("marked").alias("marked"), F.max("text").alias("text")))
+    used = telling_features(texts, features, FEATURES)
+    marked, flags = feature_table(texts, features, used)
+    weights, base = train(flags, marked)
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
-        def score(text: str | None) -> float:
-            ids = features(text)
-            at = np.minimum(np.searchsorted(used, ids), max(0, len(used) - 1))
-            return base + float(weights[at[used[at] == ids]].sum()) if len(used) else base
-
-        return texts.map(score).astype(float)
+        return texts.map(lambda t: base + float(weights[present(features(t), used)].sum())).astype(float)
 
     return evidence("text")
 
@@ -160,9 +141,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     rates, overall = site_rates(scored, ["_site", "_section"])
     bounded = F.least(F.greatest("section_rate", F.lit(1e-4)), F.lit(1 - 1e-4))
     rates = reliable_checkpoint(rates.select("_site", "_section", F.col("rate_1").alias("site_rate"), F.col("rate_2").alias("section_rate")))
-    joined = docs.select("*", *keys, evidence.alias("evidence")).join(broadcast_if_small(rates), ["_site", "_section"])
+    joined = docs.select(F.struct("*").alias("_doc"), *keys, evidence.alias("evidence")).join(broadcast_if_small(rates), ["_site", "_section"])
     combined = F.col("evidence") + odds(bounded) - math.log(overall / (1 - overall))
-    return joined.withColumn("p_bad", 1 / (1 + F.exp(-combined))).withColumn("keep", F.col("p_bad") < 0.5).drop("_site", "_section")
+    found = joined.select("_doc.*", "evidence", "site_rate", "section_rate", (1 / (1 + F.exp(-combined))).alias("p_bad"))
+    return found.withColumn("keep", F.col("p_bad") < 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
