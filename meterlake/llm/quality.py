@@ -135,16 +135,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     """
     docs = docs.drop("evidence", "site_rate", "section_rate", "p_bad", "keep")
     evidence = text_evidence(docs, labels, sample)
-    keys = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(k) for c, k in (("source", "_site"), ("lang", "_section"))]
+    longest = max(docs.columns, key=len)  # names that begin with it are free
+    levels = [f"{longest}_site", f"{longest}_section"]
+    keys = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(k) for c, k in zip(("source", "lang"), levels)]
     odds = lambda p: F.log(p / (1 - p))
     scored = docs.select(*keys, (1 / (1 + F.exp(-evidence))).alias("p"))
-    rates, overall = site_rates(scored, ["_site", "_section"])
+    rates, overall = site_rates(scored, levels)
     bounded = F.least(F.greatest("section_rate", F.lit(1e-4)), F.lit(1 - 1e-4))
-    rates = reliable_checkpoint(rates.select("_site", "_section", F.col("rate_1").alias("site_rate"), F.col("rate_2").alias("section_rate")))
-    joined = docs.select(F.struct("*").alias("_doc"), *keys, evidence.alias("evidence")).join(broadcast_if_small(rates), ["_site", "_section"])
+    rates = reliable_checkpoint(rates.select(*levels, F.col("rate_1").alias("site_rate"), F.col("rate_2").alias("section_rate")))
+    joined = docs.select("*", *keys, evidence.alias("evidence")).join(broadcast_if_small(rates), levels)
     combined = F.col("evidence") + odds(bounded) - math.log(overall / (1 - overall))
-    found = joined.select("_doc.*", "evidence", "site_rate", "section_rate", (1 / (1 + F.exp(-combined))).alias("p_bad"))
-    return found.withColumn("keep", F.col("p_bad") < 0.5)
+    return joined.withColumn("p_bad", 1 / (1 + F.exp(-combined))).withColumn("keep", F.col("p_bad") < 0.5).drop(*levels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

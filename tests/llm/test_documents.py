@@ -119,7 +119,7 @@ def test_quality_is_learned_and_shrunk(spark, empty):
         if i < 300:
             labels.append((i, int(not bad), 0))
     rows += [(900, None, None, None, None), (901, "", "en", "s1", 0)]
-    docs = spark.createDataFrame(rows, SCHEMA).withColumn("keep", F.lit("taken"))
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(("keep", "_site", "_section"), F.lit("taken")))
     judged = {r.doc_id: r for r in quality.judge_quality(docs, spark.createDataFrame(labels, LABELS)).collect()}
     right = sum(judged[i].keep == (i % 4 != 0) for i in range(300, 400))
     assert len(judged) == len(rows) and right >= 98
