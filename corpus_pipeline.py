@@ -49,8 +49,13 @@ STAGES = [
 ]
 
 
+# Texts are long, so Python workers get fewer rows at a time than Spark's default.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's ``documents``, each written before the next one reads it."""
+    spark.conf.set(BATCH_ROWS, "1000")
     docs = read_table(spark, folder, "documents")
     out = scratch_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
