@@ -14,6 +14,8 @@ from meterlake.functions.columns import (
     mean_half_away,
     mean_minutes_half_away,
     ratio_half_away,
+    speed_mean,
+    speed_sum,
     round_half_away,
     safe_ratio,
     sum_half_away,
@@ -29,6 +31,8 @@ __all__ = [
     "mean_half_away",
     "mean_minutes_half_away",
     "ratio_half_away",
+    "speed_mean",
+    "speed_sum",
     "sum_half_away",
     "base_name",
     "broadcast_if_small",

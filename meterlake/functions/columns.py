@@ -127,6 +127,21 @@ def mean_half_away(c: Column | str, places: int = 2) -> Column:
     return ratio_half_away(exact_sum(column), F.count(column), places)
 
 
+def speed_sum(c: Column | str) -> Column:
+    """Aggregate: sum of speeds, which are quotients and need more decimals than measured values."""
+    return F.sum(col_or_name(c).cast("decimal(22,15)"))
+
+
+def speed_mean(total: Column, count: Column, places: int = 2) -> Column:
+    """Mean of a :func:`speed_sum` rounded half away from zero.
+
+    Quotients are cut off after 15 decimals.  Rounding their sum to 9 brings a mean
+    that lies on a tie back there: five speeds of 6.02 / 0.6 and one of 5.99 / 0.6
+    average 10.025, which gives 10.03.
+    """
+    return ratio_half_away(F.round(total, 9), count, places)
+
+
 def exact_seconds(minutes: Column | str) -> Column:
     """Sum of durations given in minutes, as whole seconds.
 

@@ -16,10 +16,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlake.config import MART_RULES, PICKUP, MartRules
 from meterlake.operators import quality
-from meterlake.functions import day_of_week_sunday0, day_type, exact_seconds, exact_sum, mean_half_away, mean_minutes_half_away, ratio_half_away, sum_half_away
+from meterlake.functions import (
+    day_of_week_sunday0,
+    day_type,
+    exact_seconds,
+    exact_sum,
+    mean_half_away,
+    mean_minutes_half_away,
+    ratio_half_away,
+    speed_mean,
+    speed_sum,
+    sum_half_away,
+)
 
 
 def avg2(name: str) -> Column:
@@ -37,7 +49,7 @@ def daily_trip_summary(staged: DataFrame, rules: MartRules = MART_RULES) -> Data
             avg2("trip_distance").alias("avg_distance"),
             mean_minutes_half_away("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
-            avg2("avg_speed_mph").alias("avg_speed"),
+            speed_mean(speed_sum("avg_speed_mph"), F.count("avg_speed_mph")).alias("avg_speed"),
             F.count_if(speed > F.lit(rules.high_speed_mph)).alias("high_speed_trips"),
             F.count_if(dist > F.lit(rules.long_distance_miles)).alias("long_distance_trips"),
             F.min(dist).alias("min_distance"),
@@ -85,7 +97,7 @@ def monthly_summary(staged: DataFrame) -> DataFrame:
             avg2("trip_distance").alias("avg_distance"),
             mean_minutes_half_away("trip_duration_minutes").alias("avg_duration_minutes"),
             avg2("passenger_count").alias("avg_passengers"),
-            avg2("avg_speed_mph").alias("avg_speed_mph"),
+            speed_mean(speed_sum("avg_speed_mph"), F.count("avg_speed_mph")).alias("avg_speed_mph"),
             sum_half_away("trip_distance", 2).alias("total_miles_traveled"),
             ratio_half_away(exact_seconds("trip_duration_minutes"), F.lit(3600), 2).alias("total_hours"),
         )
@@ -102,37 +114,18 @@ def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# --- all three marts and the data-test counts from one scan -------------------
+# --- partial sums by date and hour, which all three marts add up ---------------
 
 
-def mart_groups(staged: DataFrame) -> DataFrame:
-    """Daily, hourly, monthly groups and the data-test counts in one aggregate.
-
-    Spark expands each staged row once per grouping set and aggregates them
-    together, so the staging columns are scanned once for everything.
-    """
-    keyed = staged.select(
-        "*",
-        F.to_date(PICKUP).alias("trip_date"),
-        F.hour(PICKUP).cast("int").alias("pickup_hour"),
-        day_of_week_sunday0(PICKUP).alias("day_of_week"),
-    )
+def measures() -> list[Column]:
+    """Aggregates of staged trips that can be merged: counts, exact sums and extremes."""
     dist, dur, speed = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("avg_speed_mph")
-    checks = [chk.failures().alias(f"check_{i}") for i, chk in enumerate(quality.STAGING_SUITE)]
-    return keyed.groupingSets(
-        [["trip_date"], ["pickup_hour", "day_of_week"], ["year", "month"], []],
-        "trip_date",
-        "pickup_hour",
-        "day_of_week",
-        "year",
-        "month",
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n"),
+    return [
+        F.count(F.lit(1)).alias("total_trips"),
         exact_sum(dist).alias("s_distance"),
         exact_seconds(dur).alias("s_duration"),
         exact_sum("passenger_count").alias("s_passengers"),
-        exact_sum(speed).alias("s_speed"),
+        speed_sum(speed).alias("s_speed"),
         F.count(dist).alias("c_distance"),
         F.count(dur).alias("c_duration"),
         F.count("passenger_count").alias("c_passengers"),
@@ -143,29 +136,36 @@ def mart_groups(staged: DataFrame) -> DataFrame:
         F.max(dist).alias("max_distance"),
         F.min(dur).alias("min_duration"),
         F.max(dur).alias("max_duration"),
+    ]
 
-        *checks,
-    )
 
+def hour_cells(staged: DataFrame) -> DataFrame:
+    """The measures of each pickup date and hour, and the failures of each data test there.
+
+    One row for every hour with trips, however many trips there are.
+    """
+    checks = [chk.failures().alias(f"check_{i}") for i, chk in enumerate(quality.STAGING_SUITE)]
+    hour = F.hour(PICKUP).cast("int").alias("pickup_hour")
+    return staged.groupBy(F.to_date(PICKUP).alias("trip_date"), hour).agg(*measures(), *checks)
 
-def _gid(keys: set[str]) -> int:
-    order = ["trip_date", "pickup_hour", "day_of_week", "year", "month"]
-    return sum(1 << (len(order) - 1 - i) for i, k in enumerate(order) if k not in keys)
 
+def add_up(cells: DataFrame, *keys: Column | str) -> DataFrame:
+    """Merge cells (or what they were merged into) that agree in ``keys``."""
 
-def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
-    """Split the grouping-sets result into the three marts (same columns and order as the marts)."""
+    def merged(field: T.StructField) -> Column:
+        kind = {"min_": F.min, "max_": F.max}.get(field.name[:4], F.sum)
+        return kind(field.name).cast(field.dataType).alias(field.name)
 
-    def r2(name: str):
-        return ratio_half_away(F.col(f"s_{name}"), F.col(f"c_{name}"), 2)
+    return cells.groupBy(*keys).agg(*(merged(f) for f in cells.schema if f.name not in ("trip_date", "pickup_hour")))
 
-    daily = groups.where(F.col("_gid") == _gid({"trip_date"})).select(
+
+def finish_daily(sums: DataFrame) -> DataFrame:
+    """The daily mart from the measures of each date, newest first."""
+    return sums.select(
         "trip_date",
-        F.col("n").alias("total_trips"),
-        r2("distance").alias("avg_distance"),
-        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
-        r2("speed").alias("avg_speed"),
+        "total_trips",
+        *rounded_means(),
+        speed_mean(F.col("s_speed"), F.col("c_speed")).alias("avg_speed"),
         "high_speed_trips",
         "long_distance_trips",
         "min_distance",
@@ -173,36 +173,45 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
         "min_duration",
         "max_duration",
     ).orderBy(F.col("trip_date").desc())
-    hourly = groups.where(F.col("_gid") == _gid({"pickup_hour", "day_of_week"})).select(
+
+
+def rounded_means() -> list[Column]:
+    return [
+        ratio_half_away(F.col("s_distance"), F.col("c_distance")).alias("avg_distance"),
+        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60).alias("avg_duration_minutes"),
+        ratio_half_away(F.col("s_passengers"), F.col("c_passengers")).alias("avg_passengers"),
+    ]
+
+
+def marts_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """The three marts, with the rows and the order of their own functions."""
+    daily = finish_daily(add_up(cells, "trip_date"))
+    weekday = day_of_week_sunday0("trip_date").alias("day_of_week")
+    hourly = add_up(cells, "pickup_hour", weekday).select(
         "pickup_hour",
         "day_of_week",
         day_type("day_of_week").alias("day_type"),
-        F.col("n").alias("trip_count"),
-        r2("distance").alias("avg_distance"),
-        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
+        F.col("total_trips").alias("trip_count"),
+        *rounded_means(),
     ).orderBy("pickup_hour", "day_of_week")
-    monthly = groups.where(F.col("_gid") == _gid({"year", "month"})).select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("n").alias("total_trips"),
-        r2("distance").alias("avg_distance"),
-        ratio_half_away(F.col("s_duration"), F.col("c_duration") * 60, 2).alias("avg_duration_minutes"),
-        r2("passengers").alias("avg_passengers"),
-        r2("speed").alias("avg_speed_mph"),
-        F.round(F.col("s_distance"), 2).cast("double").alias("total_miles_traveled"),
-        ratio_half_away(F.col("s_duration"), F.lit(3600), 2).alias("total_hours"),
+    monthly = add_up(cells, F.year("trip_date").alias("year"), F.month("trip_date").alias("month")).select(
+        "year",
+        "month",
+        "total_trips",
+        *rounded_means(),
+        speed_mean(F.col("s_speed"), F.col("c_speed")).alias("avg_speed_mph"),
+        F.round("s_distance", 2).cast("double").alias("total_miles_traveled"),
+        ratio_half_away(F.col("s_duration"), F.lit(3600)).alias("total_hours"),
     ).orderBy("year", "month")
     return {"daily_trip_summary": daily, "hourly_trip_patterns": hourly, "monthly_summary": monthly}
 
 
-def checks_from_groups(groups: DataFrame) -> list:
-    """The nine data-test rows from the grouping-sets result."""
-    row = groups.where(F.col("_gid") == _gid(set())).first()
-    out = []
-    for i, chk in enumerate(quality.STAGING_SUITE):
-        failures = int(row[f"check_{i}"]) if row is not None else 0
-        status = "pass" if failures == 0 else chk.severity
-        out.append({"check_name": chk.check_name, "column_name": chk.column_name, "severity": chk.severity,
-                    "failures": failures, "status": status})
-    return out
+def checks_from_cells(cells: DataFrame) -> list:
+    """The nine data-test rows, added up over all cells."""
+    names = [f"check_{i}" for i in range(len(quality.STAGING_SUITE))]
+    row = cells.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
+    return [
+        {"check_name": chk.check_name, "column_name": chk.column_name, "severity": chk.severity,
+         "failures": int(row[n]), "status": chk.severity if row[n] else "pass"}
+        for n, chk in zip(names, quality.STAGING_SUITE)
+    ]

@@ -24,12 +24,17 @@ def mean_minutes2(expr: str) -> str:
     return ratio_sql(f"SUM(CAST(ROUND({expr} * 60) AS HUGEINT))", f"(60 * COUNT({expr}))")
 
 
-def ratio_sql(total: str, count: str, places: int = 2) -> str:
-    """``total / count`` rounded half away from zero, exactly; ``total`` a decimal of scale <= 6."""
-    k = 10**places
+def mean_speed2(expr: str) -> str:
+    """Mean of speeds rounded half away from zero: summed with 15 decimals, ties found with 9."""
+    return ratio_sql(f"ROUND(SUM(({expr})::DECIMAL(22, 15)), 9)", f"COUNT({expr})", scale=9)
+
+
+def ratio_sql(total: str, count: str, places: int = 2, scale: int = 6) -> str:
+    """``total / count`` rounded half away from zero, exactly; ``total`` a decimal of at most ``scale``."""
+    k, unit = 10**places, 10**scale
     return (
-        f"(CASE WHEN ({count}) > 0 THEN sign({total}) * ((CAST(abs({total}) * 1000000 AS HUGEINT) * {2 * k}"
-        f" + ({count}) * 1000000) // (2 * ({count}) * 1000000)) / {k} END)"
+        f"(CASE WHEN ({count}) > 0 THEN sign({total}) * ((CAST(abs({total}) * {unit} AS HUGEINT) * {2 * k}"
+        f" + ({count}) * {unit}) // (2 * ({count}) * {unit})) / {k} END)"
     )
 
 
@@ -123,7 +128,7 @@ daily AS (
            {mean2("trip_distance")} AS avg_distance,
            {mean_minutes2("trip_duration_minutes")} AS avg_duration_minutes,
            {mean2("passenger_count")} AS avg_passengers,
-           {mean2("avg_speed_mph")} AS avg_speed,
+           {mean_speed2("avg_speed_mph")} AS avg_speed,
            CAST(COUNT(*) FILTER (WHERE avg_speed_mph > 30) AS BIGINT) AS high_speed_trips,
            CAST(COUNT(*) FILTER (WHERE trip_distance > 10) AS BIGINT) AS long_distance_trips,
            MIN(trip_distance) AS min_distance,
@@ -150,7 +155,7 @@ monthly AS (
            {mean2("trip_distance")} AS avg_distance,
            {mean_minutes2("trip_duration_minutes")} AS avg_duration_minutes,
            {mean2("passenger_count")} AS avg_passengers,
-           {mean2("avg_speed_mph")} AS avg_speed_mph,
+           {mean_speed2("avg_speed_mph")} AS avg_speed_mph,
            {sum2("trip_distance")} AS total_miles_traveled,
            {ratio_sql("SUM(CAST(ROUND(trip_duration_minutes * 60) AS HUGEINT))", "3600::HUGEINT")} AS total_hours
     FROM staged
@@ -678,3 +683,20 @@ SELECT CAST((SELECT COUNT(*) FROM ok) AS BIGINT) AS succeeded,
        CAST((SELECT COUNT(*) FROM discovered) - (SELECT COUNT(*) FROM pending) AS BIGINT) AS skipped
 """
 )
+
+# Every date has its first moment as an event, which carries over the trips under way at midnight.
+PEAK_TRIPS_UNDER_WAY_SQL = (
+    PROCESSED_TRIPS_CTE
+    + """
+, changes AS (
+    SELECT tpep_pickup_datetime AS moment, 1 AS change FROM processed
+    UNION ALL SELECT tpep_dropoff_datetime, -1 FROM processed
+    UNION ALL SELECT DISTINCT date_trunc('day', tpep_dropoff_datetime)::TIMESTAMP, 0 FROM processed
+),
+running AS (
+    SELECT moment, SUM(SUM(change)) OVER (ORDER BY moment) AS under_way FROM changes GROUP BY moment
+)
+SELECT moment::DATE AS trip_date, MAX(under_way)::BIGINT AS peak_trips, ARG_MIN(moment, (-under_way, moment)) AS peak_at
+FROM running WHERE under_way > 0 GROUP BY 1
+"""
+)

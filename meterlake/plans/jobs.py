@@ -7,8 +7,8 @@ over stored inventory tables or over listings made from real folders.
 Cleaning reads the raw rows once: the rows are classified, the funnel counts
 are observed on the way, and the kept rows are written partitioned by pickup
 year and month without any shuffle.  Building the marts reads the staging
-columns once: one grouping-sets aggregate produces the daily, hourly and
-monthly groups and the data-test counts together.
+columns once: one aggregate by date and hour holds what the daily, hourly and
+monthly marts and the data tests add up.
 """
 
 from __future__ import annotations
@@ -201,21 +201,21 @@ def build_marts_job(
 ) -> MartsReport:
     """Staging view, nine data tests and the three marts, rebuilt in full.
 
-    The grouped result (one row per day, hour cell and month) is written with
-    a reliable checkpoint before the marts are split from it, so the staged
+    The sums of each date and hour are written with a reliable checkpoint before
+    the marts are added up from them, so the staged
     trips are scanned exactly once and a lost executor does not rescan them.
     Error-level test failures fail the job; warnings are logged.
     """
     staged = cleaning.stage_trips(lake_files.scan_partitioned(spark, processed_root))
     staged.createOrReplaceTempView(staging_view)
-    groups = reliable_checkpoint(marts.mart_groups(staged))
-    checks = marts.checks_from_groups(groups)
+    cells = reliable_checkpoint(marts.hour_cells(staged))
+    checks = marts.checks_from_cells(cells)
     for c in checks:
         if c["status"] == "warn":
             log.warning("data test warning: %s(%s) failures=%d", c["check_name"], c["column_name"], c["failures"])
     quality.enforce(checks)
     tables = {}
-    for name, mart in marts.marts_from_groups(groups).items():
+    for name, mart in marts.marts_from_cells(cells).items():
         path = f"{marts_root.rstrip('/')}/{name}"
         sinks.materialize_table(mart, name, path)
         tables[name] = path

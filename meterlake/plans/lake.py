@@ -116,4 +116,4 @@ class TripLake:
         For queries that need every mart: the trips are read once instead of
         three times, and the marts are cut from a few thousand grouped rows.
         """
-        return marts.marts_from_groups(reliable_checkpoint(marts.mart_groups(self.staged)))
+        return marts.marts_from_cells(reliable_checkpoint(marts.hour_cells(self.staged)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.config import DAILY_SERVING
-from meterlake.operators import audit, cleaning, money, quality, reports, sketches, zones
+from meterlake.operators import audit, cleaning, fleet, money, quality, reports, sketches, zones
 from meterlake.plans import jobs
 from meterlake.plans.lake import ROW_ID, TripLake
 from meterlake.session import scratch_dir
@@ -473,3 +473,8 @@ def daily_scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
         poll_s=5.0,
         retry_delay_s=5.0,
     )
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: the most trips under way at one moment, and the first such moment."""
+    return fleet.peak_trips_under_way(TripLake(spark, folder).processed)

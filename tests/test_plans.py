@@ -83,9 +83,9 @@ def test_cleaning_write_has_no_shuffle_of_trip_rows(lake):
 
 def test_marts_job_scans_staging_once(spark, lake, tmp_path):
     staged = cleaning.stage_trips(lake.processed)
-    plan = formatted(marts.mart_groups(staged))
+    plan = formatted(marts.hour_cells(staged))
     assert len(_trip_scans(plan)) == 2  # one per layout, shared by all three marts and the checks
-    assert "Expand" in plan
+    assert "Expand" not in plan
 
 
 def test_exact_means_stay_in_generated_code(lake):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlake.functions import exact_sum, mean_half_away, mean_minutes_half_away, ratio_half_away, sum_half_away
+from meterlake.functions import exact_sum, mean_half_away, mean_minutes_half_away, ratio_half_away, speed_mean, speed_sum, sum_half_away
 
 # Values with three decimals make exact ties at two decimals common.
 values = st.integers(min_value=-200_000, max_value=200_000).map(lambda k: k / 1000)
@@ -57,3 +57,9 @@ def test_mean_of_whole_second_durations_is_exact(spark):
     seconds = [300] * 9 + [303]
     df = spark.createDataFrame([(s / 60,) for s in seconds], "minutes double")
     assert df.agg(mean_minutes_half_away("minutes")).first()[0] == 5.01
+
+
+def test_mean_speed_on_a_tie_rounds_away(spark):
+    """Made-up trips of 36 minutes: their mean speed is 10.025 exactly."""
+    df = spark.createDataFrame([(6.02,)] * 5 + [(5.99,)], "miles double").withColumn("speed", F.col("miles") / (F.lit(36.0) / 60))
+    assert df.agg(speed_mean(speed_sum("speed"), F.count("speed"))).first()[0] == 10.03
