@@ -70,7 +70,7 @@ def test_report_of_odd_conversations(spark):
         (2, 3, None, None, None), (2, 3, None, None, None),
         (3, 0, "system", "Be kind.", None), (3, 0, "system", "Be kind.", None), (3, 1, "user", "So", None),
         (None, 0, "user", "Nobody.", None),
-    ]
+    ]
     turns = spark.createDataFrame(rows, SCHEMA)
     ids = spark.createDataFrame([(1,), (4,), (3,), (2,), (4,), (None,)], "conv_id long")
     got = {r[0]: tuple(r)[1:-1] for r in repair.repair_report(turns, ids).collect()}
