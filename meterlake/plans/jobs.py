@@ -284,6 +284,18 @@ def ingest_new_files(
     Returns one row: succeeded, failed, skipped.  ``layouts`` are raw
     layouts, or already conformed ones when ``conformed`` is set.
     """
+    return _ingest(spark, listing, lake_listing, layouts, lake_root, raw_folder, conformed).drop("rows_landed")
+
+
+def _ingest(
+    spark: SparkSession,
+    listing: DataFrame,
+    lake_listing: DataFrame,
+    layouts: Sequence[DataFrame],
+    lake_root: str,
+    raw_folder: str,
+    conformed: bool,
+) -> DataFrame:
     root = lake_root.rstrip("/")
     ledger = f"{root}/_landed"
     candidates = discovery.discover_files(listing, raw_folder)
@@ -294,18 +306,22 @@ def ingest_new_files(
         counts = _ingest_listed(spark, sorted({r["file_name"] for r in listed}), landed, trips, root, ledger)
     else:
         counts = _ingest_distributed(candidates, landed, trips, root, ledger)
-    log.info("ingest: succeeded=%d failed=%d skipped=%d", *counts)
-    return spark.createDataFrame([counts], "succeeded bigint, failed bigint, skipped bigint")
+    log.info("ingest: succeeded=%d failed=%d skipped=%d rows_landed=%d", *counts)
+    return spark.createDataFrame([counts], "succeeded bigint, failed bigint, skipped bigint, rows_landed bigint")
 
 
-def _land(spark: SparkSession, rows: DataFrame, succeeded: DataFrame, root: str, ledger: str) -> None:
-    sinks.replace_partitions(rows, f"{root}/trips", partition_columns=(SOURCE_FILE,))
+def _land(spark: SparkSession, rows: DataFrame, succeeded: DataFrame, root: str, ledger: str) -> int:
+    """Write the rows and record their files; returns the number of rows, counted while writing."""
+    landed = Observation("landed_rows")
+    counted = rows.observe(landed, F.count(F.lit(1)).alias("n"))
+    sinks.replace_partitions(counted, f"{root}/trips", partition_columns=(SOURCE_FILE,))
     succeeded.select("file_name").withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(ledger)
+    return int(landed.get["n"])
 
 
 def _ingest_listed(
     spark: SparkSession, names: list[str], landed: DataFrame, trips: DataFrame, root: str, ledger: str
-) -> tuple[int, int, int]:
+) -> tuple[int, int, int, int]:
     """Landing for a bounded candidate list: small collects and pushed IN filters."""
     already = {
         r["landed_name"] for r in landed.where(F.col("landed_name").isin(names)).select("landed_name").distinct().collect()
@@ -315,15 +331,16 @@ def _ingest_listed(
         r[SOURCE_FILE] for r in trips.where(F.col(SOURCE_FILE).isin(pending)).select(SOURCE_FILE).distinct().collect()
     }
     succeeded = [n for n in pending if n in readable]
+    rows_landed = 0
     if succeeded:
         rows = trips.where(F.col(SOURCE_FILE).isin(succeeded))
-        _land(spark, rows, spark.createDataFrame([(n,) for n in succeeded], "file_name string"), root, ledger)
-    return len(succeeded), len(pending) - len(succeeded), len(names) - len(pending)
+        rows_landed = _land(spark, rows, spark.createDataFrame([(n,) for n in succeeded], "file_name string"), root, ledger)
+    return len(succeeded), len(pending) - len(succeeded), len(names) - len(pending), rows_landed
 
 
 def _ingest_distributed(
     candidates: DataFrame, landed: DataFrame, trips: DataFrame, root: str, ledger: str
-) -> tuple[int, int, int]:
+) -> tuple[int, int, int, int]:
     """Landing for a very long candidate list: joins instead of collected lists."""
     spark = candidates.sparkSession
     pending = inventory.pending_files(candidates, landed)
@@ -335,9 +352,10 @@ def _ingest_distributed(
     n_candidates = candidates.count()
     n_pending = pending.count()
     n_succeeded = succeeded.count()
+    rows_landed = 0
     if n_succeeded:
-        _land(spark, evolving.restrict_to_files(rows, succeeded), succeeded, root, ledger)
-    return n_succeeded, n_pending - n_succeeded, n_candidates - n_pending
+        rows_landed = _land(spark, evolving.restrict_to_files(rows, succeeded), succeeded, root, ledger)
+    return n_succeeded, n_pending - n_succeeded, n_candidates - n_pending, rows_landed
 
 
 def refresh_changed_months(
@@ -525,7 +543,7 @@ def ingest_raw_folder_job(
     The source is listed (metadata only); files already landed, by base name
     in ``lake_listing`` or in the lake's own ledger, are skipped; the rest are
     read by footer layout and landed as in :func:`ingest_new_files`.
-    Returns one row: succeeded, failed (unreadable), skipped.
+    Returns one row: succeeded, failed (unreadable) and skipped files, and rows_landed.
     """
     listing = raw.list_source(spark, source_root)
     discovered = discovery.discover_files(listing, raw_folder)
@@ -534,4 +552,4 @@ def ingest_raw_folder_job(
         lake_listing = spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp_ntz")
     if not layouts:
         layouts = [evolving.empty_conformed(spark)]
-    return ingest_new_files(spark, listing, lake_listing, layouts, lake_root, raw_folder, conformed=True)
+    return _ingest(spark, listing, lake_listing, layouts, lake_root, raw_folder, conformed=True)
