@@ -700,3 +700,28 @@ SELECT moment::DATE AS trip_date, MAX(under_way)::BIGINT AS peak_trips, ARG_MIN(
 FROM running WHERE under_way > 0 GROUP BY 1
 """
 )
+
+_RAW_COLUMNS = {
+    "double": "passenger_count trip_distance ratecodeid fare_amount extra mta_tax tip_amount tolls_amount "
+    "improvement_surcharge total_amount congestion_surcharge airport_fee",
+    "whole": "vendorid pulocationid dolocationid payment_type trip_type",
+    "other": "tpep_pickup_datetime tpep_dropoff_datetime store_and_fwd_flag",
+}
+
+
+def _column_profile(name: str, kind: str) -> str:
+    number = name if kind == "whole" else f"CASE WHEN NOT isnan({name}) THEN {name} END" if kind == "double" else "NULL"
+    return f"""SELECT y AS file_year, '{name}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({name}) AS nulls,
+        {f"COUNT(*) FILTER (WHERE isnan({name}))" if kind == "double" else "0::BIGINT"} AS nans,
+        COUNT(DISTINCT {name}) AS distinct_values,
+        MIN({number})::DOUBLE AS min_value, MAX({number})::DOUBLE AS max_value FROM yearly GROUP BY y"""
+
+
+PROFILE_RAW_COLUMNS_SQL = (
+    PROCESSED_TRIPS_CTE
+    + """, yearly AS (
+    SELECT *, TRY_CAST(split_part(regexp_extract(source_file, '[^_]*$'), '-', 1) AS INTEGER) AS y FROM rows_read
+)
+"""
+    + " UNION ALL ".join(_column_profile(name, kind) for kind, names in _RAW_COLUMNS.items() for name in names.split())
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.config import DAILY_SERVING
-from meterlake.operators import audit, cleaning, fleet, money, quality, reports, sketches, zones
+from meterlake.operators import audit, cleaning, fleet, forecast, money, profiles, quality, reports, routes, sketches, zones
 from meterlake.plans import jobs
 from meterlake.plans.lake import ROW_ID, TripLake
 from meterlake.session import scratch_dir
@@ -478,3 +478,19 @@ def daily_scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
 def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: the most trips under way at one moment, and the first such moment."""
     return fleet.peak_trips_under_way(TripLake(spark, folder).processed)
+
+
+def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values and range of every raw column per delivery year."""
+    return profiles.profile_raw_columns(TripLake(spark, folder).rows_read)
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily pickups per zone forecast for the last four weeks, beside the actual ones."""
+    return forecast.zone_demand_forecast(TripLake(spark, folder).processed)
+
+
+def fastest_zone_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Least travel time between any two zones along observed trips."""
+    lake = TripLake(spark, folder)
+    return routes.fastest_zone_routes(lake.processed, lake.table("zone_lookup"))
