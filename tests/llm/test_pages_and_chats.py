@@ -75,3 +75,10 @@ def test_every_speaker_is_the_assistant_once(spark):
     parts = chat.rotate_perspectives(df, turns_per_part=2).where("speaker = 'ann'").orderBy("part").collect()
     assert "".join(p.text for p in parts) == ann.text and [p.n_turns for p in parts] == [2, 2, 1]
     assert chat.rotate_perspectives(df.where("false")).count() == 0
+
+
+def test_pages_cut_inside_a_tag_end_there():
+    """A made-up page that stops within the fiftieth attribute of an element."""
+    cut = "<p>Kept text.</p><div " + " ".join(f'data-{k}="a > b"' for k in range(50)) + ' title="never closed'
+    assert main_text.TOKEN.sub("", cut) == "Kept text."
+    assert main_text.TOKEN.sub("", "<a title='x > y' href=\"z\">link</a> 1 < 2 <b id=\"open>bold</b>") == "link 1 < 2 bold"
