@@ -37,18 +37,33 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Combinations of address parts that mark bad pages: rule_id, tokens, confidence.
+    """Combinations of address parts that mark bad pages, as an inverted index.
 
     ``labelled`` has tokens and bad (boolean).  Frequent combinations are mined
     with FP-growth; those kept end in a bad verdict with at least
     ``min_confidence``, in at least ``min_support`` of the labelled rows.
+
+    Parts found on exactly the same rows say the same and are mined as one item:
+    otherwise a single long address brings every subset of its words.  One row for
+    each token that can stand for an item of a rule: token, item, rule_id,
+    confidence and needed (the number of items of the rule).
     """
-    baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    if baskets.isEmpty():
-        return baskets.sparkSession.createDataFrame([], "rule_id long, tokens array<string>, confidence double")
+    if labelled.isEmpty():
+        return labelled.sparkSession.createDataFrame([], "token string, item string, rule_id long, confidence double, needed int")
+    numbered = labelled.withColumn("row", F.monotonically_increasing_id())
+    found = reliable_checkpoint(numbered.select("row", "bad", F.explode_outer("tokens").alias("token")))
+    mark = F.xxhash64("row").cast("decimal(20,0)")
+    places = found.where("token is not null").groupBy("token").agg(F.count("*").alias("n"), F.sum(mark).alias("rows"))
+    names = places.groupBy("n", "rows").agg(F.min("token").alias("item"))
+    items = reliable_checkpoint(places.join(names, ["n", "rows"]).select("token", "item"))
+
+    named = found.join(items, "token", "left")
+    basket = F.collect_set("item")  # a null is no item
+    baskets = named.groupBy("row", "bad").agg(basket.alias("items")).select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.array_contains("consequent", BAD))
-    return found.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence")
+    rules = model.associationRules.where(F.array_contains("consequent", BAD))
+    rule = F.xxhash64(F.array_sort("antecedent")).alias("rule_id")
+    return rules.select(rule, "confidence", F.size("antecedent").alias("needed"), F.explode("antecedent").alias("item")).join(items, "item")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -78,11 +93,10 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str]
     )
     mined = reliable_checkpoint(mine_rules(parts.join(judged, "page_id").select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), "bad")))
 
-    # Inverted index: part -> rules with it; a rule fits where all its parts are found.
-    index = mined.select("rule_id", "confidence", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    # A rule fits where each of its items is found.
     places = parts.select("host", "path").distinct()
-    found = places.withColumn("token", F.explode(url_tokens(F.col("host"), F.col("path")))).join(broadcast_if_small(index), "token")
-    whole = found.groupBy("host", "path", "rule_id", "needed", "confidence").count().where(F.col("count") == F.col("needed"))
+    found = places.withColumn("token", F.explode(url_tokens(F.col("host"), F.col("path")))).join(broadcast_if_small(mined), "token")
+    whole = found.groupBy("host", "path", "rule_id", "needed", "confidence").agg(F.count_distinct("item").alias("fit")).where("fit = needed")
     blocked = whole.groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
     out = parts.withColumn("rule", rule).withColumn("given", verdict).join(blocked, ["host", "path"], "left")
     learned = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")

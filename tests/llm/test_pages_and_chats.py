@@ -82,3 +82,13 @@ def test_pages_cut_inside_a_tag_end_there():
     cut = "<p>Kept text.</p><div " + " ".join(f'data-{k}="a > b"' for k in range(50)) + ' title="never closed'
     assert main_text.TOKEN.sub("", cut) == "Kept text."
     assert main_text.TOKEN.sub("", "<a title='x > y' href=\"z\">link</a> 1 < 2 <b id=\"open>bold</b>") == "link 1 < 2 bold"
+
+
+def test_a_long_labelled_address_is_mined_in_time(spark):
+    """Made-up pages, one with forty words in its address; any of them marks a page as bad."""
+    title = "-".join(f"word{k}" for k in range(40))
+    urls = [f"https://site{k}.net/page/{k}" for k in range(30)] + [f"https://long.net/{title}", "https://other.net/word7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(k, 1, int(k == 30)) for k in range(31)], "doc_id long, quality int, toxic int")
+    blocked = {r.page_id for r in url_rules.judge_urls(pages, labels).where("verdict = 'block'").collect()}
+    assert blocked == {30, 31}
