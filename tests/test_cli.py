@@ -47,6 +47,6 @@ def test_folder_commands(spark, tmp_path, capsys):
     funnel = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert (funnel["initial_rows"], funnel["after_required"], funnel["written"]) == (5, 4, 3)
     assert main(["ingest-folder", "--source", source, "--lake", lake]) == 0
-    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"succeeded": 1, "failed": 0, "skipped": 0}
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"succeeded": 1, "failed": 0, "skipped": 0, "rows_landed": 5}
     assert main(["ingest-folder", "--source", source, "--lake", lake]) == 0
-    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"succeeded": 0, "failed": 0, "skipped": 1}
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"succeeded": 0, "failed": 0, "skipped": 1, "rows_landed": 0}
