@@ -1,4 +1,4 @@
-"""How many vehicles are busy at the same time."""
+"""How many vehicles are busy at the same time, and how many each zone needs."""
 
 from __future__ import annotations
 
@@ -48,3 +48,31 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     return busy.groupBy(F.to_date("moment").alias("trip_date")).agg(
         F.max("under_way").alias("peak_trips"), F.min_by("moment", F.struct(-F.col("under_way"), "moment")).alias("peak_at")
     )
+
+
+def vehicles_needed_by_zone(trips: DataFrame) -> DataFrame:
+    """Per date and zone: ``pickups``, ``dropoffs`` and ``vehicles_needed``.
+
+    That is the least number of free vehicles at midnight with which every pickup of
+    the date finds one, if a pickup takes a vehicle from its zone, a dropoff leaves one
+    there, and none moves empty.  A vehicle freed at the moment of a pickup can serve it.
+    Repeated rows count each time; ends without a zone or a time are left out.
+
+    Events are added up by moment, then by hour, and only the hours of a date are
+    carried into each other, so a busy zone's date is never one task's work.
+    """
+    event = lambda zone, moment, pickups, dropoffs: F.struct(
+        F.col(zone).alias("zone_id"), F.col(moment).alias("moment"), F.lit(pickups).alias("pickups"), F.lit(dropoffs).alias("dropoffs")
+    )
+    ends = trips.select(F.inline(F.array(event("pulocationid", PICKUP, 1, 0), event("dolocationid", DROPOFF, 0, 1))))
+    totals = (F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    moments = ends.where("zone_id is not null and moment is not null").groupBy("zone_id", "moment").agg(*totals)
+
+    missing = F.sum(F.col("pickups") - F.col("dropoffs"))
+    hour = F.date_trunc("hour", "moment").cast("timestamp_ntz")
+    so_far = W.partitionBy("zone_id", "hour").orderBy("moment").rowsBetween(W.unboundedPreceding, 0)
+    swept = moments.withColumn("hour", hour).withColumn("missing", missing.over(so_far))
+    hours = swept.groupBy("zone_id", "hour").agg(*totals, F.max("missing").alias("missing")).withColumn("trip_date", F.to_date("hour"))
+    earlier = W.partitionBy("trip_date", "zone_id").orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
+    carried = hours.withColumn("missing", F.col("missing") + F.coalesce(missing.over(earlier), F.lit(0)))
+    return carried.groupBy("trip_date", "zone_id").agg(*totals, F.greatest(F.max("missing"), F.lit(0)).alias("vehicles_needed"))

@@ -725,3 +725,56 @@ PROFILE_RAW_COLUMNS_SQL = (
 """
     + " UNION ALL ".join(_column_profile(name, kind) for kind, names in _RAW_COLUMNS.items() for name in names.split())
 )
+
+
+# The least stock covers the largest lack of vehicles after any moment of the date.
+VEHICLES_NEEDED_BY_ZONE_SQL = (
+    PROCESSED_TRIPS_CTE
+    + """
+, ends AS (
+    SELECT pulocationid AS zone_id, tpep_pickup_datetime AS moment, 1 AS p, 0 AS d FROM processed
+    UNION ALL SELECT dolocationid, tpep_dropoff_datetime, 0, 1 FROM processed
+),
+swept AS (
+    SELECT moment::DATE AS trip_date, zone_id, SUM(p) AS p, SUM(d) AS d,
+           SUM(SUM(p) - SUM(d)) OVER (PARTITION BY zone_id, moment::DATE ORDER BY moment) AS missing
+    FROM ends WHERE zone_id IS NOT NULL GROUP BY zone_id, moment
+)
+SELECT trip_date, zone_id, SUM(p)::BIGINT AS pickups, SUM(d)::BIGINT AS dropoffs,
+       GREATEST(MAX(missing), 0)::BIGINT AS vehicles_needed
+FROM swept GROUP BY 1, 2
+"""
+)
+
+NEAR_REPEAT_TRIPS_SQL = _q(
+    """
+SELECT s.resend_id, COUNT(t.tpep_pickup_datetime)::BIGINT AS matches,
+       ARG_MIN(t.tpep_pickup_datetime, (ABS(epoch_us(t.tpep_pickup_datetime) - epoch_us(s.tpep_pickup_datetime)), t.tpep_pickup_datetime))
+           FILTER (WHERE t.tpep_pickup_datetime IS NOT NULL) AS nearest_pickup
+FROM trip_resends s LEFT JOIN rows_read t
+  ON t.vendorid = s.VendorID AND t.pulocationid = s.PULocationID AND t.dolocationid = s.DOLocationID
+ AND ABS(epoch_us(t.tpep_pickup_datetime) - epoch_us(s.tpep_pickup_datetime)) <= 120000000
+ AND ABS(epoch_us(t.tpep_dropoff_datetime) - epoch_us(s.tpep_dropoff_datetime)) <= 120000000
+GROUP BY s.resend_id
+"""
+)
+
+PUBLISH_PRIVATE_TRIPS_SQL = _q(
+    """
+, named AS (
+    SELECT t.*, COALESCE(p.borough, 'Unknown') AS pb, COALESCE(d.borough, 'Unknown') AS db
+    FROM (SELECT DISTINCT * FROM processed) t
+    LEFT JOIN zone_lookup p ON p.location_id = t.pulocationid LEFT JOIN zone_lookup d ON d.location_id = t.dolocationid
+),
+first_round AS (SELECT *, COUNT(*) OVER (PARTITION BY year, month, pulocationid, dolocationid) AS n1 FROM named),
+second_round AS (SELECT *, COUNT(*) FILTER (WHERE n1 < 10) OVER (PARTITION BY year, month, pulocationid, db) AS n2 FROM first_round),
+third_round AS (SELECT *, COUNT(*) FILTER (WHERE n1 < 10 AND n2 < 10) OVER (PARTITION BY year, month, pb, db) AS n3 FROM second_round),
+dealt AS (
+    SELECT *, CASE WHEN n1 >= 10 THEN 1 WHEN n2 >= 10 THEN 2 WHEN n3 >= 10 THEN 3 END AS detail FROM third_round
+)
+SELECT detail, year, month, CASE WHEN detail < 3 THEN pulocationid END AS pulocationid,
+       CASE WHEN detail = 1 THEN dolocationid END AS dolocationid, pb AS pickup_borough, db AS dropoff_borough,
+       COUNT(*)::BIGINT AS trips, AVG(trip_distance) AS avg_distance, AVG(trip_duration_minutes) AS avg_duration
+FROM dealt WHERE detail IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.config import MART_NAMES, PICKUP, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
-from meterlake.operators import cleaning, marts, quality
+from meterlake.operators import cleaning, marts, quality, resends
 from meterlake.session import reliable_checkpoint
 from meterlake.sinks import files as sinks
 from meterlake.sinks import serving
@@ -358,6 +358,17 @@ def _ingest_distributed(
     return n_succeeded, n_pending - n_succeeded, n_candidates - n_pending, rows_landed
 
 
+def screen_resends(resent: DataFrame, trips: DataFrame, output: str) -> DataFrame:
+    """Write the resent trips that ``trips`` does not hold yet to ``output``, with all their columns.
+
+    Returns the matches of every resend, see :func:`resends.near_repeat_trips`.
+    """
+    matches = reliable_checkpoint(resends.near_repeat_trips(resent, trips))
+    new = resent.join(matches.where("matches = 0"), "resend_id", "left_semi")
+    new.write.mode("overwrite").options(**sinks.COMMIT_OPTIONS).parquet(output)
+    return matches
+
+
 def refresh_changed_months(
     spark: SparkSession,
     listing: DataFrame,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.config import DAILY_SERVING
-from meterlake.operators import audit, cleaning, fleet, forecast, money, profiles, quality, reports, routes, sketches, zones
+from meterlake.operators import audit, cleaning, fleet, forecast, money, privacy, profiles, quality, reports, routes, sketches, zones
 from meterlake.plans import jobs
 from meterlake.plans.lake import ROW_ID, TripLake
 from meterlake.session import scratch_dir
@@ -494,3 +494,20 @@ def fastest_zone_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Least travel time between any two zones along observed trips."""
     lake = TripLake(spark, folder)
     return routes.fastest_zone_routes(lake.processed, lake.table("zone_lookup"))
+
+
+def vehicles_needed_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Free vehicles each zone needs at the start of each date so that every pickup finds one."""
+    return fleet.vehicles_needed_by_zone(TripLake(spark, folder).processed)
+
+
+def near_repeat_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Match resent trips with the lake's and write the new ones; matches per resend."""
+    lake = TripLake(spark, folder)
+    return jobs.screen_resends(lake.table("trip_resends"), lake.rows_read, scratch_dir(spark, "resends"))
+
+
+def publish_private_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trip flows of at least ten trips a row, between zones or, where too few, boroughs."""
+    lake = TripLake(spark, folder)
+    return privacy.publish_private_trips(audit.dedupe_trips(lake.processed), lake.table("zone_lookup"))

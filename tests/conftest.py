@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from meterlake.session import SESSION_DEFAULTS
 
-LAKE_TABLES = ("trip_records", "trip_records_legacy", "raw_files", "landed_files", "zone_lookup")
+LAKE_TABLES = ("trip_records", "trip_records_legacy", "raw_files", "landed_files", "zone_lookup", "trip_resends")
 
 
 def data_root() -> str:

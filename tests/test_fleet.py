@@ -42,3 +42,25 @@ def test_peaks_equal_a_count_at_every_moment(spark):
     got = {r.trip_date: (r.peak_trips, r.peak_at) for r in fleet.peak_trips_under_way(df).collect()}
     assert got == brute_force(trips)
     assert fleet.peak_trips_under_way(df.limit(0)).count() == 0
+
+
+def test_vehicles_needed_equal_a_simulated_day(spark):
+    rng = random.Random(3)
+    start = datetime(2024, 2, 28)
+    at = lambda: start + timedelta(minutes=rng.randrange(0, 3 * 24 * 60, 7), microseconds=rng.choice((0, 1)))
+    trips = [(rng.choice((1, 1, 2, None)), rng.choice((1, 2, 999)), t, t + timedelta(minutes=rng.choice((7, 14, 700)))) for t in (at() for _ in range(400))]
+    events = {}
+    for pickup_zone, dropoff_zone, pickup, dropoff in trips:
+        for zone, moment, change in ((pickup_zone, pickup, 1), (dropoff_zone, dropoff, -1)):
+            if zone is not None:
+                events.setdefault((moment.date(), zone), []).append((moment, change))
+    want = {}
+    for key, day in events.items():
+        free = needed = 0
+        for _, change in sorted(day):  # at one moment, vehicles are freed first
+            free -= change
+            needed = max(needed, -free)
+        want[key] = (sum(c == 1 for _, c in day), sum(c == -1 for _, c in day), needed)
+    df = spark.createDataFrame(trips, f"pulocationid long, dolocationid long, {SCHEMA}")
+    assert {(r[0], r[1]): tuple(r[2:]) for r in fleet.vehicles_needed_by_zone(df).collect()} == want
+    assert fleet.vehicles_needed_by_zone(df.limit(0)).count() == 0
