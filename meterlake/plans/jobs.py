@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.config import MART_NAMES, PICKUP, SERVING_TABLES, SOURCE_FILE, CleaningRules, RULES
+from meterlake.functions import base_name
 from meterlake.operators import cleaning, marts, quality, resends
 from meterlake.session import reliable_checkpoint
 from meterlake.sinks import files as sinks
@@ -358,6 +359,51 @@ def _ingest_distributed(
     return n_succeeded, n_pending - n_succeeded, n_candidates - n_pending, rows_landed
 
 
+def reland_updated_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    lake_listing: DataFrame,
+    layouts: Sequence[DataFrame],
+    lake_root: str,
+    raw_folder: str = "incoming",
+) -> DataFrame:
+    """Replace the lake's rows of files that were delivered again after they had landed.
+
+    A file is outdated when its ``modified_at`` is later than its latest landing, by base
+    name in the lake listing or the ledger.  Returns one row per outdated file: file_name,
+    modified_at, landed_at (that latest landing) and rows_landed.  A file without any
+    readable row has rows_landed 0, keeps its earlier rows and stays outdated.
+
+    Each file is one partition of ``<lake_root>/trips`` and is overwritten whole, so the
+    rows of other files stay untouched and a run that was stopped can simply run again.
+    The landing time recorded is the start of the run: a file delivered once more while
+    the run reads it is outdated again.
+    """
+    root = lake_root.rstrip("/")
+    ledger = f"{root}/_landed"
+    started = spark.range(1).select(F.current_timestamp()).first()[0]
+    landings = lake_listing.select(base_name("object_key").alias("file_name"), F.col("last_modified").alias("landed_at"))
+    recorded = _read_ledger(spark, ledger)
+    if recorded is not None:
+        landings = landings.unionByName(recorded.where("file_name is not null").select("file_name", F.col("landed_at").cast("timestamp_ntz")))
+    latest = landings.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    discovered = discovery.discover_files(listing, raw_folder).select("file_name", "modified_at")
+    outdated = reliable_checkpoint(discovered.join(latest, "file_name").where("modified_at > landed_at"))
+
+    listed = [r["file_name"] for r in outdated.select("file_name").limit(discovery.MAX_LISTED_NAMES + 1).collect()]
+    names = listed if len(listed) <= discovery.MAX_LISTED_NAMES else None
+    rows = evolving.restrict_to_files(evolving.scan_evolving(layouts), outdated, names=names)
+    counts = rows.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("rows_landed"))
+    report = reliable_checkpoint(outdated.join(counts, "file_name", "left").fillna(0, ["rows_landed"]))
+    readable = report.where("rows_landed > 0")
+    if not readable.isEmpty():
+        sinks.replace_partitions(rows, f"{root}/trips", partition_columns=(SOURCE_FILE,))
+        # A source whose clock runs ahead must not make its files outdated for ever.
+        landed_at = F.greatest(F.lit(started), F.col("modified_at").cast("timestamp"))
+        readable.select("file_name", landed_at.alias("landed_at")).write.mode("append").parquet(ledger)
+    return report
+
+
 def screen_resends(resent: DataFrame, trips: DataFrame, output: str) -> DataFrame:
     """Write the resent trips that ``trips`` does not hold yet to ``output``, with all their columns.
 
