@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from meterlake.llm import chat, main_text, url_rules
 
 PAGE = (
@@ -92,3 +94,37 @@ def test_a_long_labelled_address_is_mined_in_time(spark):
     labels = spark.createDataFrame([(k, 1, int(k == 30)) for k in range(31)], "doc_id long, quality int, toxic int")
     blocked = {r.page_id for r in url_rules.judge_urls(pages, labels).where("verdict = 'block'").collect()}
     assert blocked == {30, 31}
+
+
+def test_deep_pages_and_long_tables_end_in_time(spark):
+    """Made-up pages: thousands of elements left open, and long tables whose rows differ in shape."""
+    deep = ["<div>Shop</div>" + "<div>" * 5000 + f"Depth {i}" + "</b></i>" * 5000 for i in range(5)]
+    rows = lambda i: "".join(f"<tr class=r{(k * k + i) % 7}><td>{k} of {i}</td>{'<td><p>x</p></td>' * (k % 3)}</tr>" for k in range(5000))
+    tables = [f"<div>Shop</div><table>{rows(i)}</table>" for i in range(5)]
+    assert texts_of(spark, deep) == [f"Depth {i}" for i in range(5)]
+    for i, text in enumerate(texts_of(spark, tables)):
+        assert [t for t in text.split("\n") if t != "x"] == [f"{k} of {i}" for k in range(5000)]
+
+
+def test_alignment_finds_the_most_pairs():
+    """Random small trees against a plain recursive count; dumped outlines come back the same."""
+    rng = random.Random(6)
+    tree = lambda depth: "<{0}>{1}</{0}>".format(rng.choice(("div", "ul")), "".join(tree(depth - 1) for _ in range(rng.randrange(4))) if depth else "")
+
+    def most(a, b):
+        if a.label != b.label:
+            return 0
+        best = [[0] * (len(b.inner) + 1) for _ in range(len(a.inner) + 1)]
+        for i, x in enumerate(a.inner, 1):
+            for j, y in enumerate(b.inner, 1):
+                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + most(x, y))
+        return best[-1][-1] + 1
+
+    for _ in range(200):
+        a, b = (main_text.outline_of(main_text.parse(tree(4))) for _ in range(2))
+        model = main_text.load(main_text.dump(a))
+        assert model.shape == a.shape and [s.number for _, s in model.walk()] == list(range(sum(1 for _ in a.walk())))
+        pairs = main_text.align(model, b)
+        assert len(pairs) == most(a, b) == len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs})
+        assert all(x.label == y.label for x, y in pairs)
+    assert main_text.in_order([1, 2, 3, 1, 2], [3, 1, 2, 2]) == [(0, 1), (1, 2), (4, 3)]
