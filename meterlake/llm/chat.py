@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -14,6 +14,19 @@ UNNAMED = "unknown"
 TURNS_PER_PART = 256
 
 
+def escaped(text: Column) -> Column:
+    """``text`` with a backslash more in every ``<|``, so that what people write starts no turn.
+
+    Taking one backslash out of ``<``, backslashes, ``|`` gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def escaped_name(name: Column) -> Column:
+    """A name in which no ``|>`` can end the line it stands in either."""
+    return F.regexp_replace(escaped(name), r"\|(\\*)>", r"|\\$1>")
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render each dialogue once per participant, who speaks as the assistant.
 
@@ -21,7 +34,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     their own turns are the assistant's, system turns stay, and everybody else
     is a user under their own name.  ``loss_spans`` gives the start and end (in
     characters of ``text``) of what the assistant says, the only part to train
-    on; ``messages`` holds the same turns as records.
+    on; ``messages`` holds the same turns as records.  Marks of turns inside texts
+    and names are escaped in ``text``, see :func:`escaped`.
 
     A dialogue longer than ``turns_per_part`` turns continues in further rows
     (``part`` 0, 1, ...), so no row has to hold an unbounded conversation.
@@ -40,7 +54,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     own = F.col("who").eqNullSafe(F.col("speaker"))
     role = F.when(own, "assistant").when(F.col("who") == SYSTEM, SYSTEM).otherwise("user")
     name = F.when(F.col("role") == "user", F.coalesce("who", F.lit(UNNAMED)))
-    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
+    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), escaped_name(F.col("name"))), F.lit("")), F.lit("|>\n"))
     part = ["conv_id", "speaker", "part"]
     before = W.partitionBy(*part).orderBy("position").rowsBetween(W.unboundedPreceding, -1)
     rendered = (
@@ -49,10 +63,12 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         .withColumn("role", role)
         .withColumn("name", name)
         .withColumn("head", head)
-        .withColumn("block", F.concat("head", "said", F.lit("<|end|>\n")))
+        .withColumn("block", F.concat("head", escaped(F.col("said")), F.lit("<|end|>\n")))
         .withColumn("start", F.coalesce(F.sum(F.length("block")).over(before), F.lit(0)) + F.length("head"))
+        # The assistant also learns to end its turn, but not the line break after that.
+        .withColumn("end", F.col("start") + F.length("block") - F.length("head") - 1)
     )
-    message = F.struct("position", "block", "start", "role", "name", F.col("said").alias("content"))
+    message = F.struct("position", "block", "start", "end", "role", "name", F.col("said").alias("content"))
     turns_of = F.col("turns")
     return (
         rendered.groupBy(*part)
@@ -63,7 +79,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
             F.array_join(turns_of["block"], "").alias("text"),
             F.transform(
                 F.filter(turns_of, lambda m: m["role"] == "assistant"),
-                lambda m: F.struct(m["start"].alias("start"), (m["start"] + F.length(m["content"]) + F.length(F.lit("<|end|>"))).alias("end")),
+                lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")),
             ).alias("loss_spans"),
             F.transform(
                 turns_of,
