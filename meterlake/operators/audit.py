@@ -76,22 +76,19 @@ def passenger_count_distribution(rows_read: DataFrame, rules: CleaningRules = RU
     )
 
 
-def file_volume_profile(discovered: DataFrame, rows_read: DataFrame, processed: DataFrame) -> DataFrame:
+def file_volume_profile(discovered: DataFrame, classified: DataFrame) -> DataFrame:
     """Per discovered file: rows read, rows kept, first and last non-null pickup.
 
-    Both trip tables are aggregated per file before the (small) join with the
-    file list, so no trip row is ever shuffled.
+    The classified rows are aggregated once per file before the (small) join with
+    the file list, so no trip row is ever shuffled.
     """
-    read = rows_read.groupBy(SOURCE_FILE).agg(
+    read = classified.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("reason").isNull()).alias("rows_kept"),
         F.min(PICKUP).alias("first_pickup"),
         F.max(PICKUP).alias("last_pickup"),
     )
-    kept = processed.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows_kept"))
-    files = discovered.select("file_name").distinct()
-    out = files.join(read, files["file_name"] == read[SOURCE_FILE], "left").drop(SOURCE_FILE)
-    out = out.join(kept, out["file_name"] == kept[SOURCE_FILE], "left").drop(SOURCE_FILE)
-    return out.select(
+    return discovered.select("file_name").distinct().join(read, "file_name", "left").select(
         "file_name",
         F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
         F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),

@@ -93,21 +93,19 @@ DAILY_FOR_YEAR_COLUMNS = (
 )
 
 
-def daily_for_year(daily: DataFrame, year: int | None = None, monthly: DataFrame | None = None) -> DataFrame:
-    """One year's daily rows by date; by default the latest year of the monthly mart.
+def daily_for_year(daily: DataFrame, year: int | None = None) -> DataFrame:
+    """One year's daily rows by date; by default the latest year with trips.
 
-    The default year is a one-row aggregate joined on the year, so the choice
-    happens inside the plan; an empty result is valid.
+    The latest year is taken over the mart's own rows, one per calendar date, so the
+    trips behind it are read once; an empty result is valid.
     """
     if year is not None:
         lo = F.make_date(F.lit(year), F.lit(1), F.lit(1))
         hi = F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
         rows = daily.where((F.col("trip_date") >= lo) & (F.col("trip_date") < hi))
     else:
-        if monthly is None:
-            raise ValueError("the default year needs the monthly mart")
-        latest = F.broadcast(monthly.agg(F.max("year").alias("_year")))
-        rows = daily.join(latest, F.year("trip_date") == F.col("_year"), "left_semi")
+        latest = F.max("trip_date").over(Window.partitionBy(F.lit(0)))
+        rows = daily.withColumn("_latest", latest).where(F.year("trip_date") == F.year("_latest"))
     return rows.select(*DAILY_FOR_YEAR_COLUMNS).orderBy("trip_date")
 
 

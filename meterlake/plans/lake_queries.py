@@ -144,7 +144,7 @@ def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def file_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per discovered file: rows read, rows kept and the pickup time range."""
     lake = TripLake(spark, folder)
-    return audit.file_volume_profile(lake.discovered, lake.rows_read, lake.processed)
+    return audit.file_volume_profile(lake.discovered, lake.classified)
 
 
 def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,9 +186,8 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_for_year(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """Daily rows of one year; by default the latest year of the monthly mart."""
-    lake = TripLake(spark, folder)
-    return reports.daily_for_year(lake.daily, year, lake.monthly)
+    """Daily rows of one year; by default the latest year with trips."""
+    return reports.daily_for_year(TripLake(spark, folder).daily, year)
 
 
 def monthly_explorer(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from meterlake.operators import cleaning, marts
+from meterlake.plans import lake_queries
 from meterlake.plans.lake import TripLake
 
 
@@ -134,3 +135,8 @@ def test_single_partition_exchanges_carry_only_partial_aggregates(spark, sf_tiny
                 assert not any(c in inputs for c in _RAW_COLUMNS), (name, inputs)
                 checked += 1
     assert checked >= 5
+
+
+@pytest.mark.parametrize("query", [lake_queries.daily_for_year, lake_queries.file_volume_profile])
+def test_reports_read_the_trips_once(spark, sf_small, query):
+    assert len(_trip_scans(formatted(query(spark, sf_small)))) == 2  # one scan per raw layout
