@@ -9,6 +9,8 @@ from meterlake.llm.words import SHINGLE_WORDS
 # Every byte stands for a random 64-bit number; a span's hash is its polynomial in BASE.
 BYTES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
+# A-Z become a-z and every ASCII white space a blank.
+PLAIN = bytes(32 if bytes([b]).isspace() else b for b in bytes(range(256)).lower())
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -34,7 +36,9 @@ def run_hashes(text: str | None, size: int = 1) -> np.ndarray:
     Words lie between ASCII white space, A-Z count as a-z.  A text of fewer words
     is one run; an empty one has none.
     """
-    data = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
+    data = (text or "").encode("utf-8", "surrogatepass").translate(PLAIN).strip()
+    if b"  " in data:
+        data = b" ".join(data.split())
     if not data:
         return np.empty(0, np.uint64)
     flat = np.frombuffer(data, np.uint8)
@@ -48,6 +52,12 @@ def run_hashes(text: str | None, size: int = 1) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order; by sorting, several times faster on short arrays than numpy's unique."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
+
+
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's word shingles."""
-    return np.unique(run_hashes(text, size))
+    return distinct(run_hashes(text, size))

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -29,6 +29,12 @@ from meterlake.sources.tables import read_table
 SHARE, WHOLE = 4, 5
 # Shingles searched together in one task; larger blocks are divided.
 BLOCK_SHINGLES = 2_000_000
+# Small blocks are put together up to about so many shingles.
+BIN_SHINGLES = 250_000
+# A list of so many documents is looked up one by one; it takes less time to merge shorter ones.
+LONG_LIST = 500
+# Rows of a few numbers each that every task may hold to pick its texts.
+PICKED_ROWS = 1_000_000
 # Groups of documents whose counts are added up together.
 SPREAD = 256
 
@@ -102,7 +108,10 @@ def count_shared(f: pd.DataFrame) -> pd.DataFrame:
 def packed_counts(owners: np.ndarray, shared: np.ndarray) -> pd.DataFrame:
     """Counts packed into one row for each of SPREAD groups of owners."""
     group = (owners % SPREAD).astype(np.int32)
-    rows = [(g, owners[group == g].tobytes(), shared[group == g].astype(np.int64).tobytes()) for g in np.unique(group)]
+    order = np.argsort(group, kind="stable")
+    owners, shared = owners[order], shared[order].astype(np.int64)
+    cuts = np.searchsorted(group[order], np.arange(SPREAD + 1))
+    rows = [(g, owners[a:b].tobytes(), shared[a:b].tobytes()) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pd.DataFrame(rows, columns=["part", "owners", "shared"])
 
 
@@ -142,12 +151,14 @@ class InvertedIndex:
         least = needed(len(query))
         if len(at) < least:
             return np.empty(0, np.int64)
-        at = at[np.argsort(self.ends[at] - self.starts[at], kind="stable")]
-        longest = int(self.ends[at[-1]] - self.starts[at[-1]])
-        aside = min(least - 1, int(least / (0.01 * math.log2(longest + 1) + 1)))
+        lengths = self.ends[at] - self.starts[at]
+        order = np.argsort(lengths, kind="stable")
+        at, lengths = at[order], lengths[order]
+        aside = min(least - 1, int(least / (0.01 * math.log2(int(lengths[-1]) + 1) + 1)), np.count_nonzero(lengths >= LONG_LIST))
         short, long = at[: len(at) - aside], at[len(at) - aside :]
-        merged = np.sort(np.concatenate([self.docs[self.starts[t] : self.ends[t]] for t in short]), kind="stable")
-        found, common = np.unique(merged, return_counts=True)
+        lengths = lengths[: len(short)]
+        places = np.arange(lengths.sum()) + np.repeat(self.starts[short] - np.cumsum(lengths) + lengths, lengths)
+        found, common = np.unique(self.docs[places], return_counts=True)
         enough = common >= least - aside
         found, common = found[enough], common[enough]
         for left, t in zip(range(len(long) - 1, -1, -1), long):
@@ -191,6 +202,17 @@ def search_block(f: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def binned(sets: DataFrame, name: str) -> Column:
+    """Where the block called ``name`` is searched: small ones share a bin, a divided one (``parts`` over 1) keeps its own.
+
+    Sets searched together only find more links, and a task for every few sets would
+    take longer to start than to search.
+    """
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    bins = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BIN_SHINGLES)
+    return F.when(F.col("parts") > 1, F.col(name)).otherwise(F.pmod(F.xxhash64(name), F.lit(bins)))
+
+
 def search_blocks(sets: DataFrame, turn: int) -> DataFrame:
     """Links between sets that agree in the smallest hash under this turn's order.
 
@@ -206,6 +228,7 @@ def search_blocks(sets: DataFrame, turn: int) -> DataFrame:
     keyed = sets.mapInPandas(blocks, "id long, n long, component long, hashes binary, block long")
     sizes = keyed.groupBy("block").agg(F.count("*").alias("docs"), F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     dealt = keyed.join(sizes.where("docs > 1"), "block").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), F.col("parts")))
+    dealt = dealt.withColumn("block", binned(sets, "block"))
     return dealt.groupBy("block", "part").applyInPandas(search_block, "a long, b long")
 
 
@@ -233,7 +256,7 @@ def search_families(sets: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     dealt = joined.join(sizes, "family").withColumn("own", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     block = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
-    return dealt.select("family", *block, "id", "component", "hashes").groupBy("family", "i", "j").applyInPandas(search_block, "a long, b long")
+    return dealt.select(binned(joined, "family").alias("family"), *block, "id", "component", "hashes").groupBy("family", "i", "j").applyInPandas(search_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -269,7 +292,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             same = [len(s) > 0 and set_key(s) == k for s, k in zip(sets, f["key"])]
             yield f[["id", "n"]].assign(component=f["id"], hashes=[s.tobytes() for s in sets])[same]
 
-    wanted = texts.withColumnRenamed("doc_id", "id").join(broadcast_if_small(candidates), "id")
+    wanted = texts.withColumnRenamed("doc_id", "id").join(broadcast_if_small(candidates, PICKED_ROWS), "id")
     sets = wanted.mapInPandas(hashed, "id long, n long, component long, hashes binary").dropDuplicates(["id"])
     sets = reliable_checkpoint(sets)
 

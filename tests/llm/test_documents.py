@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +187,13 @@ def test_short_texts_are_found_in_long_ones(spark):
     pairs = spark.createDataFrame([(" ".join(t.split()[100:140]), t) for t in long], "short string, long string")
     share = sketches.overlap(sketches.sketch(F.col("short")), sketches.sketch(F.col("long")), contained=True)
     assert [r[0] for r in pairs.select(share).collect()] == [1.0] * 20
+
+
+def test_long_texts_with_few_copies_are_searched_in_time():
+    """Sets of many numbers, each number in a few sets, made up for the test: a search takes no step for each number."""
+    rng = np.random.default_rng(1)
+    texts = [np.unique(rng.integers(0, 1 << 62, 40_000).astype(np.uint64)) for _ in range(60)]
+    sets = [np.sort(rng.permutation(t)[: len(t) - 100 * k]) for t in texts for k in range(4)]
+    index, start = near_duplicates.InvertedIndex(sets), time.monotonic()
+    assert all(index.search(s).tolist() == list(range(i // 4 * 4, i // 4 * 4 + 4)) for i, s in enumerate(sets))
+    assert time.monotonic() - start < 8
