@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import html
 import json
+import math
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Generator, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,6 @@ NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 
 #: At least so many other pages must show a node before it can be part of the template.
 MIN_PAGES = 3
-#: Lists of siblings with more possible pairs are matched by their shapes alone.
-MANY_PAIRS = 10_000
 #: What a headline and an article leave as marks on all elements around them.
 HEADLINE, ARTICLE = 1, 2
 MARKS = {"h1": HEADLINE, "article": ARTICLE, "main": ARTICLE}
@@ -283,52 +282,64 @@ def matching(a: Outline, b: Outline) -> Generator[tuple[Outline, Outline], Pairs
     for x, y in [*zip(xs[:first], ys), *zip(xs[middle[0].stop :], ys[middle[1].stop :])]:
         pairs += yield x, y
     xs, ys = xs[middle[0]], ys[middle[1]]
-    if len(xs) * len(ys) > MANY_PAIRS:
-        for i, j in in_order([x.shape for x in xs], [y.shape for y in ys]):
-            pairs += yield xs[i], ys[j]
-        return pairs
-    best: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    for i, x in enumerate(xs, 1):
-        for j, y in enumerate(ys, 1):
-            found = (yield x, y) if x.label == y.label else []
-            top = max(best[i - 1][j], best[i][j - 1], key=lambda c: c[0])
-            n = best[i - 1][j - 1][0] + len(found)
-            best[i][j] = (n, (best[i - 1][j - 1], found)) if found and n > top[0] else top
-    step = best[-1][-1][1]
-    while step:
-        (_, earlier), found = step
-        pairs += found
-        step = earlier
+    # How many pairs two trees have depends on their shapes alone, so each two shapes are matched once.
+    found: dict[tuple[int, int], tuple[Outline, Outline, Pairs]] = {}
+    mine, theirs = ({s.shape: s for s in side} for side in (xs, ys))
+    for x in mine.values():
+        for y in theirs.values():
+            if x.label == y.label:
+                found[x.shape, y.shape] = x, y, (yield x, y)
+    gains = {shapes: len(known) for shapes, (_, _, known) in found.items()}
+    for i, j in in_order([x.shape for x in xs], [y.shape for y in ys], gains):
+        x, y, known = found[xs[i].shape, ys[j].shape]
+        pairs += known if x is xs[i] and y is ys[j] else (yield xs[i], ys[j])
     return pairs
 
 
-def alike(xs: list[Outline], ys: list[Outline]) -> int:
-    """How many outlines at the start of both lists have the same shapes."""
-    return next((n for n, (x, y) in enumerate(zip(xs, ys)) if x.shape != y.shape), min(len(xs), len(ys)))
+def in_order(xs: list[int], ys: list[int], gains: dict[tuple[int, int], int] | None = None) -> list[tuple[int, int]]:
+    """Places of items of both lists that go together, in order in both, with the largest sum of ``gains``.
 
-
-def in_order(xs: list[int], ys: list[int]) -> list[tuple[int, int]]:
-    """Places of equal items in both lists: the first with the first of its kind and so on, as many as keep the order."""
-    places = defaultdict(list)
-    for j, y in enumerate(ys):
-        places[y].append(j)
-    seen: Counter[int] = Counter()
-    ends: list[int] = []  # the smallest end of an ordered choice of each length
-    chains: list[tuple | None] = []
+    By default equal items go together and gain one.  Only every so many rows of the
+    table of best sums are kept and those between are made again on the way back, so
+    that long lists fit in memory.
+    """
+    if gains is None:
+        gains = {(x, x): 1 for x in xs}
+    if len(xs) == len(ys) == 1:
+        return [(0, 0)] if (xs[0], ys[0]) in gains else []
+    kinds = {y: k for k, y in enumerate(dict.fromkeys(ys))}
+    table = {x: np.array([gains.get((x, y), 0) for y in kinds], np.int64) for x in set(xs)}
+    at = np.array([kinds[y] for y in ys], int)
+
+    def following(row: np.ndarray, x: int) -> np.ndarray:
+        after = row.copy()
+        np.maximum(row[1:], row[:-1] + table[x][at], out=after[1:])
+        return np.maximum.accumulate(after)
+
+    step = math.isqrt(len(xs)) + 1
+    row, kept = np.zeros(len(ys) + 1, np.int64), []
     for i, x in enumerate(xs):
-        if seen[x] < len(places[x]):
-            j = places[x][seen[x]]
-            seen[x] += 1
-            k = bisect_left(ends, j)
-            ends[k : k + 1] = [j]
-            chains[k : k + 1] = [(i, j, chains[k - 1] if k else None)]
-    chain, chosen = chains[-1] if chains else None, []
-    while chain:
-        i, j, chain = chain
-        chosen.append((i, j))
+        if i % step == 0:
+            kept.append(row)
+        row = following(row, x)
+    chosen, j = [], len(ys)
+    for first in range(len(kept) - 1, -1, -1):
+        rows = [kept[first]]
+        part = xs[first * step : (first + 1) * step]
+        for x in part:
+            rows.append(following(rows[-1], x))
+        for k in range(len(part), 0, -1):
+            if rows[k][j] > rows[k - 1][j]:
+                j = int(np.searchsorted(rows[k], rows[k][j])) - 1
+                chosen.append((first * step + k - 1, j))
     return chosen[::-1]
 
 
+def alike(xs: list[Outline], ys: list[Outline]) -> int:
+    """How many outlines at the start of both lists have the same shapes."""
+    return next((n for n, (x, y) in enumerate(zip(xs, ys)) if x.shape != y.shape), min(len(xs), len(ys)))
+
+
 def open_wrappers(top: Node) -> None:
     """Open skipped elements as long as one holds more text than all that is shown."""
     while True:
@@ -378,8 +389,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by line breaks in page order.
 
-    Long lists of unlike siblings are matched by their shapes, in order.
-
     A null or empty page has an empty text.  Elements may be nested or left open
     thousands deep.  Pages without address belong to one
     host; hosts of fewer than four different pages have no template.  Each

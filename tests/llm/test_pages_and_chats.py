@@ -128,7 +128,15 @@ def test_alignment_finds_the_most_pairs():
         pairs = main_text.align(model, b)
         assert len(pairs) == most(a, b) == len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs})
         assert all(x.label == y.label for x, y in pairs)
-    assert main_text.in_order([1, 2, 3, 1, 2], [3, 1, 2, 2]) == [(0, 1), (1, 2), (4, 3)]
+    assert main_text.in_order([1, 2, 3, 1, 2], [3, 1, 2, 2]) == [(2, 0), (3, 1), (4, 2)]
+
+
+def test_long_lists_are_aligned_like_short_ones():
+    """Made-up lists of rows that never have the same shape on both pages: each row still meets one of the other page."""
+    row = lambda k, more: f"<tr><td>{k}</td><td>{'<p>x</p><ul></ul>' * (k % 3 + more)}</td></tr>"
+    for n in (30, 300):
+        a, b = (main_text.outline_of(main_text.parse(f"<table>{''.join(row(k, more) for k in range(n))}</table>")) for more in (1, 4))
+        assert sum(x.label == "tr" for x, _ in main_text.align(a, b)) == n
 
 
 def test_texts_and_names_cannot_forge_turns(spark):
