@@ -328,7 +328,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows of one doc_id stay; so do rows without doc_id or words.
     """
     extra = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(reliable_checkpoint(extra)), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(reliable_checkpoint(extra), PICKED_ROWS), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

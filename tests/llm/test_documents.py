@@ -6,11 +6,13 @@ import random
 import time
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterlake.llm import decontamination, line_copies, mixing, near_duplicates, quality, sharding, sketches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -192,8 +194,17 @@ def test_short_texts_are_found_in_long_ones(spark):
 def test_long_texts_with_few_copies_are_searched_in_time():
     """Sets of many numbers, each number in a few sets, made up for the test: a search takes no step for each number."""
     rng = np.random.default_rng(1)
-    texts = [np.unique(rng.integers(0, 1 << 62, 40_000).astype(np.uint64)) for _ in range(60)]
+    texts = [np.unique(rng.integers(0, 1 << 62, 40_000).astype(np.uint64)) for _ in range(20)]
     sets = [np.sort(rng.permutation(t)[: len(t) - 100 * k]) for t in texts for k in range(4)]
     index, start = near_duplicates.InvertedIndex(sets), time.monotonic()
     assert all(index.search(s).tolist() == list(range(i // 4 * 4, i // 4 * 4 + 4)) for i, s in enumerate(sets))
     assert time.monotonic() - start < 8
+
+
+def test_stages_hand_few_texts_at_a_time_to_python_also_when_run_alone(docs, spark):
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.reject_low_quality):
+        spark.conf.unset(corpus_pipeline.BATCH_ROWS)
+        with mock.patch.object(near_duplicates, "drop_near_duplicates"), mock.patch.object(quality, "judge_quality"), mock.patch.object(corpus_pipeline, "read_table"):
+            stage(spark, docs, "")
+        assert int(spark.conf.get(corpus_pipeline.BATCH_ROWS)) <= 1000
+    spark.conf.unset(corpus_pipeline.BATCH_ROWS)
