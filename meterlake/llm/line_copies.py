@@ -37,7 +37,41 @@ def lowest(tokens: Column) -> Column:
 def lines_of(docs: DataFrame) -> DataFrame:
     """Non-blank lines: doc_id, line_no (from 0), line and key (equal for equal lines)."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "").withColumn("key", F.xxhash64("line", F.octet_length("line")))
+    return lines.where(F.ltrim("line", F.lit(" \t\x0b\f\r")) != "").withColumn("key", F.xxhash64("line", F.octet_length("line")))
+
+
+def token_places(lines: DataFrame) -> DataFrame:
+    """Where the tokens of distinct lines (key, first, tokens) stand when the rarest come first.
+
+    Returns token, key, first, n (tokens of the line), at (place in the line) and nth
+    (place among those of its tokens that other lines have too), for all lines that can
+    be similar to another.  Tokens of one line alone have places but no rows.
+    """
+    sized = lines.select("key", "first", F.size("tokens").alias("n"), "tokens")
+    tokens = sized.select("key", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    line = W.partitionBy("key")
+    ranked = tokens.join(counts, "token").withColumn("nth", F.row_number().over(line.orderBy("df", "token"))).withColumn("shared", F.count("*").over(line))
+    # Tokens of one line alone are the rarest: they stand first and meet nobody.
+    placed = ranked.join(sized.select("key", "first", "n"), "key").withColumn("at", F.col("nth") + F.col("n") - F.col("shared"))
+    return placed.where(WHOLE * F.col("shared") >= SHARE * F.col("n")).select("token", "key", "first", "n", "at", "nth")
+
+
+def token_lists(places: DataFrame) -> DataFrame:
+    """Each token's lines that have it among their first ones, with their rank in the token's list."""
+    order = W.partitionBy("token").orderBy("first", "key")
+    short = places.where(F.col("at") <= prefix_size(F.col("n")))
+    return short.select("token", "key", "n", "at", "nth", F.row_number().over(order).alias("rank"))
+
+
+def meetings(lists: DataFrame, run: DataFrame) -> DataFrame:
+    """Rows x of ``lists`` with earlier rows y of the same token in ``run``, if the two lines can be similar."""
+    x, y = lists.alias("x"), run.alias("y")
+    fits = WHOLE * F.least("x.n", "y.n") >= SHARE * F.greatest("x.n", "y.n")
+    # Common are at most this token, those before it that other lines have too, and those after it in either line.
+    most = F.least("x.nth", "y.nth") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    fits &= most * (WHOLE + SHARE) >= SHARE * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank")) & fits)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -49,29 +83,15 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     and a line leaves with its first match, so groups of many alike lines are not
     compared pair by pair.
     """
-    sized = lines.select("key", "first", F.size("tokens").alias("n"), "tokens")
-    tokens = sized.select("key", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    line = W.partitionBy("key")
-    ranked = tokens.join(counts, "token").withColumn("at", F.row_number().over(line.orderBy("df", "token"))).withColumn("shared", F.count("*").over(line))
-    # Tokens of one line alone are the rarest: they stand first and meet nobody.
-    placed = ranked.join(sized.select("key", "first", "n"), "key").withColumn("at", F.col("at") + F.col("n") - F.col("shared"))
-    open_lines = reliable_checkpoint(placed.where(WHOLE * F.col("shared") >= SHARE * F.col("n")).select("token", "key", "first", "n", "at"), persist=False)
+    open_lines = reliable_checkpoint(token_places(lines), persist=False)
     sets = reliable_checkpoint(open_lines.groupBy("key").agg(F.first("n").alias("n"), F.collect_list("token").alias("tokens")), persist=False)
-    order = W.partitionBy("token").orderBy("first", "key")
-    short = open_lines.where(F.col("at") <= prefix_size(F.col("n")))
-    lists = reliable_checkpoint(short.select("token", "key", "n", "at", F.row_number().over(order).alias("rank")), persist=False)
+    lists = reliable_checkpoint(token_lists(open_lines), persist=False)
     longest = lists.agg(F.max("rank")).first()[0] or 0
 
     found, start = None, 1
     open_lists = lists
     while start < longest:
-        x, y = open_lists.alias("x"), lists.where(F.col("rank").between(start, RUN * start - 1)).alias("y")
-        fits = WHOLE * F.least("x.n", "y.n") >= SHARE * F.greatest("x.n", "y.n")
-        # Common are at most this token, those before it and those after it in either line.
-        most = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-        fits &= most * (WHOLE + SHARE) >= SHARE * (F.col("x.n") + F.col("y.n"))
-        met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.rank") < F.col("x.rank")) & fits)
+        met = meetings(open_lists, lists.where(F.col("rank").between(start, RUN * start - 1)))
         pairs = met.groupBy(F.col("x.key").alias("key"), F.col("y.key").alias("match")).agg(
             F.first("x.n").alias("n"), F.first("y.n").alias("m"), F.min("x.at").alias("at"), F.min("y.at").alias("match_at")
         )
@@ -89,7 +109,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         open_lists = reliable_checkpoint(open_lists.where(F.col("rank") > start).join(matched, "key", "left_anti"), persist=False)
         if open_lists.isEmpty():
             break
-    return found if found is not None else sized.select("key", F.col("key").alias("match"), F.lit(1.0).alias("similarity")).where("false")
+    return found if found is not None else lines.select("key", F.col("key").alias("match"), F.lit(1.0).alias("similarity")).where("false")
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:

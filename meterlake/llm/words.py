@@ -22,8 +22,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-cased words between ASCII white space; an empty array for null or blank text."""
-    trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(WHITE_SPACE))
-    return F.array_remove(F.split(trimmed, r"[ \t\n\x0B\f\r]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\n\x0B\f\r]+"), "")
 
 
 def hashed_shingles(ws: Column, size: int = SHINGLE_WORDS) -> Column:

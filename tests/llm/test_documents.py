@@ -87,6 +87,17 @@ def test_repeated_lines_equal_brute_force(docs, rows, empty):
     assert line_copies.find_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_too_many_tokens_of_their_own_never_meet(spark):
+    # 21 common tokens and 5 own ones: 21 of 31 are common, which is too few.
+    rows = [(k, k, [*range(21), *range(100 * k, 100 * k + 5)]) for k in range(1, 31)]
+    near = [(k, k, [*range(1000, 1020), 100 * k + 50]) for k in (31, 32)]
+    places = line_copies.token_places(spark.createDataFrame(rows + near, "key long, first long, tokens array<long>"))
+    assert {r.key for r in places.collect()} == set(range(1, 33))
+    lists = line_copies.token_lists(places)
+    met = line_copies.meetings(lists, lists).select("x.key", "y.key").distinct().collect()
+    assert [tuple(r) for r in met] == [(32, 31)]
+
+
 def test_benchmark_items_are_found_inside_documents(spark, docs, rows, empty):
     rng = random.Random(8)
     item, other = sentence(rng, 40), sentence(rng, 30)
