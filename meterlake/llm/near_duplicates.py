@@ -92,15 +92,22 @@ def count_shared(f: pd.DataFrame) -> pd.DataFrame:
     _, first = np.unique(owners, return_index=True)
     once = np.zeros(len(owners), bool)
     once[first] = True
-    kept = np.repeat(once, counts)
-    holder = np.repeat(np.arange(len(owners), dtype=np.int32), counts)[kept]
-    tokens = tokens[kept]
-    order = np.argsort(tokens)
-    tokens, holder = tokens[order], holder[order]
-    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-    says = labels[holder]
-    several = np.minimum.reduceat(says, starts) != np.maximum.reduceat(says, starts)
-    shared = np.repeat(several, np.diff(np.append(starts, len(tokens))))
+    # A hash and its holder are sorted as one number, in place: a range can hold millions of them.
+    pairs = tokens.astype(np.uint64)
+    del tokens
+    pairs <<= np.uint64(32)
+    pairs |= np.repeat(np.arange(len(owners), dtype=np.uint32), counts)
+    if not once.all():
+        pairs = pairs[np.repeat(once, counts)]
+    pairs.sort()
+    holder = pairs.astype(np.uint32)
+    pairs >>= np.uint64(32)
+    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    lengths = np.diff(np.append(starts, len(pairs)))
+    del pairs
+    says = np.unique(labels, return_inverse=True)[1].astype(np.int32)[holder]
+    shared = np.repeat(np.minimum.reduceat(says, starts) != np.maximum.reduceat(says, starts), lengths)
+    del says, starts, lengths
     found = np.bincount(holder[shared], minlength=len(owners))
     return packed_counts(owners[found > 0], found[found > 0])
 

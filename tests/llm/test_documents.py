@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from unittest import mock
@@ -212,6 +213,25 @@ def test_long_texts_with_few_copies_are_searched_in_time():
     assert time.monotonic() - start < 8
 
 
+def test_counting_shared_shingles_takes_little_memory():
+    rng = np.random.default_rng(3)
+    owners = np.arange(2000)
+    sets = [np.unique(rng.integers(0, 1 << 16, 100, dtype=np.uint64)) for _ in owners]
+    rows = near_duplicates.postings(owners, owners // 2, sets, 1)
+    tracemalloc.start()
+    packed = near_duplicates.count_shared(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * sum(map(len, sets))
+    labels = {}
+    for owner, hashes in zip(owners, sets):
+        for h in hashes:
+            labels.setdefault(h, set()).add(owner // 2)
+    expected = {o: n for o, s in zip(owners, sets) if (n := sum(len(labels[h]) > 1 for h in s))}
+    counted = near_duplicates.add_up(packed)
+    assert dict(zip(counted["owner"], counted["shared"])) == expected
+
+
 def test_stages_hand_few_texts_at_a_time_to_python_also_when_run_alone(docs, spark):
     for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.reject_low_quality):
         spark.conf.unset(corpus_pipeline.BATCH_ROWS)
