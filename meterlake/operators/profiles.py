Column profiles (profile_raw_columns): year read once per row, values counted in their own types

Symptom: Profiling the raw columns took 704 task seconds per GB of trips, 681 of them JVM CPU.
Evidence: The year was parsed from the file name after each row had become one pair per column, so 19 or more times per row, and every number and time was turned into text to be counted.
Fix: The year is parsed before the pairs are made. Numbers and times are grouped in their own types, and pairs carry the column's position instead of its name.
Effect: at 1 GB of input CPU 1160 -> 647 s, shuffle 1.21 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 93 -> 34 s, peak JVM execution memory of a task 604 -> 504 MB; at 6 GB of input CPU 6432 -> 2658 s, shuffle 5.14 -> 5.20 GB, spill 2.25 -> 0.00 GB, read 5.30 -> 5.30 GB, longest task 124 -> 51 s, peak JVM execution memory of a task 912 -> 875 MB; with hot keys, at 1 GB of input CPU 958 -> 669 s, shuffle 1.21 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 55 -> 33 s, peak JVM execution memory of a task 604 -> 504 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from meterlake.config import SOURCE_FILE
 from meterlake.functions import file_name_year
 
 
+# Where a value is held while equal ones are counted: in its own type, or else as text.
+SLOTS = {"number": "double", "whole": "bigint", "moment": "timestamp_ntz", "text": "string"}
+SLOT_OF_TYPE = {"double": "number", "bigint": "whole", "int": "whole", "timestamp_ntz": "moment"}
+
+
 def profile_raw_columns(trips: DataFrame) -> DataFrame:
     """Rows, nulls, NaNs, distinct values and range of every column per delivery year.
 
@@ -17,28 +24,31 @@ def profile_raw_columns(trips: DataFrame) -> DataFrame:
     0.0.  Only number columns have a least and a greatest value.
 
     Each row is turned into one (column, value) pair per column, and equal pairs are
-    counted before the shuffle.  Values travel as text, so one grouping counts
-    the distinct values of all columns exactly.
+    counted before the shuffle, so one grouping counts the distinct values of all
+    columns exactly.  The year is read from the file name before that, once per row.
     """
     kinds = {name: kind for name, kind in trips.dtypes if name != SOURCE_FILE}
 
-    def as_text(name: str) -> Column:
-        value = F.col(name) + F.lit(0.0) if kinds[name] == "double" else F.col(name)  # -0.0 becomes 0.0
-        return value.cast("string")
+    def pair(position: int, name: str) -> Column:
+        own = SLOT_OF_TYPE.get(kinds[name], "text")
+        held = [(F.col(name) if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in SLOTS.items()]
+        return F.struct(F.lit(position).alias("position"), *held)
 
-    pair = lambda name: F.struct(F.lit(name).alias("column_name"), as_text(name).alias("value"))
-    pairs = trips.select(file_name_year(SOURCE_FILE).alias("file_year"), F.inline(F.array(*map(pair, kinds))))
-    counted = pairs.groupBy("file_year", "column_name", "value").agg(F.count("*").alias("n"))
+    pairs = F.array(*[pair(i, name) for i, name in enumerate(kinds)])
+    dated = trips.select(file_name_year(SOURCE_FILE).alias("file_year"), pairs.alias("pairs")).select("file_year", F.inline("pairs"))
+    counted = dated.groupBy("file_year", "position", *SLOTS).agg(F.count("*").alias("n"))
 
-    named = lambda *wanted: F.col("column_name").isin([name for name, kind in kinds.items() if kind in wanted])
-    nan = named("double") & (F.col("value") == "NaN")
-    number = F.when(named("double", "bigint", "int") & ~nan, F.col("value").try_cast("double"))
+    given = reduce(Column.__or__, [F.col(slot).isNotNull() for slot in SLOTS])
+    nan = F.isnan("number")
+    number = F.coalesce(F.when(~nan, F.col("number")), F.col("whole").cast("double"))
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-    return counted.groupBy("file_year", "column_name").agg(
+    profile = counted.groupBy("file_year", "position").agg(
         F.sum("n").alias("rows"),
-        total(F.col("value").isNull()).alias("nulls"),
+        total(~given).alias("nulls"),
         total(nan).alias("nans"),
-        F.count("value").alias("distinct_values"),
+        F.count_if(given).alias("distinct_values"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )
+    column_name = F.get(F.array(*map(F.lit, kinds)), "position").alias("column_name")
+    return profile.select("file_year", column_name, "rows", "nulls", "nans", "distinct_values", "min_value", "max_value")

@@ -77,3 +77,22 @@ def test_profile_of_odd_values(spark):
 def test_profile_dates_are_not_numbers(spark):
     df = spark.createDataFrame([(date(2024, 1, 1), "f_2024-01-a.parquet")], "day date, source_file string")
     assert tuple(profiles.profile_raw_columns(df).first())[5:] == (1, None, None)
+
+
+def test_profile_of_every_column_type(spark):
+    """Made-up values: a column of each kind, with nulls, repeated rows and a column named like the year."""
+    row = lambda n, name: (datetime(2024, 1, 1, 0, 0, 0, n), n, float("inf"), 0.5, n % 2 == 0, [n], 7, name)
+    rows = [row(1, "f_2024-01-a.parquet"), row(1, "f_2024-01-a.parquet"), row(2, "f_2024-02-a.parquet"), (None,) * 7 + ("f_2024-02-a.parquet",), (None,) * 8]
+    schema = "at timestamp_ntz, code int, fare double, share float, sent boolean, tags array<int>, file_year int, source_file string"
+    df = spark.createDataFrame(rows, schema)
+    got = {(r.file_year, r.column_name): tuple(r)[2:] for r in profiles.profile_raw_columns(df).collect()}
+    inf = float("inf")
+    ranges = {"at": (2, None, None), "code": (2, 1.0, 2.0), "fare": (1, inf, inf), "share": (1, None, None), "sent": (2, None, None), "tags": (2, None, None), "file_year": (1, 7.0, 7.0)}
+    assert got == {(2024, c): (4, 1, 0, *r) for c, r in ranges.items()} | {(None, c): (1, 1, 0, 0, None, None) for c in ranges}
+    assert profiles.profile_raw_columns(df.limit(0)).count() == 0
+
+
+def test_profile_reads_the_year_once_per_row(spark, sf_tiny):
+    plan = profiles.profile_raw_columns(TripLake(spark, sf_tiny).rows_read)._jdf.queryExecution().optimizedPlan().toString()
+    after_pairs, before_pairs = plan.split("Generate inline")
+    assert "substring_index" in before_pairs and "substring_index" not in after_pairs
