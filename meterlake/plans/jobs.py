@@ -430,7 +430,7 @@ def refresh_changed_months(
 
     New files are discovered files not yet landed (by base name, in the lake
     listing or the ledger).  The affected partitions are the months of their
-    kept rows, found by reading the new files alone.  New file names or a new
+    kept rows, found by reading the new files alone, once.  New file names or a new
     ``as_of_year`` can also move the year window: the previous run's window is
     recorded in ``ledger`` (before the first refresh it follows from the landed
     names), and every month of a newly admitted year is affected too.
@@ -457,9 +457,13 @@ def refresh_changed_months(
     new_names, n_new, _ = discovery.discovered_names(new_files, as_of_year)
     trips = evolving.scan_evolving(layouts)
     new_trips = evolving.restrict_to_files(trips, new_files, file_count=n_new, names=new_names)
-    readable = reliable_checkpoint(new_trips.select(F.col(SOURCE_FILE).alias("file_name")).distinct())
-    touched = cleaning.clean(new_trips, window, rules).select("year", "month").distinct().collect()
-    affected = {(int(r["year"]), int(r["month"])) for r in touched}
+    # One pass finds the new files that have rows and the months of the rows the rules keep (null for the others).
+    month = F.when(F.col(cleaning.REASON).isNull(), F.trunc(PICKUP, "month")).alias("month")
+    seen = cleaning.classify(new_trips, window, rules).select(F.col(SOURCE_FILE).alias("file_name"), month)
+    seen = reliable_checkpoint(seen.distinct())
+    readable = seen.select("file_name").distinct()
+    touched = seen.select("month").where("month is not null").distinct().collect()
+    affected = {(r["month"].year, r["month"].month) for r in touched}
     lo, hi = window
     admitted = [y for y in range(lo, hi + 1) if not n_old or not old_window[0] <= y <= old_window[1]]
     affected |= {(y, m) for y in admitted for m in range(1, 13)}

@@ -297,3 +297,28 @@ def test_ingest_paths_agree(spark, lake, tmp_path, monkeypatch):
     a = spark.read.parquet(str(tmp_path / "a" / "trips"))
     b = spark.read.parquet(str(tmp_path / "b" / "trips"))
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
+
+
+def test_refresh_reads_new_files_once_to_find_their_months(spark, tmp_path):
+    """Two reads in all, the second one to rebuild the months; a file with dropped trips only has landed too."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        reads.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()  # so no filter runs before it
+    trip = lambda day, miles, name: (f"{day} 08:00:00", f"{day} 08:30:00", miles, 1.0, name)
+    kept, dropped, unread, old = (f"f_2024-{month}-a.parquet" for month in ("01", "02", "03", "12"))
+    trips = [trip("2024-01-05", 2.0, kept), trip("2024-03-05", 2.0, kept), trip("2024-04-05", None, kept), trip("2024-02-05", -1.0, dropped)]
+    columns = "tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_distance double, passenger_count double, source_file string"
+    layout = spark.createDataFrame(trips, columns).where(counted("source_file"))
+    files = [(f"incoming/{name}", name, 1, None) for name in (kept, dropped, unread, old)]
+    listing = spark.createDataFrame(files, "file_path string, file_name string, size_bytes long, modified_at timestamp_ntz")
+    landed = spark.createDataFrame([(f"raw/{old}",)], "object_key string")
+    out, ledger = str(tmp_path / "processed"), str(tmp_path / "landed")
+    touched = jobs.refresh_changed_months(spark, listing, landed, [layout], out, 2024, ledger)
+    assert touched == [(2024, 1), (2024, 3)]
+    assert lake_files.scan_partitioned(spark, out).count() == 2
+    assert {r["file_name"] for r in spark.read.parquet(ledger).collect()} == {kept, dropped, None}
+    assert reads.value == 2 * len(trips)
