@@ -59,7 +59,8 @@ def vehicles_needed_by_zone(trips: DataFrame) -> DataFrame:
     Repeated rows count each time; ends without a zone or a time are left out.
 
     Events are added up by moment, then by hour, and only the hours of a date are
-    carried into each other, so a busy zone's date is never one task's work.
+    carried into each other, so a busy zone's date is never one task's work.  Rows are
+    sent to their hour, and to their date, before that column is added, so it is not sent.
     """
     event = lambda zone, moment, pickups, dropoffs: F.struct(
         F.col(zone).alias("zone_id"), F.col(moment).alias("moment"), F.lit(pickups).alias("pickups"), F.lit(dropoffs).alias("dropoffs")
@@ -71,8 +72,9 @@ def vehicles_needed_by_zone(trips: DataFrame) -> DataFrame:
     missing = F.sum(F.col("pickups") - F.col("dropoffs"))
     hour = F.date_trunc("hour", "moment").cast("timestamp_ntz")
     so_far = W.partitionBy("zone_id", "hour").orderBy("moment").rowsBetween(W.unboundedPreceding, 0)
-    swept = moments.withColumn("hour", hour).withColumn("missing", missing.over(so_far))
-    hours = swept.groupBy("zone_id", "hour").agg(*totals, F.max("missing").alias("missing")).withColumn("trip_date", F.to_date("hour"))
+    swept = moments.repartition("zone_id", hour).withColumn("hour", hour).withColumn("missing", missing.over(so_far))
+    hours = swept.groupBy("zone_id", "hour").agg(*totals, F.max("missing").alias("missing"))
+    dated = hours.repartition(F.to_date("hour"), "zone_id").withColumn("trip_date", F.to_date("hour"))
     earlier = W.partitionBy("trip_date", "zone_id").orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
-    carried = hours.withColumn("missing", F.col("missing") + F.coalesce(missing.over(earlier), F.lit(0)))
+    carried = dated.withColumn("missing", F.col("missing") + F.coalesce(missing.over(earlier), F.lit(0)))
     return carried.groupBy("trip_date", "zone_id").agg(*totals, F.greatest(F.max("missing"), F.lit(0)).alias("vehicles_needed"))

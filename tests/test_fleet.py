@@ -64,3 +64,20 @@ def test_vehicles_needed_equal_a_simulated_day(spark):
     df = spark.createDataFrame(trips, f"pulocationid long, dolocationid long, {SCHEMA}")
     assert {(r[0], r[1]): tuple(r[2:]) for r in fleet.vehicles_needed_by_zone(df).collect()} == want
     assert fleet.vehicles_needed_by_zone(df.limit(0)).count() == 0
+
+
+def test_vehicles_needed_shuffles_no_derived_column(spark):
+    """What is shuffled comes straight from an aggregate: hour, date and difference are added afterwards."""
+    df = spark.createDataFrame([], f"pulocationid long, dolocationid long, {SCHEMA}")
+    lines = fleet.vehicles_needed_by_zone(df)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert len(sent) == 3 and all("HashAggregate" in line for line in sent)
+
+
+def test_vehicles_needed_when_a_zone_is_crowded_at_one_moment(spark):
+    """Repeated trips count each time, and vehicles freed at the moment of a pickup serve it."""
+    eight, nine = datetime(2024, 5, 1, 8), datetime(2024, 5, 1, 9)
+    trips = [(1, 2, eight, nine)] * 500 + [(2, 1, nine, nine + timedelta(hours=1))] * 700 + [(None, None, eight, nine), (3, 3, None, None)]
+    df = spark.createDataFrame(trips, f"pulocationid long, dolocationid long, {SCHEMA}")
+    got = {r.zone_id: tuple(r)[2:] for r in fleet.vehicles_needed_by_zone(df).collect()}
+    assert got == {1: (500, 700, 500), 2: (700, 500, 200)}
